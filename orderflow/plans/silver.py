@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import (
@@ -208,27 +208,75 @@ def clean_orders(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     return stamp_layer(newest.select(*ORDER_COLUMNS), SILVER_STAMP, now)
 
 
+def version_of(*parts) -> "F.Column":
+    """A version struct: the larger struct is the newer row.
+
+    Each part is a Column ordered so that larger wins; NULL parts lose because each
+    is preceded by its own not-NULL flag. The struct ends with a hash of the row so
+    that rows tying on every rule still resolve the same way in batch and stream.
+    """
+    fields = []
+    for i, p in enumerate(parts):
+        fields.append(p.isNotNull().alias(f"f{i}"))
+        fields.append(p.alias(f"v{i}"))
+    return F.struct(*fields)
+
+
+def _with_version(df: DataFrame, *parts) -> DataFrame:
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.withColumn("_version", version_of(*parts, row_hash))
+
+
+def order_versions(raw: DataFrame) -> DataFrame:
+    """Valid order headers (with their items) tagged with a ``_version`` struct.
+
+    Newer means a later event time, then more items; NULL times lose.
+    """
+    headers = require_range(_order_headers(raw), positive=["order_total"])
+    return _with_version(headers, F.col("event_time"), F.size("items"))
+
+
+def order_version_lines(versions: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Explode order versions into typed lines with line_no; drop lines with line_total <= 0.
+
+    With ``keep_empty`` an order version without valid lines leaves one marker row
+    whose line_no is NULL, so a merge can tell that this version has no lines.
+    """
+    exploded = versions.select(
+        "*", F.posexplode_outer("items").alias("_pos", "_item")
+    ).drop("items")
+    lines = exploded.select(
+        *[c for c in exploded.columns if c not in ("_item",)],
+        *[F.col("_item").getField(f).alias(f) for f in ORDER_LINE],
+    )
+    typed = _typed_items(lines)
+    valid_line = F.coalesce(F.col("line_total") > 0, F.lit(False))
+    with_no = typed.withColumn("line_no", F.when(valid_line, (F.col("_pos") + 1).cast("int")))
+    if keep_empty:
+        w = Window.partitionBy("order_id", "_version")
+        marked = with_no.withColumn("_has_lines", F.max(F.col("line_no").isNotNull().cast("int")).over(w) == 1)
+        kept = marked.filter(F.col("line_no").isNotNull() | ~F.col("_has_lines")).dropDuplicates(
+            ["order_id", "_version", "line_no"]
+        )
+    else:
+        kept = with_no.filter(F.col("line_no").isNotNull())
+    return kept.select(*ORDER_COLUMNS, "line_no", "_version")
+
+
 def clean_orders_corrected(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Order events -> the lines of each order's newest valid version, keyed (order_id, line_no).
 
     Ties on time go to the version with the most items. Repeated products stay
     separate lines, and lines that exist only in older versions are gone.
     """
-    headers = require_range(_order_headers(raw), positive=["order_total"])
-    newest = latest_per_key(
-        headers,
-        ["order_id"],
-        [F.desc_nulls_last("event_time"), F.desc_nulls_last(F.size("items"))],
-    )
-    lines = _typed_items(explode_items(newest, position="_pos"))
-    valid = require_range(lines, positive=["line_total"])
-    out = valid.select(*ORDER_COLUMNS, (F.col("_pos") + 1).cast("int").alias("line_no"))
-    stamped = stamp_layer(out, SILVER_STAMP, now)
+    newest = latest_per_key(order_versions(raw), ["order_id"], [F.desc("_version")], settle_ties=False)
+    lines = order_version_lines(newest).drop("_version")
+    stamped = stamp_layer(lines.select(*ORDER_COLUMNS, "line_no"), SILVER_STAMP, now)
     return stamped.select(*ORDER_COLUMNS, SILVER_STAMP, "line_no")
 
 
-def clean_payments(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Payment events -> one row per payment_id, the newest valid version."""
+def payment_versions(raw: DataFrame) -> DataFrame:
+    """Valid, typed, flat payment rows tagged with a ``_version`` struct (later time wins)."""
     kept = require_present(raw, ["payment_id", "order_id", "amount"])
     typed = kept.withColumns(
         {
@@ -241,8 +289,13 @@ def clean_payments(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
         }
     )
     valid = require_range(typed, positive=["amount"])
-    flat = flatten_struct(valid, "billing_address", "billing_")
-    newest = latest_per_key(flat, ["payment_id"], [F.desc_nulls_last("event_time")])
+    flat = flatten_struct(valid, "billing_address", "billing_").select(*PAYMENT_COLUMNS)
+    return _with_version(flat, F.col("event_time"))
+
+
+def clean_payments(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Payment events -> one row per payment_id, the newest valid version."""
+    newest = latest_per_key(payment_versions(raw), ["payment_id"], [F.desc("_version")], settle_ties=False)
     return stamp_layer(newest.select(*PAYMENT_COLUMNS), SILVER_STAMP, now)
 
 
@@ -280,18 +333,22 @@ def clean_customers(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame
     return stamp_layer(out.select(*CUSTOMER_COLUMNS), SILVER_STAMP, now)
 
 
+def customer_versions(raw: DataFrame) -> DataFrame:
+    """Valid profile rows (event_time as the UTC instant) tagged with a ``_version`` struct."""
+    rows = _customer_rows(raw).withColumn("event_time", F.col("_instant")).select(*CUSTOMER_COLUMNS)
+    return _with_version(rows, F.col("event_time"))
+
+
 def clean_customers_corrected(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Profile events -> one row per customer, newest by the event instant (UTC timestamp)."""
-    rows = _customer_rows(raw)
-    newest = latest_per_key(rows, ["customer_id"], [F.desc_nulls_last("_instant")])
-    out = newest.withColumn("event_time", F.col("_instant"))
-    return stamp_layer(out.select(*CUSTOMER_COLUMNS), SILVER_STAMP, now)
+    newest = latest_per_key(customer_versions(raw), ["customer_id"], [F.desc("_version")], settle_ties=False)
+    return stamp_layer(newest.select(*CUSTOMER_COLUMNS), SILVER_STAMP, now)
 
 
-def clean_inventory(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Stock snapshots -> current row per (product_id, warehouse_id) with availability flags.
+def inventory_versions(raw: DataFrame) -> DataFrame:
+    """Valid stock snapshots with availability fields, tagged with a ``_version`` struct.
 
-    Equal snapshot times go to the highest inventory_id.
+    Newer means a later snapshot time, then a higher inventory_id.
     """
     kept = require_present(raw, ["product_id", "warehouse_id", "quantity_on_hand"])
     typed = kept.withColumns(
@@ -311,11 +368,17 @@ def clean_inventory(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame
             "quantity_available": available_quantity("quantity_on_hand", "quantity_reserved"),
             "is_low_stock": low_stock_flag("quantity_on_hand", "reorder_point"),
         }
-    )
+    ).select(*INVENTORY_COLUMNS)
+    return _with_version(derived, F.col("event_time"), F.col("inventory_id"))
+
+
+def clean_inventory(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Stock snapshots -> current row per (product_id, warehouse_id) with availability flags.
+
+    Equal snapshot times go to the highest inventory_id.
+    """
     newest = latest_per_key(
-        derived,
-        ["product_id", "warehouse_id"],
-        [F.desc_nulls_last("event_time"), F.desc_nulls_last("inventory_id")],
+        inventory_versions(raw), ["product_id", "warehouse_id"], [F.desc("_version")], settle_ties=False
     )
     return stamp_layer(newest.select(*INVENTORY_COLUMNS), SILVER_STAMP, now)
 
