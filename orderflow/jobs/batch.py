@@ -465,11 +465,16 @@ def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_event_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """Contract violations per raw topic message; failures stored in bronze.quarantine."""
+    """Contract violations per raw topic message.
+
+    Invalid messages and their violations go to bronze.quarantine; valid messages are
+    passed on unchanged to bronze.valid_messages.
+    """
     checked = validate_messages(_raw(spark, root, "topic_messages"))
     store = _store(spark)
     stored = store.overwrite(checked, "bronze", "contract_checks")
-    store.overwrite(stored.filter(~F.col("is_valid")), "bronze", "quarantine")
+    store.overwrite(stored.filter(~F.col("is_valid")).drop("is_valid"), "bronze", "quarantine")
+    store.overwrite(stored.filter(F.col("is_valid")).drop("is_valid", "violations"), "bronze", "valid_messages")
     return stored.select("topic", "msg_partition", "msg_offset", "violations", "is_valid")
 
 
