@@ -98,3 +98,66 @@ def test_encode_decode_round_trip(spark):
     orders = read_table(spark, data_dir("odd"), "order_events")
     back = decode_events(encode_events(orders, ORDERS), ORDERS)
     assert _same(back, orders)
+
+
+def test_live_daily_revenue_equals_batch(spark, scratch):
+    folder, parts = _parts(spark, scratch, "order_events", 3)
+    state = SnapshotTable(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
+    ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
+    for i, part in enumerate(parts):
+        _release(folder, part, i)
+        stream = landing.stream_table(spark, folder, "*.parquet", ORDER_EVENT, files_per_batch=1)
+        live.start_daily_revenue(stream, state, ck).awaitTermination()
+    expected = gold.daily_revenue_corrected(silver.clean_orders_corrected(read_table(spark, data_dir("odd"), "order_events")))
+    assert _same(live.daily_revenue(state), expected.drop("_gold_timestamp"))
+
+
+def test_live_click_counts_equal_batch(spark, scratch):
+    folder, parts = _parts(spark, scratch, "click_events", 3)
+    counts = SnapshotTable(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
+    ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
+    from orderflow.sources.schemas import CLICK_EVENT
+
+    for i, part in enumerate(parts):
+        _release(folder, part, i)
+        stream = landing.stream_table(spark, folder, "*.parquet", CLICK_EVENT, files_per_batch=1)
+        live.start_click_counts(stream, counts, ck).awaitTermination()
+    clicks = silver.typed_clicks(read_table(spark, data_dir("odd"), "click_events")).filter(F.col("event_ts").isNotNull())
+    expected = clicks.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), "event_type").agg(
+        F.count_distinct("event_id").alias("events"), F.count_distinct("visitor_id").alias("visitors")
+    )
+    assert _same(live.click_counts(counts), expected)
+
+
+def test_quarantine_stream_matches_batch_validation(spark, scratch):
+    from orderflow.plans.contracts import validate_messages
+
+    folder, parts = _parts(spark, scratch, "topic_messages", 3)
+    base = os.path.join(scratch, f"q-{uuid.uuid4().hex}")
+    for i, part in enumerate(parts):
+        _release(folder, part, i)
+        stream = landing.stream_table(spark, folder, "*.parquet", TOPIC_MESSAGE, files_per_batch=1)
+        live.start_quarantine(stream, f"{base}/valid", f"{base}/quarantine", f"{base}/ck").awaitTermination()
+    checked = validate_messages(read_table(spark, data_dir("odd"), "topic_messages"))
+    bad = checked.filter(~F.col("is_valid")).select("topic", "msg_partition", "msg_offset", "msg_value", "violations")
+    good = checked.filter(F.col("is_valid")).select("topic", "msg_partition", "msg_offset", "msg_value")
+    assert _same(live.read_routed(spark, f"{base}/quarantine"), bad)
+    assert _same(live.read_routed(spark, f"{base}/valid"), good)
+
+
+def test_land_by_date_places_each_message_once(spark, scratch):
+    folder, parts = _parts(spark, scratch, "topic_messages", 2)
+    out = os.path.join(scratch, f"bydate-{uuid.uuid4().hex}")
+    ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
+    for i, part in enumerate(parts):
+        _release(folder, part, i)
+        stream = landing.stream_table(spark, folder, "*.parquet", TOPIC_MESSAGE)
+        landing.land_by_date(stream, out, ck, available_now=True).awaitTermination()
+    landed = landing.read_landed_by_date(spark, out)
+    source = read_table(spark, data_dir("odd"), "topic_messages")
+    assert landed.count() == source.count()
+    keys = ["topic", "msg_partition", "msg_offset"]
+    assert landed.select(*keys).distinct().count() == source.select(*keys).distinct().count()
+    # every file lies in the folder of its rows' date
+    files = landed.select(F.input_file_name().alias("f"), "year", "month", "day").collect()
+    assert all(f"year={r['year']}/month={r['month']}/day={r['day']}/" in r["f"] for r in files)
