@@ -21,8 +21,7 @@ from orderflow.sources.schemas import (
 )
 from orderflow.sources.tables import checkpoint_root
 from orderflow.streaming import landing, live
-from orderflow.streaming.silver_upserts import current_silver, start_silver_upsert
-from orderflow.streaming.upserts import SnapshotTable
+from orderflow.streaming.silver_upserts import current_silver, silver_table, start_silver_upsert
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -56,7 +55,7 @@ def land_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def _silver_upsert(spark: SparkSession, root: str, entity: str, table: str, schema) -> DataFrame:
     base = run_folder(spark, f"stream_upsert_{entity}")
-    store = SnapshotTable(spark, f"{base}/table")
+    store = silver_table(spark, entity, f"{base}/table")
     query = start_silver_upsert(entity, _stream(spark, root, table, schema), store, f"{base}/checkpoint")
     query.awaitTermination()
     return current_silver(entity, store)
@@ -85,7 +84,7 @@ def stream_upsert_silver_inventory(spark: SparkSession, root: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue maintained from the order event stream."""
     base = run_folder(spark, "streaming_daily_revenue")
-    state = SnapshotTable(spark, f"{base}/orders")
+    state = live.daily_revenue_state(spark, f"{base}/orders")
     query = live.start_daily_revenue(_stream(spark, root, "order_events", ORDER_EVENT), state, f"{base}/checkpoint")
     query.awaitTermination()
     return live.daily_revenue(state)
@@ -94,7 +93,7 @@ def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def streaming_click_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly click counts per event type maintained from the click stream."""
     base = run_folder(spark, "streaming_click_counts")
-    counts = SnapshotTable(spark, f"{base}/counts")
+    counts = live.click_count_table(spark, f"{base}/counts")
     query = live.start_click_counts(_stream(spark, root, "click_events", CLICK_EVENT), counts, f"{base}/checkpoint")
     query.awaitTermination()
     return live.click_counts(counts)

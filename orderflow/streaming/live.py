@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.plans import gold
 from orderflow.plans.contracts import validate_messages
 from orderflow.plans.silver import typed_clicks
-from orderflow.streaming.silver_upserts import current_silver, start_silver_upsert
-from orderflow.streaming.upserts import SnapshotTable, newest_per_key, upsert_stream
+from orderflow.streaming.silver_upserts import current_silver, silver_table, start_silver_upsert
+from orderflow.streaming.upserts import UpsertTable, newest_per_key, upsert_stream
 
 DAILY_REVENUE_COLUMNS = (
     "order_date",
@@ -23,7 +23,12 @@ DAILY_REVENUE_COLUMNS = (
 )
 
 
-def start_daily_revenue(orders: DataFrame, order_state: SnapshotTable, checkpoint: str, **trigger) -> StreamingQuery:
+def daily_revenue_state(spark: SparkSession, path: str) -> UpsertTable:
+    """The per-order state table behind the live daily revenue."""
+    return silver_table(spark, "orders", path)
+
+
+def start_daily_revenue(orders: DataFrame, order_state: UpsertTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Keep each order's newest version (its lines) as state; daily totals derive from it.
 
     A later version of an order replaces its earlier one, so its revenue moves to the
@@ -32,7 +37,7 @@ def start_daily_revenue(orders: DataFrame, order_state: SnapshotTable, checkpoin
     return start_silver_upsert("orders", orders, order_state, checkpoint, **trigger)
 
 
-def daily_revenue(order_state: SnapshotTable) -> DataFrame | None:
+def daily_revenue(order_state: UpsertTable) -> DataFrame | None:
     """Daily revenue over the current order state, header amounts once per order."""
     lines = current_silver("orders", order_state)
     if lines is None:
@@ -40,7 +45,15 @@ def daily_revenue(order_state: SnapshotTable) -> DataFrame | None:
     return gold.daily_revenue_corrected(lines).select(*DAILY_REVENUE_COLUMNS)
 
 
-def start_click_counts(clicks: DataFrame, counts: SnapshotTable, checkpoint: str, **trigger) -> StreamingQuery:
+CLICK_COUNT_KEYS = ("window_start", "event_type", "visitor_id")
+
+
+def click_count_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The table of running click counts per (hour, type, visitor); a later batch's count wins."""
+    return UpsertTable(spark, path, newest_per_key(CLICK_COUNT_KEYS))
+
+
+def start_click_counts(clicks: DataFrame, counts: UpsertTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Count each click once per (UTC hour, cleaned event type, visitor).
 
     Repeated event ids are dropped by streaming state, so late copies never count
@@ -52,19 +65,14 @@ def start_click_counts(clicks: DataFrame, counts: SnapshotTable, checkpoint: str
         F.window("event_ts", "1 hour").start.alias("window_start"), "event_type", "visitor_id"
     ).agg(F.count(F.lit(1)).alias("events"))
 
-    keys = ["window_start", "event_type", "visitor_id"]
-
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         # a later micro-batch carries the newer running count of a key
         return batch.withColumn("_version", F.struct(F.lit(batch_id).cast("bigint").alias("batch")))
 
-    def merge(current, incoming):
-        return newest_per_key(current, incoming, keys)
-
-    return upsert_stream(per_visitor, counts, checkpoint, prepare, merge, output_mode="update", **trigger)
+    return upsert_stream(per_visitor, counts, checkpoint, prepare, output_mode="update", **trigger)
 
 
-def click_counts(counts: SnapshotTable) -> DataFrame | None:
+def click_counts(counts: UpsertTable) -> DataFrame | None:
     """Per (hour, event type): distinct events and distinct known visitors."""
     snap = counts.read()
     if snap is None:

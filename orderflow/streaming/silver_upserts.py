@@ -6,59 +6,63 @@ so the table kept by the stream equals the batch result over the same input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import latest_per_key
 from orderflow.plans import silver
-from orderflow.streaming.upserts import SnapshotTable, newest_group_per_key, newest_per_key, upsert_stream
-
-
-def _prepare_orders(batch: DataFrame, batch_id: int) -> DataFrame:
-    newest = latest_per_key(silver.order_versions(batch), ["order_id"], [F.desc("_version")], settle_ties=False)
-    return silver.order_version_lines(newest, keep_empty=True)
+from orderflow.streaming.upserts import UpsertTable, newest_group_per_key, newest_per_key, upsert_stream
 
+KEYS = {
+    "payments": ["payment_id"],
+    "customers": ["customer_id"],
+    "inventory": ["product_id", "warehouse_id"],
+}
+VERSIONS = {
+    "payments": silver.payment_versions,
+    "customers": silver.customer_versions,
+    "inventory": silver.inventory_versions,
+}
+COLUMNS = {
+    "orders": silver.ORDER_COLUMNS + ("line_no",),
+    "payments": silver.PAYMENT_COLUMNS,
+    "customers": silver.CUSTOMER_COLUMNS,
+    "inventory": silver.INVENTORY_COLUMNS,
+}
 
-def _merge_orders(current, incoming):
-    return newest_group_per_key(current, incoming, "order_id", "line_no")
 
+def silver_table(spark: SparkSession, entity: str, path: str, compact_every: int = 8) -> UpsertTable:
+    """The upsert table of one silver entity, with its merge rule."""
+    merge = newest_group_per_key("order_id", "line_no") if entity == "orders" else newest_per_key(KEYS[entity])
+    return UpsertTable(spark, path, merge, compact_every)
 
-def _single(versions, keys):
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return latest_per_key(versions(batch), keys, [F.desc("_version")], settle_ties=False)
 
-    def merge(current, incoming):
-        return newest_per_key(current, incoming, keys)
+def _prepare(entity: str):
+    if entity == "orders":
 
-    return prepare, merge
+        def prepare_orders(batch: DataFrame, batch_id: int) -> DataFrame:
+            newest = latest_per_key(silver.order_versions(batch), ["order_id"], [F.desc("_version")], settle_ties=False)
+            # an order version without valid lines keeps a marker row so it still supersedes older lines
+            return silver.order_version_lines(newest, keep_empty=True)
 
+        return prepare_orders
 
-ENTITY_RULES = {
-    "orders": (_prepare_orders, _merge_orders),
-    "payments": _single(silver.payment_versions, ["payment_id"]),
-    "customers": _single(silver.customer_versions, ["customer_id"]),
-    "inventory": _single(silver.inventory_versions, ["product_id", "warehouse_id"]),
-}
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        return latest_per_key(VERSIONS[entity](batch), KEYS[entity], [F.desc("_version")], settle_ties=False)
 
-COLUMNS = {
-    "orders": silver.ORDER_COLUMNS + ("line_no",),
-    "payments": silver.PAYMENT_COLUMNS,
-    "customers": silver.CUSTOMER_COLUMNS,
-    "inventory": silver.INVENTORY_COLUMNS,
-}
+    return prepare
 
 
-def start_silver_upsert(entity: str, events: DataFrame, table: SnapshotTable, checkpoint: str, **trigger):
+def start_silver_upsert(entity: str, events: DataFrame, table: UpsertTable, checkpoint: str, **trigger):
     """Start the upsert stream of one silver table from a stream of raw events."""
-    prepare, merge = ENTITY_RULES[entity]
-    return upsert_stream(events, table, checkpoint, prepare, merge, **trigger)
+    return upsert_stream(events, table, checkpoint, _prepare(entity), **trigger)
 
 
-def current_silver(entity: str, table: SnapshotTable) -> DataFrame | None:
+def current_silver(entity: str, table: UpsertTable) -> DataFrame | None:
     """The silver table as kept by the stream (internal columns removed)."""
-    snap = table.read()
-    if snap is None:
+    rows = table.read()
+    if rows is None:
         return None
     if entity == "orders":
-        snap = snap.filter(F.col("line_no").isNotNull())
-    return snap.select(*COLUMNS[entity])
+        rows = rows.filter(F.col("line_no").isNotNull())
+    return rows.select(*COLUMNS[entity])

@@ -1,13 +1,17 @@
 """Keeping a keyed table current from a stream, by merging each micro-batch into it.
 
-Each micro-batch is reduced to its newest version per key, merged with the stored
-table (newer ``_version`` wins, older ones change nothing) and written as a new
-snapshot ``<table>/snapshot=<batch id>``; readers use the newest complete snapshot.
-The merge reads the snapshot before its own batch id, so a batch replayed after a
-restart produces the same snapshot again: replays and repeated rows never add rows.
-
-Each snapshot rewrites the table. A transactional table format with MERGE does the
-same job with file-level rewrites; this layout needs only Parquet.
+The table is a compacted base plus a log of micro-batch changes:
+
+- each micro-batch is reduced to its newest version per key and written to
+  ``<table>/log/batch=<id>``; the cost of a batch grows with the batch, not the table;
+- every ``compact_every`` batches the base and the log up to that batch are merged into
+  a new base ``<table>/base/v=<id>``;
+- reading merges the newest base with the later log entries, keeping the largest
+  ``_version`` per key (older versions change nothing).
+
+A batch replayed after a restart rewrites the same log folder with the same rows, and
+compaction is a pure function of the folders up to its batch id, so replays and repeated
+rows never add rows. Folders count only once Spark's success marker is present.
 """
 
 from __future__ import annotations
@@ -20,83 +24,106 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import latest_per_key
 
-SNAPSHOT = "snapshot="
+Merge = Callable[[DataFrame], DataFrame]
 
 
-class SnapshotTable:
-    """A table kept as numbered snapshots under one path on any Hadoop file system."""
+def newest_per_key(keys: Sequence[str]) -> Merge:
+    """Merge rule: keep the row with the largest ``_version`` per key."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, list(keys), [F.desc("_version")], settle_ties=False)
+
+    return merge
+
+
+def newest_group_per_key(group: str, row_key: str) -> Merge:
+    """Merge rule: keep, per ``group``, all rows of its largest ``_version`` (e.g. an order's lines)."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(group)
+        marked = rows.withColumn("_newest", F.max("_version").over(w))
+        newest = marked.filter(F.col("_version") == F.col("_newest")).drop("_newest")
+        return newest.dropDuplicates([group, row_key])
+
+    return merge
+
+
+class UpsertTable:
+    """A keyed table kept as a compacted base plus a log of micro-batch changes."""
+
+    def __init__(self, spark: SparkSession, path: str, merge: Merge, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def snapshot_ids(self) -> list[int]:
-        """Ids of complete snapshots (those with a success marker), ascending."""
-        fs, p, jvm = self._fs()
-        if not fs.exists(p):
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(conf), jvm
+
+    def _complete(self, part: str, prefix: str) -> list[int]:
+        """Ids of complete folders ``<table>/<part>/<prefix><id>``, ascending."""
+        fs, jvm = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{part}")
+        if not fs.exists(folder):
             return []
         ids = []
-        for status in fs.listStatus(p):
+        for status in fs.listStatus(folder):
             name = status.getPath().getName()
-            if name.startswith(SNAPSHOT) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[len(SNAPSHOT) :]))
+            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                ids.append(int(name[len(prefix) :]))
         return sorted(ids)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot (with an id below ``before`` when given)."""
-        ids = [i for i in self.snapshot_ids() if before is None or i < before]
-        if not ids:
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Record one micro-batch's versioned rows; compact on every ``compact_every``-th batch."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/log/batch={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _paths(self, upto: int | None) -> list[str]:
+        bases = [i for i in self._complete("base", "v=") if upto is None or i <= upto]
+        base = bases[-1] if bases else None
+        paths = [f"{self.path}/base/v={base}"] if base is not None else []
+        for i in self._complete("log", "batch="):
+            if (base is None or i > base) and (upto is None or i <= upto):
+                paths.append(f"{self.path}/log/batch={i}")
+        return paths
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The current table (as of batch ``upto`` when given), with its ``_version`` column."""
+        paths = self._paths(upto)
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.path}/{SNAPSHOT}{ids[-1]}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/{SNAPSHOT}{batch_id}")
-
-
-def newest_per_key(current: DataFrame | None, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Union stored and incoming rows and keep the largest ``_version`` per key."""
-    rows = incoming if current is None else current.unionByName(incoming)
-    return latest_per_key(rows, keys, [F.desc("_version")], settle_ties=False)
-
+        return self.merge(self.spark.read.parquet(*paths))
 
-def newest_group_per_key(current: DataFrame | None, incoming: DataFrame, group: str, row_key: str) -> DataFrame:
-    """Keep, per ``group``, all rows of its largest ``_version`` (e.g. all lines of an order)."""
-    rows = incoming if current is None else current.unionByName(incoming)
-    w = Window.partitionBy(group)
-    marked = rows.withColumn("_newest", F.max("_version").over(w))
-    newest = marked.filter(F.col("_version") == F.col("_newest")).drop("_newest")
-    return newest.dropDuplicates([group, row_key])
+    def compact(self, batch_id: int) -> None:
+        """Fold the base and the log up to ``batch_id`` into a new base."""
+        current = self.read(upto=batch_id)
+        if current is not None:
+            current.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
 
 
 def upsert_stream(
     stream: DataFrame,
-    table: SnapshotTable,
+    table: UpsertTable,
     checkpoint: str,
     prepare: Callable[[DataFrame, int], DataFrame],
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     available_now: bool = True,
     trigger_seconds: int = 10,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a stream that merges every micro-batch into ``table``.
+    """Start a stream that records every micro-batch's newest versions in ``table``.
 
-    ``prepare`` turns a micro-batch (and its id) into versioned rows; ``merge``
-    combines the stored table with them.
+    ``prepare`` turns a micro-batch (and its id) into versioned rows, one version per key.
     """
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        incoming = prepare(batch, batch_id)
-        merged = merge(table.read(before=batch_id), incoming)
-        table.write(merged, batch_id)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(prepare(batch, batch_id), batch_id)
 
     writer = (
-        stream.writeStream.foreachBatch(merge_batch)
+        stream.writeStream.foreachBatch(record)
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
     )

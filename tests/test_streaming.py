@@ -17,8 +17,7 @@ from orderflow.sources.tables import read_table
 from orderflow.streaming import landing, live
 from orderflow.streaming.messages import decode_events, encode_events
 from orderflow.sources.schemas import ORDERS
-from orderflow.streaming.silver_upserts import current_silver, start_silver_upsert
-from orderflow.streaming.upserts import SnapshotTable
+from orderflow.streaming.silver_upserts import current_silver, silver_table, start_silver_upsert
 from tests.compare import normalise
 from tests.conftest import data_dir
 
@@ -52,7 +51,7 @@ def _same(a, b):
 
 def test_order_upsert_over_batches_and_restarts_equals_batch(spark, scratch):
     folder, parts = _parts(spark, scratch, "order_events", 4)
-    table = SnapshotTable(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
+    table = silver_table(spark, "orders", os.path.join(scratch, f"t-{uuid.uuid4().hex}"), compact_every=2)
     ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
     for i, part in enumerate(parts):
         _release(folder, part, i)
@@ -71,7 +70,7 @@ def test_payment_upsert_and_daily_revenue(spark, scratch):
     folder, parts = _parts(spark, scratch, "payment_events", 3)
     for i, part in enumerate(parts):
         _release(folder, part, i)
-    table = SnapshotTable(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
+    table = silver_table(spark, "payments", os.path.join(scratch, f"t-{uuid.uuid4().hex}"), compact_every=2)
     ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
     stream = landing.stream_table(spark, folder, "*.parquet", PAYMENT_EVENT, files_per_batch=1)
     start_silver_upsert("payments", stream, table, ck).awaitTermination()
@@ -102,7 +101,7 @@ def test_encode_decode_round_trip(spark):
 
 def test_live_daily_revenue_equals_batch(spark, scratch):
     folder, parts = _parts(spark, scratch, "order_events", 3)
-    state = SnapshotTable(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
+    state = live.daily_revenue_state(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
     ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
     for i, part in enumerate(parts):
         _release(folder, part, i)
@@ -114,7 +113,7 @@ def test_live_daily_revenue_equals_batch(spark, scratch):
 
 def test_live_click_counts_equal_batch(spark, scratch):
     folder, parts = _parts(spark, scratch, "click_events", 3)
-    counts = SnapshotTable(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
+    counts = live.click_count_table(spark, os.path.join(scratch, f"t-{uuid.uuid4().hex}"))
     ck = os.path.join(scratch, f"ck-{uuid.uuid4().hex}")
     from orderflow.sources.schemas import CLICK_EVENT
 
