@@ -7,10 +7,11 @@ very active visitor's whole history in one task, so the work is split in two:
 1. Events are cut into time buckets of ``gap`` width. Within each (visitor, bucket)
    a window finds the local sessions; their summaries are aggregated.
 2. Only the first and last local session of each bucket can touch a neighbouring
-   bucket, because a bucket is as wide as the gap. Per visitor there is at most one
-   summary row per bucket, a number fixed by the time span and not by data volume,
-   so the stitching window over buckets stays small. Local sessions are then mapped
-   to the chain they belong to and merged by a grouped aggregate.
+   bucket, because a bucket is as wide as the gap. The stitching window runs over the
+   first local session of each bucket only (one row per bucket, a number fixed by the
+   time span and not by data volume); local sessions are then mapped to the chain
+   they belong to and merged by a grouped aggregate. No self-join is needed, so the
+   events are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -58,44 +59,43 @@ def sessionize(
         *[F.sum(n).alias(n) for n in names],
     )
 
-    # 2. one summary row per (visitor, bucket): how its edges connect to neighbours
-    edges = local.groupBy("_v", "_bucket").agg(
-        F.max("_local").alias("_n_local"),
-        F.min("_start").alias("_first_start"),
-        F.max("_end").alias("_last_end"),
+    # 2. per bucket: how many local sessions, where the first starts, where the last ends
+    w_bucket = Window.partitionBy("_v", "_bucket")
+    local = local.withColumns(
+        {
+            "_n_local": F.max("_local").over(w_bucket),
+            "_first_start": F.min("_start").over(w_bucket),
+            "_last_end": F.max("_end").over(w_bucket),
+        }
     )
-    w_b = Window.partitionBy("_v").orderBy("_bucket")
-    prev_bucket = F.lag("_bucket").over(w_b)
-    prev_end = F.lag("_last_end").over(w_b)
-    edges = edges.withColumn(
+    # Stitch across buckets using only each bucket's first local session (one row per
+    # bucket and visitor). Other local sessions are their own chain heads; they sit in
+    # per-bucket window partitions, so no partition holds a visitor's whole history.
+    is_first = F.col("_local") == 1
+    local = local.withColumn("_part", F.when(is_first, F.lit(-1)).otherwise(F.col("_bucket")))
+    w_chain = Window.partitionBy("_v", "_part").orderBy("_bucket", "_local")
+    prev_bucket = F.lag("_bucket").over(w_chain)
+    prev_end = F.lag("_last_end").over(w_chain)
+    chained = local.withColumn(
         "_cont",
-        F.coalesce(
+        is_first
+        & F.coalesce(
             (prev_bucket == F.col("_bucket") - 1)
             & ((F.unix_micros("_first_start") - F.unix_micros(prev_end)) <= gap_us),
             F.lit(False),
         ),
     )
-    # head of the chain that the bucket's last local session belongs to
+    own = F.struct(F.col("_bucket").alias("b"), F.col("_local").alias("i"))
     own_last = F.struct(F.col("_bucket").alias("b"), F.col("_n_local").alias("i"))
-    edges = edges.withColumn(
-        "_last_marker",
-        F.when((F.col("_n_local") > 1) | ~F.col("_cont"), own_last),
-    )
-    w_fill = w_b.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    edges = edges.withColumn("_last_head", F.last("_last_marker", ignorenulls=True).over(w_fill))
-    edges = edges.withColumn(
-        "_first_head",
-        F.when(F.col("_cont"), F.lag("_last_head").over(w_b)).otherwise(
-            F.struct(F.col("_bucket").alias("b"), F.lit(1).cast("bigint").alias("i"))
-        ),
-    ).select("_v", "_bucket", "_first_head")
+    # head of the chain that the bucket's last local session belongs to
+    chained = chained.withColumn("_last_marker", F.when((F.col("_n_local") > 1) | ~F.col("_cont"), own_last))
+    w_fill = w_chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chained = chained.withColumn("_last_head", F.last("_last_marker", ignorenulls=True).over(w_fill))
+    first_head = F.when(F.col("_cont"), F.lag("_last_head").over(w_chain)).otherwise(own)
+    headed = chained.withColumn("_head", F.when(is_first, first_head).otherwise(own))
 
-    # 3. map local sessions to their chain head and merge
-    joined = local.join(edges, ["_v", "_bucket"], "inner")
-    head = F.when(F.col("_local") == 1, F.col("_first_head")).otherwise(
-        F.struct(F.col("_bucket").alias("b"), F.col("_local").alias("i"))
-    )
-    merged = joined.withColumn("_head", head).groupBy("_v", "_head").agg(
+    # 3. merge local sessions by chain head
+    merged = headed.groupBy("_v", "_head").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),

@@ -14,6 +14,7 @@ from orderflow.operators import sessionize
 from orderflow.plans.silver import clean_search_terms, typed_clicks
 
 SESSION_GAP_SECONDS = 30 * 60
+TIMED = ("event_type", "event_time", "customer_id", "anonymous_id")
 
 
 def click_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -22,7 +23,7 @@ def click_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Da
     Events without a valid time or a visitor are dropped. The stored session_id is
     not used: sessions are rebuilt from the visitor's own timeline.
     """
-    clicks = typed_clicks(raw).filter(F.col("event_ts").isNotNull() & F.col("visitor_id").isNotNull())
+    clicks = typed_clicks(raw, TIMED).filter(F.col("event_ts").isNotNull() & F.col("visitor_id").isNotNull())
     kind = F.col("event_type")
     return sessionize(
         clicks,
@@ -57,7 +58,7 @@ def approx_daily_unique_visitors(raw: DataFrame, relative_sd: float = 0.01) -> D
     Each day's sketch has a fixed size set by ``relative_sd`` and merges across
     partitions, so no task holds a day's visitors.
     """
-    clicks = typed_clicks(raw).filter(F.col("event_ts").isNotNull() & F.col("visitor_id").isNotNull())
+    clicks = typed_clicks(raw, TIMED).filter(F.col("event_ts").isNotNull() & F.col("visitor_id").isNotNull())
     daily = clicks.withColumn("event_date", utc_date("event_ts")).groupBy("event_date").agg(
         F.approx_count_distinct("visitor_id", rsd=relative_sd).cast("double").alias("visitors_estimate"),
         F.count(F.lit(1)).alias("events"),
@@ -67,7 +68,9 @@ def approx_daily_unique_visitors(raw: DataFrame, relative_sd: float = 0.01) -> D
 
 def search_term_counts(raw: DataFrame) -> DataFrame:
     """Per cleaned search term: events using it and distinct visitors among them."""
-    clicks = typed_clicks(raw).filter(F.col("event_type") == "search")
+    clicks = typed_clicks(raw, ("event_type", "customer_id", "anonymous_id", "search_query")).filter(
+        F.col("event_type") == "search"
+    )
     terms = clicks.select(
         "visitor_id",
         F.explode(F.array_distinct(clean_search_terms())).alias("term"),
@@ -80,7 +83,7 @@ def search_term_counts(raw: DataFrame) -> DataFrame:
 
 def product_view_conversion(raw: DataFrame) -> DataFrame:
     """Per product: views, cart adds, wishlist adds and the view-to-cart rate."""
-    clicks = typed_clicks(raw).filter(F.col("product_id").isNotNull())
+    clicks = typed_clicks(raw, ("event_type", "product_id")).filter(F.col("product_id").isNotNull())
     kind = F.col("event_type")
     per_product = clicks.groupBy("product_id").agg(
         F.count_if(kind == "product_view").alias("views"),
@@ -94,7 +97,9 @@ def product_view_conversion(raw: DataFrame) -> DataFrame:
 
 def traffic_by_source(raw: DataFrame) -> DataFrame:
     """Per (UTC date, utm_source): distinct sessions, events and sessions that checked out."""
-    clicks = typed_clicks(raw).filter(F.col("event_ts").isNotNull())
+    clicks = typed_clicks(raw, ("event_type", "event_time", "session_id", "utm_source")).filter(
+        F.col("event_ts").isNotNull()
+    )
     dated = clicks.withColumn("event_date", utc_date("event_ts"))
     done = F.when(F.col("event_type") == "checkout_complete", F.col("session_id"))
     return dated.groupBy("event_date", "utm_source").agg(

@@ -389,19 +389,29 @@ def clean_search_terms(terms: str = "search_query"):
     return F.filter(cleaned, lambda t: t.isNotNull() & (t != F.lit("")))
 
 
-def typed_clicks(raw: DataFrame) -> DataFrame:
+def typed_clicks(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Click events with the cleaned type, UTC instant and visitor; one row per event_id.
 
-    Rows sharing an event_id are copies, so any one of them stands for the event.
+    Rows sharing an event_id are copies, so a distinct over the needed ``columns``
+    (all when not given) keeps one row per event with a hash aggregate, reading only
+    those columns.
     """
-    once = raw.dropDuplicates(["event_id"])
-    return once.withColumns(
-        {
-            "event_type": code_text("event_type"),
-            "event_ts": iso_instant("event_time"),
-            "visitor_id": visitor_id("customer_id", "anonymous_id"),
-        }
-    )
+    needed = raw.columns if columns is None else list(dict.fromkeys(("event_id",) + tuple(columns)))
+    return click_fields(raw.select(*needed).distinct())
+
+
+def click_fields(clicks: DataFrame) -> DataFrame:
+    """Derived click fields, for whichever source columns are present: the cleaned
+    event type, the UTC instant (event_ts) and the visitor (customer, else anonymous id)."""
+    present = set(clicks.columns)
+    derived = {}
+    if "event_type" in present:
+        derived["event_type"] = code_text("event_type")
+    if "event_time" in present:
+        derived["event_ts"] = iso_instant("event_time")
+    if {"customer_id", "anonymous_id"} <= present:
+        derived["visitor_id"] = visitor_id("customer_id", "anonymous_id")
+    return clicks.withColumns(derived)
 
 
 def clean_clickstream(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.plans import gold
 from orderflow.plans.contracts import validate_messages
-from orderflow.plans.silver import typed_clicks
+from orderflow.plans.silver import click_fields
 from orderflow.streaming.silver_upserts import current_silver, silver_table, start_silver_upsert
 from orderflow.streaming.upserts import UpsertTable, newest_per_key, upsert_stream
 
@@ -60,7 +60,8 @@ def start_click_counts(clicks: DataFrame, counts: UpsertTable, checkpoint: str,
     twice; no watermark is set, so events days late still count. The stream emits
     changed counts each micro-batch and they replace the stored ones.
     """
-    typed = typed_clicks(clicks).filter(F.col("event_ts").isNotNull())
+    once = clicks.select("event_id", "event_type", "event_time", "customer_id", "anonymous_id").dropDuplicates(["event_id"])
+    typed = click_fields(once).filter(F.col("event_ts").isNotNull())
     per_visitor = typed.groupBy(
         F.window("event_ts", "1 hour").start.alias("window_start"), "event_type", "visitor_id"
     ).agg(F.count(F.lit(1)).alias("events"))
