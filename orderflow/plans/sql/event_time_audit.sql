@@ -6,8 +6,8 @@ WITH t AS (
     UNION ALL SELECT 'inventory_events', event_time FROM inventory_events
     UNION ALL SELECT 'click_events', event_time FROM click_events
     UNION ALL SELECT 'topic_messages',
-        CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN json_extract_string(msg_value, '$.event_time') END
-    FROM topic_messages
+        CASE WHEN json_type(js) = 'OBJECT' THEN json_extract_string(js, '$.event_time') END
+    FROM (SELECT CASE WHEN json_valid(msg_value) THEN msg_value END AS js FROM topic_messages)
 ), p AS (
     SELECT table_name, event_time,
            CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
