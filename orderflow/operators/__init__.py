@@ -1,6 +1,10 @@
 """DataFrame -> DataFrame building blocks used by the datasets."""
 
+from orderflow.operators.aggregates import calendar_parts, order_rollup, status_counts
+from orderflow.operators.joins import attach_orders, attach_payments, attach_profile
 from orderflow.operators.cleaning import (
+    cast_columns,
+    normalize_text,
     require_present,
     require_range,
     flatten_struct,
@@ -17,6 +21,14 @@ from orderflow.operators.checks import null_count_report, repeated_value_report
 from orderflow.operators.sessions import sessionize
 
 __all__ = [
+    "calendar_parts",
+    "order_rollup",
+    "status_counts",
+    "attach_orders",
+    "attach_payments",
+    "attach_profile",
+    "cast_columns",
+    "normalize_text",
     "require_present",
     "require_range",
     "flatten_struct",

@@ -37,6 +37,18 @@ def require_range(df: DataFrame, positive: Iterable[str] = (), non_negative: Ite
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns to the given types leniently: a value that does not fit becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def normalize_text(df: DataFrame, lower: Iterable[str] = (), trim: Iterable[str] = ()) -> DataFrame:
+    """Codes and emails: lower case with spaces trimmed (``lower``); names: spaces trimmed (``trim``)."""
+    changes = {c: F.lower(F.trim(F.col(c))) for c in lower}
+    changes.update({c: F.trim(F.col(c)) for c in trim})
+    return df.withColumns(changes)
+
+
 def flatten_struct(df: DataFrame, col: str, prefix: str, fields: Iterable[str] = ADDRESS_FIELDS) -> DataFrame:
     """Replace a struct column by one prefixed column per field (NULL struct -> NULL fields)."""
     new_cols = {f"{prefix}{f}": F.col(col).getField(f) for f in fields}

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import days_between, ltv_score, percent, utc_date
-from orderflow.operators import latest_per_key, revenue_lines, stamp_layer
+from orderflow.operators import attach_profile, latest_per_key, order_rollup, revenue_lines, stamp_layer, status_counts
 
 GOLD_STAMP = "_gold_timestamp"
+# Payment outcome columns and the status each one counts.
+PAYMENT_OUTCOMES = {"successful": "captured", "failed": "failed", "refunded": "refunded", "disputed": "disputed"}
 AS_OF = dt.date(2026, 7, 1)
 
 
@@ -38,32 +40,12 @@ def daily_revenue(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame
     All statuses count. Header amounts are summed once per line, as established.
     Orders are rolled up first, so each day's order count is a plain count.
     """
-    per_order = (
-        lines.withColumn("order_date", utc_date("event_time"))
-        .groupBy("order_id", "order_date")
-        .agg(
-            F.sum("line_total").alias("revenue"),
-            F.sum("tax").alias("tax"),
-            F.sum("shipping_cost").alias("shipping"),
-            F.sum("subtotal").alias("subtotal"),
-        )
-    )
-    return _daily_from_orders(per_order, now)
+    return _daily_from_orders(order_rollup(lines, once_per_order=False), now)
 
 
 def daily_revenue_corrected(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per order date with header amounts taken once per order (corrected lines)."""
-    per_order = (
-        lines.withColumn("order_date", utc_date("event_time"))
-        .groupBy("order_id", "order_date")
-        .agg(
-            F.sum("line_total").alias("revenue"),
-            F.max("tax").cast("decimal(20,2)").alias("tax"),
-            F.max("shipping_cost").cast("decimal(20,2)").alias("shipping"),
-            F.max("subtotal").cast("decimal(20,2)").alias("subtotal"),
-        )
-    )
-    return _daily_from_orders(per_order, now)
+    return _daily_from_orders(order_rollup(lines, once_per_order=True), now)
 
 
 def _daily_from_orders(per_order: DataFrame, now: dt.datetime | None) -> DataFrame:
@@ -122,7 +104,7 @@ def customer_ltv(
         )
     metrics = metrics.withColumn("days_as_customer", days_between("first_order_date", as_of))
     profile = customers.select("customer_id", "full_name", "email", "segment", "is_active", "signup_date")
-    joined = metrics.join(profile, "customer_id", "left")
+    joined = attach_profile(metrics, profile)
     out = joined.select(
         "customer_id",
         "total_orders",
@@ -152,10 +134,7 @@ def payment_summary(payments: DataFrame, now: dt.datetime | None = None) -> Data
         _round_money(F.sum("amount"), "decimal(21,2)").alias("total_amount"),
         _round_money(exact_avg("amount"), "decimal(11,2)").alias("avg_amount"),
         F.round(F.avg(F.col("processing_time_ms").cast("decimal(20,0)")), 0).cast("double").alias("avg_processing_time_ms"),
-        F.count_if(status == "captured").alias("successful"),
-        F.count_if(status == "failed").alias("failed"),
-        F.count_if(status == "refunded").alias("refunded"),
-        F.count_if(status == "disputed").alias("disputed"),
+        *status_counts(status, PAYMENT_OUTCOMES),
     )
     out = out.withColumns(
         {

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import customer_tier, days_between, stock_status, utc_date
+from orderflow.functions import customer_tier, days_between, stock_status
+from orderflow.operators import attach_orders, attach_payments, calendar_parts, status_counts
 from orderflow.plans.gold import AS_OF, latest_payment_per_order
 
 STG_ORDER_COLUMNS = (
@@ -222,7 +223,7 @@ def _payment_side(stg_pay: DataFrame) -> DataFrame:
 def int_orders_payments(stg_ord: DataFrame, stg_pay: DataFrame) -> DataFrame:
     """Every line paired with every payment of its order; unpaid lines kept once (compat)."""
     lines = stg_ord.select(*LINE_COLUMNS)
-    joined = lines.join(_payment_side(stg_pay), "order_id", "left")
+    joined = attach_payments(lines, _payment_side(stg_pay))
     return joined.select(*LINE_COLUMNS, *PAYMENT_PAIR_COLUMNS)
 
 
@@ -230,7 +231,7 @@ def int_orders_payments_corrected(lines_corrected: DataFrame, stg_pay: DataFrame
     """Each corrected line with only its order's latest payment, or NULLs without one."""
     lines = _renamed_orders(lines_corrected).select(*LINE_COLUMNS, "line_no")
     latest = latest_payment_per_order(stg_pay, ts="payment_date")
-    joined = lines.join(_payment_side(latest), "order_id", "left")
+    joined = attach_payments(lines, _payment_side(latest))
     return joined.select(*LINE_COLUMNS, *PAYMENT_PAIR_COLUMNS, "line_no")
 
 
@@ -246,7 +247,7 @@ def _order_metrics(per_row: DataFrame, count_col) -> DataFrame:
 
 def _attach_orders(stg_cust: DataFrame, metrics: DataFrame) -> DataFrame:
     profiles = stg_cust.select(*PROFILE_COLUMNS)
-    joined = profiles.join(metrics, "customer_id", "left")
+    joined = attach_orders(profiles, metrics)
     return joined.select(
         *PROFILE_COLUMNS,
         F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
@@ -276,16 +277,8 @@ def int_customer_orders_corrected(stg_cust: DataFrame, lines_corrected: DataFram
 
 def fct_orders(orders_payments: DataFrame) -> DataFrame:
     """Fact rows with the UTC order date and its calendar parts."""
-    day = utc_date("order_date")
     extra = ["line_no"] if "line_no" in orders_payments.columns else []
-    dated = orders_payments.withColumn("order_date", day)
-    out = dated.withColumns(
-        {
-            "order_year": F.year("order_date"),
-            "order_month": F.month("order_date"),
-            "order_day": F.dayofmonth("order_date"),
-        }
-    )
+    out = calendar_parts(orders_payments, "order_date", "order_date", "order")
     return out.select(*FACT_COLUMNS, *extra)
 
 
@@ -323,7 +316,7 @@ def dim_products(stg_inv: DataFrame) -> DataFrame:
 
 
 def _daily_mart(rows: DataFrame, count_col, success_status: str) -> DataFrame:
-    status = F.col("payment_status")
+    outcomes = {"successful_payments": success_status, "failed_payments": "failed"}
     out = rows.groupBy("order_date", "order_year", "order_month").agg(
         count_col.alias("total_orders"),
         F.sum("total_amount").alias("total_revenue"),
@@ -331,8 +324,7 @@ def _daily_mart(rows: DataFrame, count_col, success_status: str) -> DataFrame:
         F.sum("tax").alias("total_tax"),
         F.sum("shipping_cost").alias("total_shipping"),
         F.sum("subtotal").alias("total_subtotal"),
-        F.count_if(status == success_status).alias("successful_payments"),
-        F.count_if(status == "failed").alias("failed_payments"),
+        *status_counts("payment_status", outcomes),
     )
     return out.select(
         "order_date",

@@ -32,7 +32,9 @@ from orderflow.functions import (
     written_date,
 )
 from orderflow.operators import (
+    cast_columns,
     explode_items,
+    normalize_text,
     fill_defaults,
     flatten_struct,
     latest_per_key,
@@ -278,17 +280,11 @@ def clean_orders_corrected(raw: DataFrame, now: dt.datetime | None = None) -> Da
 def payment_versions(raw: DataFrame) -> DataFrame:
     """Valid, typed, flat payment rows tagged with a ``_version`` struct (later time wins)."""
     kept = require_present(raw, ["payment_id", "order_id", "amount"])
-    typed = kept.withColumns(
-        {
-            "amount": money("amount"),
-            "processing_time_ms": count_int("processing_time_ms"),
-            "event_time": iso_instant("event_time"),
-            "payment_status": code_text("payment_status"),
-            "payment_method": code_text("payment_method"),
-            "gateway": code_text("gateway"),
-        }
+    typed = cast_columns(kept, {"amount": "decimal(10,2)", "processing_time_ms": "int"}).withColumn(
+        "event_time", iso_instant("event_time")
     )
-    valid = require_range(typed, positive=["amount"])
+    normal = normalize_text(typed, lower=["payment_status", "payment_method", "gateway"])
+    valid = require_range(normal, positive=["amount"])
     flat = flatten_struct(valid, "billing_address", "billing_").select(*PAYMENT_COLUMNS)
     return _with_version(flat, F.col("event_time"))
 
