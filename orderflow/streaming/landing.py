@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from orderflow.functions import iso_instant, utc_date
 from orderflow.sources.landing import with_lineage
@@ -95,8 +95,11 @@ def land_by_date(
         F.month(day).alias("month"),
         F.dayofmonth(day).alias("day"),
     )
+    # cluster each micro-batch by target folder, so a folder gets one file per batch
+    # instead of one per input partition
+    clustered = rows.repartition("topic", "year", "month", "day")
     writer = (
-        rows.writeStream.format("json")
+        clustered.writeStream.format("json")
         .options(**JSON_SINK_OPTIONS)
         .option("checkpointLocation", checkpoint)
         .option("path", out_root)
@@ -106,9 +109,22 @@ def land_by_date(
     return _start(writer, available_now, trigger_seconds)
 
 
+BY_DATE_SCHEMA = StructType(
+    [
+        StructField("msg_partition", IntegerType()),
+        StructField("msg_offset", LongType()),
+        StructField("msg_value", StringType()),
+        StructField("topic", StringType()),
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+        StructField("day", IntegerType()),
+    ]
+)
+
+
 def read_landed_by_date(spark: SparkSession, out_root: str) -> DataFrame:
     """Date-partitioned landed messages with topic, year, month and day from the folders."""
-    landed = spark.read.json(out_root)
+    landed = spark.read.schema(BY_DATE_SCHEMA).json(out_root)
     return landed.select(
         "topic",
         F.col("msg_partition").cast("int"),
