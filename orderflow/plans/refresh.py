@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderflow.plans import gold, marts, quality, silver
 from orderflow.sources.landing import ingest_topics
-from orderflow.sources.tables import TableStore
+from orderflow.sources.tables import TableStore, publish_view
 
 
 class DataCheckError(RuntimeError):
@@ -59,16 +59,19 @@ def refresh_all(
     store.overwrite(gold.customer_ltv(lines, customers, as_of, per_order_average=corrected), "gold", "customer_ltv")
     store.overwrite(gold.payment_summary(payments), "gold", "payment_summary")
 
-    stg_ord = marts.stg_orders(lines)
-    stg_pay = marts.stg_payments(payments)
-    stg_cust = marts.stg_customers(customers)
-    stg_inv = marts.stg_inventory(inventory)
+    # staging and intermediate models are views over the stored silver tables
+    stg_ord = publish_view(marts.stg_orders(lines), "stg_orders")
+    stg_pay = publish_view(marts.stg_payments(payments), "stg_payments")
+    stg_cust = publish_view(marts.stg_customers(customers), "stg_customers")
+    stg_inv = publish_view(marts.stg_inventory(inventory), "stg_inventory")
     if corrected:
         pairs = marts.int_orders_payments_corrected(lines, stg_pay)
         cust_orders = marts.int_customer_orders_corrected(stg_cust, lines)
     else:
         pairs = marts.int_orders_payments(stg_ord, stg_pay)
         cust_orders = marts.int_customer_orders(stg_cust, stg_ord)
+    publish_view(pairs, "int_orders_payments")
+    publish_view(cust_orders, "int_customer_orders")
     fct = store.overwrite(marts.fct_orders(pairs), "marts", "fct_orders")
     dim_c = store.overwrite(marts.dim_customers(cust_orders, as_of), "marts", "dim_customers")
     dim_p = store.overwrite(marts.dim_products(stg_inv), "marts", "dim_products")
