@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import (
@@ -210,7 +210,7 @@ def clean_orders(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     return stamp_layer(newest.select(*ORDER_COLUMNS), SILVER_STAMP, now)
 
 
-def version_of(*parts) -> "F.Column":
+def version_of(*parts: Column) -> Column:
     """A version struct: the larger struct is the newer row.
 
     Each part is a Column ordered so that larger wins; NULL parts lose because each
@@ -379,7 +379,7 @@ def clean_inventory(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame
     return stamp_layer(newest.select(*INVENTORY_COLUMNS), SILVER_STAMP, now)
 
 
-def clean_search_terms(terms: str = "search_query"):
+def clean_search_terms(terms: str = "search_query") -> Column:
     """Search terms lower-cased and trimmed of spaces, NULL and empty terms removed."""
     cleaned = F.transform(F.col(terms), lambda t: F.lower(F.trim(t)))
     return F.filter(cleaned, lambda t: t.isNotNull() & (t != F.lit("")))
