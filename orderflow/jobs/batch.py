@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.plans import clicks, gold, marts, quality, reports, silver
+from orderflow.plans import attribution, clicks, gold, marts, quality, reports, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
 from orderflow.sources.schemas import ENTITIES
 from orderflow.sources.tables import TableStore, read_table, warehouse_root
@@ -456,6 +456,11 @@ def traffic_by_source(spark: SparkSession, root: str) -> DataFrame:
     return clicks.traffic_by_source(_raw(spark, root, "click_events"))
 
 
+def source_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily orders and revenue credited to the source of each buyer's last click."""
+    return attribution.source_attribution_daily(_silver_orders_corrected(spark, root), _raw(spark, root, "click_events"))
+
+
 # ---------------------------------------------------------------- messages
 
 

@@ -1,5 +1,6 @@
 """DataFrame -> DataFrame building blocks used by the datasets."""
 
+from orderflow.operators.asof import latest_before
 from orderflow.operators.aggregates import calendar_parts, order_rollup, status_counts
 from orderflow.operators.joins import attach_orders, attach_payments, attach_profile
 from orderflow.operators.cleaning import (
@@ -21,6 +22,7 @@ from orderflow.operators.checks import null_count_report, repeated_value_report
 from orderflow.operators.sessions import sessionize
 
 __all__ = [
+    "latest_before",
     "calendar_parts",
     "order_rollup",
     "status_counts",
