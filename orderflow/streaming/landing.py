@@ -83,8 +83,15 @@ def land_by_date(
     checkpoint: str,
     trigger_seconds: int = 10,
     available_now: bool = False,
+    writers_per_folder: int = 8,
 ) -> StreamingQuery:
-    """Append messages under ``<out_root>/topic=/year=/month=/day=`` of each event's UTC date."""
+    """Append messages under ``<out_root>/topic=/year=/month=/day=`` of each event's UTC date.
+
+    Each micro-batch is clustered by folder plus a salt of ``writers_per_folder``
+    values: a folder gets at most that many files per batch, and a day holding a large
+    share of a batch is still written by several tasks. Bound the batch size with
+    ``stream_table(files_per_batch=...)`` when catching up on a backlog.
+    """
     day = message_event_date()
     rows = messages.select(
         "topic",
@@ -95,9 +102,8 @@ def land_by_date(
         F.month(day).alias("month"),
         F.dayofmonth(day).alias("day"),
     )
-    # cluster each micro-batch by target folder, so a folder gets one file per batch
-    # instead of one per input partition
-    clustered = rows.repartition("topic", "year", "month", "day")
+    salt = F.pmod(F.xxhash64("msg_partition", "msg_offset"), F.lit(writers_per_folder))
+    clustered = rows.repartition("topic", "year", "month", "day", salt)
     writer = (
         clustered.writeStream.format("json")
         .options(**JSON_SINK_OPTIONS)
