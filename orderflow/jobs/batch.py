@@ -321,6 +321,11 @@ def payment_attempts_per_order(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_attempts_per_order(_silver_payments(spark, root))
 
 
+def payment_latency_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Processing-time percentiles per gateway and payment status."""
+    return reports.payment_latency_profile(_silver_payments(spark, root))
+
+
 def daily_revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue and orders per sales channel."""
     return reports.daily_revenue_by_channel(_silver_orders_corrected(spark, root))

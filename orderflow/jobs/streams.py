@@ -29,7 +29,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def _stream(spark: SparkSession, root: str, table: str, schema, files_per_batch: int | None = None) -> DataFrame:
+# Files read per micro-batch: bounds each batch (and its merge) when catching up on a backlog.
+FILES_PER_BATCH = 256
+
+
+def _stream(spark: SparkSession, root: str, table: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return landing.stream_table(spark, root, f"{table}.parquet", schema, files_per_batch)
 
 

@@ -237,3 +237,26 @@ def buyers_without_profile(lines: DataFrame, customers: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_order_time"),
     )
     return per_buyer.join(customers.select("customer_id"), "customer_id", "left_anti")
+
+
+def payment_latency_profile(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per (gateway, payment_status): payments, mean and p50/p90/p99 processing time.
+
+    Percentiles come from Spark's bounded-memory quantile sketch (relative rank error
+    about 1/``accuracy``), so a gateway holding most payments never gathers its values
+    in one task.
+    """
+    ms = F.col("processing_time_ms")
+    return payments.filter(ms.isNotNull()).groupBy("gateway", "payment_status").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.round(F.avg(ms.cast("decimal(20,0)")), 0).cast("double").alias("avg_ms"),
+        F.percentile_approx(ms, [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    ).select(
+        "gateway",
+        "payment_status",
+        "payments",
+        "avg_ms",
+        F.col("_q")[0].alias("p50_ms"),
+        F.col("_q")[1].alias("p90_ms"),
+        F.col("_q")[2].alias("p99_ms"),
+    )

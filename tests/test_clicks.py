@@ -33,3 +33,24 @@ def test_funnel_counts_sessions_reaching_each_step(spark):
     funnel = clicks.checkout_funnel_daily(sessions).agg(F.sum("sessions"), F.sum("completed")).first()
     assert funnel[0] == sessions.count()
     assert funnel[1] == sessions.filter("checkouts > 0").count()
+
+
+def test_payment_latency_percentiles_close_to_exact(spark):
+    from orderflow.plans import reports, silver
+
+    payments = silver.clean_payments(read_table(spark, data_dir("sf0.01"), "payment_events"))
+    got = {(r["gateway"], r["payment_status"]): r for r in reports.payment_latency_profile(payments).collect()}
+    values = {}
+    for r in payments.filter(F.col("processing_time_ms").isNotNull()).collect():
+        values.setdefault((r["gateway"], r["payment_status"]), []).append(r["processing_time_ms"])
+    assert set(got) == set(values)
+    for key, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[key]["payments"] == n
+        for q, col in ((0.5, "p50_ms"), (0.9, "p90_ms"), (0.99, "p99_ms")):
+            # the sketch returns a value whose rank is within 1% of the target rank
+            rank = vals.index(got[key][col])
+            last = n - 1 - vals[::-1].index(got[key][col])
+            target = q * n
+            assert rank - 0.01 * n - 1 <= target <= last + 0.01 * n + 1
