@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators import union_all
 from orderflow.plans import attribution, clicks, gold, marts, quality, reports, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
 from orderflow.sources.schemas import ENTITIES
@@ -399,7 +400,7 @@ def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Exact repeats and versioned keys per raw event table."""
     frames = [quality.duplicate_report(e.table, _raw(spark, root, e.table), e.id_field) for e in ENTITIES]
-    return quality._union(frames)
+    return union_all(frames)
 
 
 def event_time_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -408,12 +409,12 @@ def event_time_audit(spark: SparkSession, root: str) -> DataFrame:
     frames.append(
         quality.event_time_profile("topic_messages", quality.message_event_times(_raw(spark, root, "topic_messages")))
     )
-    return quality._union(frames)
+    return union_all(frames)
 
 
 def silver_table_preview(spark: SparkSession, root: str) -> DataFrame:
     """The first ten keys of each silver table."""
-    return quality._union(
+    return union_all(
         [
             quality.table_preview("silver_orders", _silver_orders(spark, root), ["order_id", "product_id"]),
             quality.table_preview("silver_payments", _silver_payments(spark, root), ["payment_id"]),
@@ -491,4 +492,4 @@ def validate_event_contracts(spark: SparkSession, root: str) -> DataFrame:
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
     """The five event tables as keyed topic messages."""
     frames = [encode_table(_raw(spark, root, e.table), e) for e in ENTITIES]
-    return quality._union(frames)
+    return union_all(frames)

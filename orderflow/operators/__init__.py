@@ -18,7 +18,7 @@ from orderflow.operators.cleaning import (
 )
 from orderflow.operators.dedup import latest_per_key
 from orderflow.operators.ranking import top_k, rank_all
-from orderflow.operators.checks import null_count_report, repeated_value_report
+from orderflow.operators.checks import null_count_report, repeated_value_report, union_all
 from orderflow.operators.sessions import sessionize
 
 __all__ = [
@@ -45,5 +45,6 @@ __all__ = [
     "rank_all",
     "null_count_report",
     "repeated_value_report",
+    "union_all",
     "sessionize",
 ]

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack DataFrames with the same columns (matched by name)."""
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def null_count_report(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """One row per column: (table_name, column_name, null_rows, passed).
 

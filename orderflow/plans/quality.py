@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import iso_instant
-from orderflow.operators import null_count_report, repeated_value_report, top_k
+from orderflow.operators import null_count_report, repeated_value_report, top_k, union_all
 
 # The reporting-model checks: (model, column) pairs that must hold no NULL ...
 NOT_NULL_CHECKS = (
@@ -36,10 +35,6 @@ UNIQUE_CHECKS = (
 )
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: (model, column_name, check, failures, passed).
 
@@ -72,7 +67,7 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
                 "passed",
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def not_null_checks(tables: Mapping[str, DataFrame], skip: Sequence[str] = ("_silver_timestamp",)) -> DataFrame:
@@ -80,13 +75,13 @@ def not_null_checks(tables: Mapping[str, DataFrame], skip: Sequence[str] = ("_si
     frames = [
         null_count_report(df, name, [c for c in df.columns if c not in skip]) for name, df in tables.items()
     ]
-    return _union(frames)
+    return union_all(frames)
 
 
 def unique_checks(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Repeated-value counts for one column per table."""
     frames = [repeated_value_report(df, name, column) for name, (df, column) in tables.items()]
-    return _union(frames)
+    return union_all(frames)
 
 
 def row_count_audit(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -95,7 +90,7 @@ def row_count_audit(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFra
     for name, (raw, clean) in pairs.items():
         frames.append(raw.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("raw").alias("kind"), "n"))
         frames.append(clean.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit("clean").alias("kind"), "n"))
-    counts = _union(frames).groupBy("table_name").agg(
+    counts = union_all(frames).groupBy("table_name").agg(
         F.sum(F.when(F.col("kind") == "raw", F.col("n"))).cast("bigint").alias("raw_rows"),
         F.sum(F.when(F.col("kind") == "clean", F.col("n"))).cast("bigint").alias("clean_rows"),
     )
