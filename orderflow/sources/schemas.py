@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -150,16 +152,16 @@ TOPIC_MESSAGE = StructType(
 )
 
 
+@dataclass(frozen=True)
 class Entity:
-    """One event entity: its raw table, topic, bronze table, message key and schema."""
-
-    def __init__(self, name: str, table: str, topic: str, key: str, id_field: str, schema: StructType):
-        self.name = name
-        self.table = table
-        self.topic = topic
-        self.key = key
-        self.id_field = id_field
-        self.schema = schema
+    """One event entity: its raw table, topic, message key, identifying field and schema."""
+
+    name: str
+    table: str
+    topic: str
+    key: str
+    id_field: str
+    schema: StructType
 
     @property
     def bronze_table(self) -> str:
