@@ -33,11 +33,17 @@ def refresh_all(
     as_of: dt.date = gold.AS_OF,
     mode: str = "compat",
     raise_on_failure: bool = True,
+    order_buckets: int | None = 64,
 ) -> DataFrame:
     """Build every layer from the landing root and return the stored check report.
 
     ``mode="corrected"`` builds silver orders and customers with the corrected
     rules and the marts from them; ``compat`` keeps the established results.
+
+    Silver order lines and payments are stored bucketed by order_id into
+    ``order_buckets`` buckets (size it to the data, e.g. so a bucket file holds a few
+    hundred MB), so the line-payment join and the per-order roll-ups read co-located
+    data without a shuffle. ``None`` stores them unbucketed.
     """
     status = ingest_topics(spark, landing_root, store)
     failed_topics = [r["topic"] for r in status.filter(~F.col("succeeded")).select("topic").collect()]
@@ -48,8 +54,9 @@ def refresh_all(
     bronze = {name: store.read("bronze", name) for name in ("orders", "payments", "customers", "inventory")}
     orders_clean = silver.clean_orders_corrected if corrected else silver.clean_orders
     customers_clean = silver.clean_customers_corrected if corrected else silver.clean_customers
-    lines = store.overwrite(orders_clean(bronze["orders"]), "silver", "orders")
-    payments = store.overwrite(silver.clean_payments(bronze["payments"]), "silver", "payments")
+    by_order = (order_buckets, ["order_id"]) if order_buckets else None
+    lines = store.overwrite(orders_clean(bronze["orders"]), "silver", "orders", bucket_by=by_order)
+    payments = store.overwrite(silver.clean_payments(bronze["payments"]), "silver", "payments", bucket_by=by_order)
     customers = store.overwrite(customers_clean(bronze["customers"]), "silver", "customers")
     inventory = store.overwrite(silver.clean_inventory(bronze["inventory"]), "silver", "inventory")
 

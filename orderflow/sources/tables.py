@@ -7,7 +7,7 @@ rows and schema. The root is a parameter; a cluster points it at shared storage.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,9 +55,22 @@ class TableStore:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         return self.spark.sql("SHOW DATABASES")
 
-    def overwrite(self, df: DataFrame, layer: str, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
-        """Replace the table's rows and schema, then return it as stored."""
+    def overwrite(
+        self,
+        df: DataFrame,
+        layer: str,
+        name: str,
+        partition_by: Iterable[str] = (),
+        bucket_by: tuple[int, Sequence[str]] | None = None,
+    ) -> DataFrame:
+        """Replace the table's rows and schema, then return it as stored.
+
+        ``bucket_by=(n, keys)`` stores the table hash-bucketed and sorted on ``keys``;
+        readers of two tables bucketed alike on a join or grouping key skip the shuffle.
+        """
         path = self.path(layer, name)
+        if bucket_by is not None:
+            return self._overwrite_bucketed(df, layer, name, path, bucket_by)
         writer = df.write.format(self.fmt).mode("overwrite")
         parts = list(partition_by)
         if parts:
@@ -66,6 +79,23 @@ class TableStore:
         self._register(layer, name, path)
         return self.read(layer, name)
 
+    def _overwrite_bucketed(
+        self, df: DataFrame, layer: str, name: str, path: str, bucket_by: tuple[int, Sequence[str]]
+    ) -> DataFrame:
+        buckets, keys = bucket_by
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+        (
+            df.write.format(self.fmt)
+            .mode("overwrite")
+            .option("path", path)
+            .bucketBy(buckets, *keys)
+            .sortBy(*keys)
+            .saveAsTable(f"`{layer}`.`{name}`")
+        )
+        # bucketing is a catalog property: read through the table, not the path
+        return self.spark.table(f"`{layer}`.`{name}`")
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         path = self.path(layer, name)
         df.write.format(self.fmt).mode("append").save(path)
