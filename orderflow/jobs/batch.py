@@ -322,6 +322,11 @@ def payment_attempts_per_order(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_attempts_per_order(_silver_payments(spark, root))
 
 
+def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days of stock cover per product at the last 30 days' sales rate."""
+    return reports.stock_cover_days(_silver_orders_corrected(spark, root), _silver_inventory(spark, root))
+
+
 def payment_latency_profile(spark: SparkSession, root: str) -> DataFrame:
     """Processing-time percentiles per gateway and payment status."""
     return reports.payment_latency_profile(_silver_payments(spark, root))

@@ -260,3 +260,34 @@ def payment_latency_profile(payments: DataFrame, accuracy: int = 10_000) -> Data
         F.col("_q")[1].alias("p90_ms"),
         F.col("_q")[2].alias("p99_ms"),
     )
+
+
+def stock_cover_days(
+    lines_corrected: DataFrame, inventory: DataFrame, as_of: dt.date = AS_OF, window_days: int = 30
+) -> DataFrame:
+    """Per product: units available now, units sold in the ``window_days`` before ``as_of``,
+    the daily sales rate and how many days the available stock covers at that rate.
+
+    Sales are corrected revenue lines with an order date in [as_of - window_days, as_of);
+    stock is the current available quantity summed over warehouses. Both sides are
+    aggregated per product before the (one-to-one, outer) join; cover_days is NULL
+    without recent sales.
+    """
+    start = as_of - dt.timedelta(days=window_days)
+    day = utc_date("event_time")
+    sold = (
+        revenue_lines(lines_corrected)
+        .filter((day >= F.lit(start)) & (day < F.lit(as_of)) & F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("quantity").cast("bigint").alias("units_sold"))
+    )
+    stock = inventory.groupBy("product_id").agg(F.sum("quantity_available").cast("bigint").alias("available"))
+    joined = stock.join(sold, "product_id", "full")
+    rate = F.coalesce(F.col("units_sold"), F.lit(0)) / F.lit(window_days)
+    return joined.select(
+        "product_id",
+        F.coalesce(F.col("available"), F.lit(0)).cast("bigint").alias("available"),
+        F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.round(rate, 4).alias("daily_rate"),
+        F.when(rate > 0, F.round(F.coalesce(F.col("available"), F.lit(0)) / rate, 2)).alias("cover_days"),
+    )

@@ -54,3 +54,28 @@ def test_payment_latency_percentiles_close_to_exact(spark):
             last = n - 1 - vals[::-1].index(got[key][col])
             target = q * n
             assert rank - 0.01 * n - 1 <= target <= last + 0.01 * n + 1
+
+
+def test_stock_cover_matches_brute_force(spark):
+    import datetime as dt
+
+    from orderflow.plans import reports, silver
+
+    root = data_dir("sf0.01")
+    lines = silver.clean_orders_corrected(read_table(spark, root, "order_events"))
+    inventory = silver.clean_inventory(read_table(spark, root, "inventory_events"))
+    got = {r["product_id"]: r for r in reports.stock_cover_days(lines, inventory).collect()}
+    sold, avail = {}, {}
+    start, end = dt.date(2026, 6, 1), dt.date(2026, 7, 1)
+    for r in lines.collect():
+        t = r["event_time"]
+        if r["status"] in ("confirmed", "processing", "shipped", "delivered") and t is not None and r["product_id"] is not None:
+            if start <= t.date() < end:
+                sold[r["product_id"]] = sold.get(r["product_id"], 0) + r["quantity"]
+    for r in inventory.collect():
+        avail[r["product_id"]] = avail.get(r["product_id"], 0) + r["quantity_available"]
+    assert set(got) == set(sold) | set(avail)
+    for pid, row in got.items():
+        assert row["units_sold"] == sold.get(pid, 0) and row["available"] == avail.get(pid, 0)
+        rate = sold.get(pid, 0) / 30
+        assert row["cover_days"] == (round(avail.get(pid, 0) / rate, 2) if rate > 0 else None)
