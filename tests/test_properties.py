@@ -44,3 +44,30 @@ def test_corrected_daily_totals_equal_sum_over_orders(spark):
     for r in daily.collect():
         rev, tax, n = expected[r["order_date"]]
         assert (r["total_revenue"], r["total_tax"], r["total_orders"]) == (rev, tax, n)
+
+
+def test_money_and_percent_match_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from orderflow.functions import money, percent
+
+    rng = random.Random(11)
+    doubles = [round(rng.uniform(0, 5000), rng.choice([2, 3, 4])) for _ in range(2000)]
+    doubles += [0.005, 1.005, 2.675, 0.004, 99999999.995, 123456789.5]
+    df = spark.createDataFrame([(d,) for d in doubles], "x double")
+    got = [r[0] for r in df.select(money("x")).collect()]
+    for d, g in zip(doubles, got):
+        exact = Decimal(repr(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert g == (exact if exact < Decimal("100000000") else None), d
+
+    pairs = [(rng.randint(0, 500), rng.randint(0, 500)) for _ in range(2000)] + [(29, 20000), (1, 8), (5, 0)]
+    df = spark.createDataFrame(pairs, "p long, t long")
+    got = [r[0] for r in df.select(percent("p", "t")).collect()]
+    for (p, t), g in zip(pairs, got):
+        if t <= 0:
+            assert g == 0.0
+            continue
+        six = (Decimal(p * 100) / Decimal(t)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        want = six.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert g == float(want), (p, t)
