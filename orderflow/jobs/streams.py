@@ -19,7 +19,8 @@ from orderflow.sources.schemas import (
     PAYMENT_EVENT,
     TOPIC_MESSAGE,
 )
-from orderflow.sources.tables import checkpoint_root
+from orderflow.plans import gold, silver
+from orderflow.sources.tables import checkpoint_root, path_exists
 from orderflow.streaming import landing, live
 from orderflow.streaming.silver_upserts import current_silver, silver_table, start_silver_upsert
 
@@ -57,12 +58,26 @@ def land_by_date(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed_by_date(spark, f"{base}/out")
 
 
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+# what each upsert stream keeps, computed in batch (used for the shape of an empty result)
+_BATCH_RULES = {
+    "orders": lambda raw: silver.clean_orders_corrected(raw).drop(silver.SILVER_STAMP),
+    "payments": lambda raw: silver.clean_payments(raw).drop(silver.SILVER_STAMP),
+    "customers": lambda raw: silver.clean_customers_corrected(raw).drop(silver.SILVER_STAMP),
+    "inventory": lambda raw: silver.clean_inventory(raw).drop(silver.SILVER_STAMP),
+}
+
+
 def _silver_upsert(spark: SparkSession, root: str, entity: str, table: str, schema) -> DataFrame:
     base = run_folder(spark, f"stream_upsert_{entity}")
     store = silver_table(spark, entity, f"{base}/table")
     query = start_silver_upsert(entity, _stream(spark, root, table, schema), store, f"{base}/checkpoint")
     query.awaitTermination()
-    return current_silver(entity, store)
+    kept = current_silver(entity, store)
+    return kept if kept is not None else _BATCH_RULES[entity](_empty(spark, schema))
 
 
 def stream_upsert_silver_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +106,11 @@ def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     state = live.daily_revenue_state(spark, f"{base}/orders")
     query = live.start_daily_revenue(_stream(spark, root, "order_events", ORDER_EVENT), state, f"{base}/checkpoint")
     query.awaitTermination()
-    return live.daily_revenue(state)
+    daily = live.daily_revenue(state)
+    if daily is None:
+        lines = silver.clean_orders_corrected(_empty(spark, ORDER_EVENT))
+        daily = gold.daily_revenue_corrected(lines).select(*live.DAILY_REVENUE_COLUMNS)
+    return daily
 
 
 def streaming_click_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +119,10 @@ def streaming_click_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = live.click_count_table(spark, f"{base}/counts")
     query = live.start_click_counts(_stream(spark, root, "click_events", CLICK_EVENT), counts, f"{base}/checkpoint")
     query.awaitTermination()
-    return live.click_counts(counts)
+    result = live.click_counts(counts)
+    if result is None:
+        result = _empty(spark, "window_start timestamp, event_type string, events bigint, visitors bigint")
+    return result
 
 
 def streaming_contract_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -113,4 +135,6 @@ def streaming_contract_quarantine(spark: SparkSession, root: str) -> DataFrame:
         f"{base}/checkpoint",
     )
     query.awaitTermination()
+    if not path_exists(spark, f"{base}/quarantine"):
+        return _empty(spark, "topic string, msg_partition int, msg_offset bigint, msg_value string, violations array<string>")
     return live.read_routed(spark, f"{base}/quarantine")

@@ -38,6 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class TableStore:
     """Layered tables (bronze, silver, gold, marts) as Parquet under one root."""
 
