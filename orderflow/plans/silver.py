@@ -202,8 +202,12 @@ def clean_orders(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     headers = _order_headers(raw)
     lines = _typed_items(explode_items(headers, position="_pos"))
     valid = require_range(lines, positive=["order_total", "line_total"])
+    # Partition the lines by order: the newest-line choice per (order, product) needs no
+    # further shuffle, and neither do the per-order joins and roll-ups downstream.
+    # Orders have few versions and no order is hot, so nothing is lost map-side.
+    by_order = valid.repartition("order_id")
     newest = latest_per_key(
-        valid,
+        by_order,
         ["order_id", "product_id"],
         [F.desc_nulls_last("event_time"), F.asc("_pos")],
     )
