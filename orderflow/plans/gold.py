@@ -30,6 +30,14 @@ def exact_avg(c: str | Column) -> Column:
     return F.avg(col.cast("decimal(28,2)"))
 
 
+def exact_ratio(total: Column, count: Column) -> Column:
+    """A decimal total divided by a count, with the exact half-up rounding at 6 places that
+    Spark's decimal average applies; NULL when the count is 0."""
+    t = total.cast("decimal(38,2)")
+    n = count.cast("decimal(20,0)")
+    return F.when(n > 0, (t / n).cast("decimal(38,6)"))
+
+
 def _round_money(c: Column, dtype: str) -> Column:
     return F.round(c, 2).cast(dtype)
 
@@ -63,15 +71,25 @@ def _daily_from_orders(per_order: DataFrame, now: dt.datetime | None) -> DataFra
 def top_products(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per (product_id, product_name, category) over revenue lines: units, revenue, orders, means.
 
-    Every product is listed; the order of stored rows is free.
+    Every product is listed; the order of stored rows is free. Lines are first summed
+    per (product, order), where they already sit together when partitioned by order,
+    so the distinct order count becomes a plain count after a single shuffle. Means
+    are exact: the sum over the count, rounded like Spark's decimal average.
     """
-    rev = revenue_lines(lines)
-    out = rev.groupBy("product_id", "product_name", "category").agg(
-        F.sum("quantity").cast("bigint").alias("total_units_sold"),
-        _round_money(F.sum("line_total"), "decimal(21,2)").alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-        _round_money(exact_avg("unit_price"), "decimal(11,2)").alias("avg_unit_price"),
-        _round_money(exact_avg(F.col("discount") * 100), "decimal(12,2)").alias("avg_discount_pct"),
+    product = ["product_id", "product_name", "category"]
+    per_order = revenue_lines(lines).groupBy(*product, "order_id").agg(
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
+        F.sum("unit_price").alias("price_sum"),
+        F.sum(F.col("discount") * 100).alias("pct_sum"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    out = per_order.groupBy(*product).agg(
+        F.sum("units").cast("bigint").alias("total_units_sold"),
+        _round_money(F.sum("revenue"), "decimal(21,2)").alias("total_revenue"),
+        F.count(F.lit(1)).alias("total_orders"),
+        _round_money(exact_ratio(F.sum("price_sum"), F.sum("n")), "decimal(11,2)").alias("avg_unit_price"),
+        _round_money(exact_ratio(F.sum("pct_sum"), F.sum("n")), "decimal(12,2)").alias("avg_discount_pct"),
     )
     return stamp_layer(out, GOLD_STAMP, now)
 
@@ -90,12 +108,19 @@ def customer_ltv(
     before the profile join, so the join sees one row per customer on each side.
     """
     rev = revenue_lines(lines).withColumn("_day", utc_date("event_time"))
-    metrics = rev.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        _round_money(F.sum("line_total"), "decimal(21,2)").alias("total_spent"),
-        _round_money(exact_avg("line_total"), "decimal(11,2)").alias("avg_order_value"),
-        F.min("_day").alias("first_order_date"),
-        F.max("_day").alias("last_order_date"),
+    # per order first (no shuffle when lines are partitioned by order), then per customer
+    per_order = rev.groupBy("customer_id", "order_id").agg(
+        F.sum("line_total").alias("spent"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("_day").alias("first_day"),
+        F.max("_day").alias("last_day"),
+    )
+    metrics = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        _round_money(F.sum("spent"), "decimal(21,2)").alias("total_spent"),
+        _round_money(exact_ratio(F.sum("spent"), F.sum("n")), "decimal(11,2)").alias("avg_order_value"),
+        F.min("first_day").alias("first_order_date"),
+        F.max("last_day").alias("last_order_date"),
     )
     if per_order_average:
         metrics = metrics.withColumn(
