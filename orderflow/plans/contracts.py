@@ -255,18 +255,23 @@ def _code(rule: str, name: str, cond: Column) -> Column:
     return F.when(cond, F.lit(f"{rule}:{name}"))
 
 
-def _field_codes(value: Column, name: str, rule: Rule, required: bool) -> list[Column]:
-    """Violation codes (NULL when fine) for one field value (a VARIANT, SQL NULL when missing)."""
+def _slot(path: str) -> str:
+    """Column name holding the extracted value of a JSON path (``$.a.b`` -> ``_f_a__b``)."""
+    return "_f_" + path[2:].replace(".", "__")
+
+
+def _field_codes(value: Column, type_name: Column, name: str, rule: Rule, required: bool) -> list[Column]:
+    """Violation codes (NULL when fine) for one field, given its VARIANT value (SQL NULL when
+    missing) and that value's type name (VOID for a JSON null)."""
     missing = value.isNull()
-    is_null = F.is_variant_null(value)
-    type_name = F.schema_of_variant(value)
+    is_null = type_name == "VOID"
     present = ~missing & ~is_null
     typed = present & _type_ok(rule.kind, type_name)
     codes = []
     if required:
         codes.append(_code("required", name, missing))
     if not rule.nullable:
-        codes.append(_code("null", name, ~missing & is_null))
+        codes.append(_code("null", name, is_null))
     codes.append(_code("type", name, present & ~_type_ok(rule.kind, type_name)))
     if rule.enum:
         text = F.variant_get(value, "$", "string")
@@ -283,15 +288,20 @@ def _field_codes(value: Column, name: str, rule: Rule, required: bool) -> list[C
     return codes
 
 
+def _element_codes(e: Column, name: str, rule: Rule) -> list[Column]:
+    return _field_codes(e, F.schema_of_variant(e), name, rule, False)
+
+
 def _array(codes: list[Column]) -> Column:
     return F.array(*codes) if codes else F.array().cast("array<string>")
 
 
 def _object_codes(obj: Column, prefix: str, rule: Rule) -> list[Column]:
-    """Codes for the properties of a nested object (address or order item)."""
+    """Codes for the properties of an order item, evaluated inside the items lambda."""
     codes: list[Column] = []
     for prop, sub in rule.properties.items():
-        codes.extend(_field_codes(F.variant_get(obj, f"$.{prop}", "variant"), f"{prefix}{prop}", sub, prop in rule.required))
+        v = F.variant_get(obj, f"$.{prop}", "variant")
+        codes.extend(_field_codes(v, F.schema_of_variant(v), f"{prefix}{prop}", sub, prop in rule.required))
     return codes
 
 
@@ -299,7 +309,7 @@ def _item_checker(name: str, item_rule: Rule):
     """A one-argument function giving the codes of one array element."""
 
     def per_item(e: Column) -> Column:
-        own = _field_codes(e, name, item_rule, False)
+        own = _element_codes(e, name, item_rule)
         if item_rule.kind == "object":
             inner = F.when(
                 ~F.is_variant_null(e) & _type_ok("object", F.schema_of_variant(e)),
@@ -311,19 +321,47 @@ def _item_checker(name: str, item_rule: Rule):
     return per_item
 
 
-def _contract_codes(v: Column, contract: Contract) -> Column:
+def _paths() -> dict[str, set[str]]:
+    """Every JSON path the contracts look at (fields and address properties), with the
+    topics whose contract uses it."""
+    paths: dict[str, set[str]] = {}
+    for topic, contract in CONTRACTS.items():
+        for name, rule in contract.fields.items():
+            paths.setdefault(f"$.{name}", set()).add(topic)
+            if rule.kind == "object" and rule.properties:
+                for prop in rule.properties:
+                    paths.setdefault(f"$.{name}.{prop}", set()).add(topic)
+    return paths
+
+
+def _extracted(topic: Column, v: Column) -> list[Column]:
+    """One VARIANT column and one type-name column per path, extracted once per message and
+    only for topics whose contract uses the path."""
+    cols = []
+    for path, topics in sorted(_paths().items()):
+        value = F.when(topic.isin(*sorted(topics)), F.variant_get(v, path, "variant"))
+        cols.append(value.alias(_slot(path) + "_v"))
+    return cols
+
+
+def _contract_codes(contract: Contract) -> Column:
     codes: list[Column] = []
     nested: list[Column] = []
     for name, rule in contract.fields.items():
-        value = F.variant_get(v, f"$.{name}", "variant")
-        codes.extend(_field_codes(value, name, rule, name in contract.required))
-        type_ok = value.isNotNull() & ~F.is_variant_null(value) & _type_ok(rule.kind, F.schema_of_variant(value))
+        value = F.col(_slot(f"$.{name}") + "_v")
+        type_name = F.col(_slot(f"$.{name}") + "_t")
+        codes.extend(_field_codes(value, type_name, name, rule, name in contract.required))
+        present = value.isNotNull() & (type_name != "VOID")
+        type_ok = present & _type_ok(rule.kind, type_name)
         if rule.kind == "object" and rule.properties:
-            nested.append(F.when(type_ok, _array(_object_codes(value, f"{name}.", rule))))
+            sub = []
+            for prop, r in rule.properties.items():
+                slot = _slot(f"$.{name}.{prop}")
+                sub.extend(_field_codes(F.col(slot + "_v"), F.col(slot + "_t"), f"{name}.{prop}", r, prop in rule.required))
+            nested.append(F.when(type_ok, _array(sub)))
         if rule.kind == "array" and rule.items is not None:
             elements = F.try_variant_get(value, "$", "array<variant>")
-            per_item = _item_checker(name, rule.items)
-            nested.append(F.when(type_ok, F.flatten(F.transform(elements, per_item))))
+            nested.append(F.when(type_ok, F.flatten(F.transform(elements, _item_checker(name, rule.items)))))
     all_codes = F.concat(_array(codes), *[F.coalesce(n, _array([])) for n in nested])
     return F.array_sort(F.array_distinct(F.array_compact(all_codes)))
 
@@ -335,10 +373,13 @@ def parsed_value(messages: DataFrame, value: str = "msg_value") -> Column:
 
 
 def violations(topic: Column, v: Column) -> Column:
-    """Sorted distinct violation codes of one message against its topic's contract."""
+    """Sorted distinct violation codes of one message against its topic's contract.
+
+    Expects the per-path columns of ``_extracted`` next to ``v`` (see ``validate_messages``).
+    """
     by_topic = None
     for name, contract in CONTRACTS.items():
-        codes = _contract_codes(v, contract)
+        codes = _contract_codes(contract)
         by_topic = F.when(topic == name, codes) if by_topic is None else by_topic.when(topic == name, codes)
     checked = by_topic.otherwise(_array([]))
     return F.when(v.isNull(), F.array(F.lit("json:value"))).otherwise(checked)
@@ -347,7 +388,11 @@ def violations(topic: Column, v: Column) -> Column:
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Each message with its contract violations and is_valid; the value is kept unchanged."""
     with_v = messages.withColumn("_v", parsed_value(messages))
-    checked = with_v.withColumn("violations", violations(F.col("topic"), F.col("_v")))
+    # extract each path once per message, then its type name, then evaluate the rules
+    values = with_v.select("*", *_extracted(F.col("topic"), F.col("_v")))
+    slots = [c for c in values.columns if c.startswith("_f_")]
+    typed = values.select("*", *[F.schema_of_variant(F.col(c)).alias(c[:-2] + "_t") for c in slots])
+    checked = typed.withColumn("violations", violations(F.col("topic"), F.col("_v")))
     return checked.select(
         "topic",
         "msg_partition",
