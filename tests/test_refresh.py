@@ -67,3 +67,22 @@ def test_refresh_builds_every_layer_and_reports_checks(spark, scratch, mode):
     assert failed == {("revenue_daily", "order_date")}
     with pytest.raises(DataCheckError):
         refresh_all(spark, root, store, mode=mode)
+
+
+def test_second_refresh_gives_same_tables(spark, scratch):
+    root = _land(spark, scratch, "sf0.001")
+    store = TableStore(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    tables = [("silver", "orders"), ("gold", "daily_revenue"), ("gold", "customer_ltv"), ("marts", "fct_orders"), ("marts", "dim_customers")]
+
+    def snapshot():
+        out = {}
+        for layer, name in tables:
+            df = store.read(layer, name)
+            keep = [c for c in df.columns if not c.startswith("_")]
+            out[(layer, name)] = sorted(map(repr, df.select(*keep).collect()))
+        return out
+
+    refresh_all(spark, root, store, raise_on_failure=False)
+    first = snapshot()
+    refresh_all(spark, root, store, raise_on_failure=False)
+    assert snapshot() == first
