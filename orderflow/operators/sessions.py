@@ -72,8 +72,8 @@ def sessionize(
     # bucket and visitor). Other local sessions are their own chain heads; they sit in
     # per-bucket window partitions, so no partition holds a visitor's whole history.
     is_first = F.col("_local") == 1
-    local = local.withColumn("_part", F.when(is_first, F.lit(-1)).otherwise(F.col("_bucket")))
-    w_chain = Window.partitionBy("_v", "_part").orderBy("_bucket", "_local")
+    local = local.withColumns({"_first": is_first, "_part": F.when(~is_first, F.col("_bucket"))})
+    w_chain = Window.partitionBy("_v", "_first", "_part").orderBy("_bucket", "_local")
     prev_bucket = F.lag("_bucket").over(w_chain)
     prev_end = F.lag("_last_end").over(w_chain)
     chained = local.withColumn(

@@ -91,3 +91,14 @@ def test_sessionize_matches_brute_force(spark):
     got = sessionize(df, "visitor", "ts", {"views": F.col("kind") == "view"}, gap_seconds=1800).collect()
     got_rows = sorted((r["visitor"], r["session_start"], r["session_end"], r["events"], r["views"]) for r in got)
     assert got_rows == _brute_sessions(events, 1800)
+
+
+def test_sessionize_around_the_epoch(spark):
+    # events just before and after 1970-01-01 UTC fall in negative and non-negative buckets
+    base = dt.datetime(1970, 1, 1) - dt.timedelta(minutes=20)
+    events = [("v", base + dt.timedelta(minutes=m), "view") for m in (0, 5, 50, 60, 70, 200, 205)]
+    events += [("v", base + dt.timedelta(minutes=6), "cart")]
+    df = spark.createDataFrame(events, "visitor string, ts timestamp, kind string")
+    got = sessionize(df, "visitor", "ts", {"views": F.col("kind") == "view"}, gap_seconds=1800).collect()
+    got_rows = sorted((r["visitor"], r["session_start"], r["session_end"], r["events"], r["views"]) for r in got)
+    assert got_rows == _brute_sessions(events, 1800)
