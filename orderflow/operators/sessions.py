@@ -4,14 +4,15 @@ A session is a maximal run of one visitor's events, in time order, where each ev
 follows the previous one by at most ``gap``. A plain window per visitor would sort a
 very active visitor's whole history in one task, so the work is split in two:
 
-1. Events are cut into time buckets of ``gap`` width. Within each (visitor, bucket)
-   a window finds the local sessions; their summaries are aggregated.
-2. Only the first and last local session of each bucket can touch a neighbouring
-   bucket, because a bucket is as wide as the gap. The stitching window runs over the
-   first local session of each bucket only (one row per bucket, a number fixed by the
-   time span and not by data volume); local sessions are then mapped to the chain
-   they belong to and merged by a grouped aggregate. No self-join is needed, so the
-   events are read and shuffled once.
+1. Events are cut into time buckets exactly ``gap`` wide. Two events in one bucket are
+   less than ``gap`` apart, so each (visitor, bucket) lies inside one session and is
+   summarised by a grouped aggregate (first and last time, counts), combined map-side.
+2. A bucket continues the previous one when that is the bucket just before it and the
+   gap between its first event and the previous bucket's last event is at most
+   ``gap``. This runs as a window over the per-bucket rows of each visitor, at most
+   one row per bucket: a number fixed by the time span, not by the data volume. A
+   running count of the buckets that start a session numbers the sessions, and the
+   bucket rows are merged per session.
 """
 
 from __future__ import annotations
@@ -43,59 +44,24 @@ def sessionize(
         *[F.when(cond, 1).otherwise(0).alias(name) for name, cond in counts.items()],
     ).withColumn("_bucket", F.floor(F.unix_micros("_ts") / F.lit(gap_us)))
 
-    # 1. local sessions inside each (visitor, bucket)
-    w_local = Window.partitionBy("_v", "_bucket").orderBy("_ts")
-    prev = F.lag("_ts").over(w_local)
-    starts = base.withColumn(
-        "_new",
-        F.when(prev.isNull() | ((F.unix_micros("_ts") - F.unix_micros(prev)) > gap_us), 1).otherwise(0),
-    )
-    w_run = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_ids = starts.withColumn("_local", F.sum("_new").over(w_run))
-    local = local_ids.groupBy("_v", "_bucket", "_local").agg(
+    # 1. one summary row per (visitor, bucket)
+    buckets = base.groupBy("_v", "_bucket").agg(
         F.min("_ts").alias("_start"),
         F.max("_ts").alias("_end"),
         F.count(F.lit(1)).alias("events"),
         *[F.sum(n).alias(n) for n in names],
     )
 
-    # 2. per bucket: how many local sessions, where the first starts, where the last ends
-    w_bucket = Window.partitionBy("_v", "_bucket")
-    local = local.withColumns(
-        {
-            "_n_local": F.max("_local").over(w_bucket),
-            "_first_start": F.min("_start").over(w_bucket),
-            "_last_end": F.max("_end").over(w_bucket),
-        }
+    # 2. chain consecutive buckets into sessions
+    w = Window.partitionBy("_v").orderBy("_bucket")
+    continues = (F.lag("_bucket").over(w) == F.col("_bucket") - 1) & (
+        (F.unix_micros("_start") - F.unix_micros(F.lag("_end").over(w))) <= gap_us
     )
-    # Stitch across buckets using only each bucket's first local session (one row per
-    # bucket and visitor). Other local sessions are their own chain heads; they sit in
-    # per-bucket window partitions, so no partition holds a visitor's whole history.
-    is_first = F.col("_local") == 1
-    local = local.withColumns({"_first": is_first, "_part": F.when(~is_first, F.col("_bucket"))})
-    w_chain = Window.partitionBy("_v", "_first", "_part").orderBy("_bucket", "_local")
-    prev_bucket = F.lag("_bucket").over(w_chain)
-    prev_end = F.lag("_last_end").over(w_chain)
-    chained = local.withColumn(
-        "_cont",
-        is_first
-        & F.coalesce(
-            (prev_bucket == F.col("_bucket") - 1)
-            & ((F.unix_micros("_first_start") - F.unix_micros(prev_end)) <= gap_us),
-            F.lit(False),
-        ),
+    starts = buckets.withColumn("_starts", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
+    numbered = starts.withColumn(
+        "_session", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    own = F.struct(F.col("_bucket").alias("b"), F.col("_local").alias("i"))
-    own_last = F.struct(F.col("_bucket").alias("b"), F.col("_n_local").alias("i"))
-    # head of the chain that the bucket's last local session belongs to
-    chained = chained.withColumn("_last_marker", F.when((F.col("_n_local") > 1) | ~F.col("_cont"), own_last))
-    w_fill = w_chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chained = chained.withColumn("_last_head", F.last("_last_marker", ignorenulls=True).over(w_fill))
-    first_head = F.when(F.col("_cont"), F.lag("_last_head").over(w_chain)).otherwise(own)
-    headed = chained.withColumn("_head", F.when(is_first, first_head).otherwise(own))
-
-    # 3. merge local sessions by chain head
-    merged = headed.groupBy("_v", "_head").agg(
+    merged = numbered.groupBy("_v", "_session").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"),
