@@ -45,6 +45,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (file-system metadata only, no data is read); 0 if missing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 class TableStore:
     """Layered tables (bronze, silver, gold, marts) as Parquet under one root."""
 
