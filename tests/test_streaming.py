@@ -160,3 +160,21 @@ def test_land_by_date_places_each_message_once(spark, scratch):
     # every file lies in the folder of its rows' date
     files = landed.select(F.input_file_name().alias("f"), "year", "month", "day").collect()
     assert all(f"year={r['year']}/month={r['month']}/day={r['day']}/" in r["f"] for r in files)
+
+
+def test_kafka_record_layout_round_trip(spark):
+    import datetime as dt
+
+    from orderflow.streaming.messages import from_kafka_records, to_kafka_records
+
+    # rows shaped like the Kafka source, made up for the test
+    records = spark.createDataFrame(
+        [("ecom.orders", 2, 7, bytearray(b"ORD-1"), bytearray(b'{"order_id": "ORD-1"}'), dt.datetime(2026, 1, 1)),
+         ("ecom.orders", 2, 8, None, None, dt.datetime(2026, 1, 1))],
+        "topic string, partition int, offset long, key binary, value binary, timestamp timestamp",
+    )
+    messages = from_kafka_records(records)
+    assert messages.columns == ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "msg_timestamp"]
+    rows = messages.orderBy("msg_offset").collect()
+    assert rows[0]["msg_key"] == "ORD-1" and rows[1]["msg_value"] is None
+    assert to_kafka_records(messages).columns == ["topic", "key", "value"]
