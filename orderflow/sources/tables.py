@@ -8,6 +8,7 @@ rows and schema. The root is a parameter; a cluster points it at shared storage.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,10 +66,13 @@ class TableStore:
         return f"{self.root}/{layer}/{name}"
 
     def ensure_layers(self, layers: Iterable[str] = LAYERS) -> DataFrame:
-        """Create each layer database once, at its own location; list the databases."""
+        """Create each layer database once, at its own location; list the layers' tables
+        (one row per table: namespace, tableName, isTemporary; catalog metadata only)."""
+        listings = []
         for layer in layers:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-        return self.spark.sql("SHOW DATABASES")
+            listings.append(self.spark.sql(f"SHOW TABLES IN `{layer}`").filter("NOT isTemporary"))
+        return reduce(lambda a, b: a.unionByName(b), listings)
 
     def overwrite(
         self,

@@ -86,3 +86,12 @@ def test_second_refresh_gives_same_tables(spark, scratch):
     first = snapshot()
     refresh_all(spark, root, store, raise_on_failure=False)
     assert snapshot() == first
+
+
+def test_layers_are_created_and_listed(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    store.overwrite(spark.range(3), "gold", f"probe_{uuid.uuid4().hex[:8]}")
+    listed = store.ensure_layers().collect()
+    assert {r["namespace"] for r in listed} <= {"bronze", "silver", "gold", "marts"}
+    assert any(r["namespace"] == "gold" and r["tableName"].startswith("probe_") for r in listed)
+    assert {d.name for d in spark.catalog.listDatabases()} >= {"bronze", "silver", "gold", "marts"}
