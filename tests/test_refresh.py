@@ -95,3 +95,11 @@ def test_layers_are_created_and_listed(spark, scratch):
     assert {r["namespace"] for r in listed} <= {"bronze", "silver", "gold", "marts"}
     assert any(r["namespace"] == "gold" and r["tableName"].startswith("probe_") for r in listed)
     assert {d.name for d in spark.catalog.listDatabases()} >= {"bronze", "silver", "gold", "marts"}
+
+
+def test_overwrite_replaces_rows_and_schema(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    store.overwrite(spark.range(5).withColumn("a", F.lit("x")), "silver", "probe")
+    back = store.overwrite(spark.range(2).select(F.col("id").alias("b")), "silver", "probe")
+    assert back.columns == ["b"] and back.count() == 2
+    assert spark.table("silver.probe").columns == ["b"]

@@ -91,6 +91,12 @@ def test_land_stream_restart_lands_each_message_once(spark, scratch):
     source = read_table(spark, data_dir("odd"), "topic_messages").select(*landing.MESSAGE_FIELDS)
     assert _same(landed, source)
     assert landed.count() == source.count()
+    # files roll at ten records, and each topic has its own folder
+    per_file = landed.groupBy(F.input_file_name().alias("f")).count().collect()
+    assert per_file and max(r["count"] for r in per_file) <= 10
+    placed = landed.select(F.input_file_name().alias("f"), "topic").distinct().collect()
+    assert len(placed) == len(per_file)  # one topic per file
+    assert all(f"/topic_dir={r['topic']}/" in r["f"] for r in placed)
 
 
 def test_encode_decode_round_trip(spark):
