@@ -11,5 +11,5 @@ SELECT event_id, session_id, coalesce(customer_id, anonymous_id) AS visitor_id,
        CASE WHEN time_on_page_sec >= 0 THEN CAST(time_on_page_sec AS integer) END AS time_on_page_sec,
        CASE WHEN scroll_depth_pct BETWEEN 0 AND 100 THEN CAST(scroll_depth_pct AS integer) END AS scroll_depth_pct,
        CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-            THEN try_cast(event_time AS timestamptz)::timestamp END AS event_ts
+            THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS event_ts
 FROM e

@@ -3,7 +3,7 @@ WITH e AS (
     SELECT DISTINCT ON (event_id) event_id, lower(trim(event_type, ' ')) AS event_type,
            coalesce(customer_id, anonymous_id) AS visitor_id,
            CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-                THEN try_cast(event_time AS timestamptz)::timestamp END AS ts
+                THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS ts
     FROM click_events
 ), g AS (
     SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_session

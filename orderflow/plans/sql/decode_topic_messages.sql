@@ -15,5 +15,5 @@ WITH v AS (
 )
 SELECT topic, msg_partition, msg_offset, msg_key, coalesce(parsed, false) AS parsed, entity_id, event_time,
        CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-            THEN try_cast(event_time AS timestamptz)::timestamp END AS event_ts
+            THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS event_ts
 FROM f

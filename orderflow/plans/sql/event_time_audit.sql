@@ -11,7 +11,7 @@ WITH t AS (
 ), p AS (
     SELECT table_name, event_time,
            CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-                THEN try_cast(event_time AS timestamptz)::timestamp END AS ts
+                THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS ts
     FROM t
 )
 SELECT table_name, count(*) AS total_rows, count(*) FILTER (WHERE event_time IS NULL) AS null_times,

@@ -5,7 +5,7 @@ WITH m AS (
 ), d AS (
     SELECT *, coalesce(
         CASE WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-             THEN CAST(try_cast(t AS timestamptz)::timestamp AS date) END,
+             THEN CAST(timezone('UTC', try_cast(t AS timestamptz)) AS date) END,
         CAST(timezone('UTC', msg_timestamp) AS date)) AS day_
     FROM m
 )

@@ -13,7 +13,7 @@ WITH c AS (
         CASE WHEN regexp_matches(signup_date, '^\d{4}-\d{2}-\d{2}$') THEN try_cast(signup_date AS date) END AS signup_date,
         is_active,
         CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-             THEN try_cast(event_time AS timestamptz)::timestamp END AS instant,
+             THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS instant,
         event_time AS text_time
     FROM customer_events
     WHERE customer_id IS NOT NULL AND email IS NOT NULL

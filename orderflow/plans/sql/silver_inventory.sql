@@ -12,7 +12,7 @@ WITH i AS (
         coalesce(try_cast(quantity_on_hand AS integer) <= try_cast(reorder_point AS integer), false) AS is_low_stock,
         last_restock_date, supplier_id, is_active,
         CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-             THEN try_cast(event_time AS timestamptz)::timestamp END AS event_time
+             THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS event_time
     FROM inventory_events
     WHERE product_id IS NOT NULL AND warehouse_id IS NOT NULL AND quantity_on_hand IS NOT NULL
 ), r AS (

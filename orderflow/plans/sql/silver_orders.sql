@@ -15,7 +15,7 @@ WITH h AS (
         shipping_method, promo_code,
         lower(trim(channel, ' ')) AS channel,
         CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-             THEN try_cast(event_time AS timestamptz)::timestamp END AS event_time,
+             THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS event_time,
         items
     FROM order_events
     WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_total IS NOT NULL

@@ -14,7 +14,7 @@ WITH p AS (
         failure_reason,
         try_cast(processing_time_ms AS integer) AS processing_time_ms,
         CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')
-             THEN try_cast(event_time AS timestamptz)::timestamp END AS event_time
+             THEN timezone('UTC', try_cast(event_time AS timestamptz)) END AS event_time
     FROM payment_events
     WHERE payment_id IS NOT NULL AND order_id IS NOT NULL AND amount IS NOT NULL
 ), r AS (

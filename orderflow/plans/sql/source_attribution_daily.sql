@@ -6,7 +6,7 @@ WITH o AS (
     GROUP BY 1, 2, 3
 ), t AS (
     SELECT customer_id, utm_source,
-           try_cast(event_time AS timestamptz)::timestamp AS ts
+           timezone('UTC', try_cast(event_time AS timestamptz)) AS ts
     FROM (SELECT DISTINCT ON (event_id) * FROM click_events)
     WHERE customer_id IS NOT NULL AND utm_source IS NOT NULL
       AND regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$')

@@ -41,11 +41,11 @@ def spark_rows(df, drop=("_silver_timestamp", "_gold_timestamp")):
     return cols, [r.asDict() for r in df.select(*cols).collect()]
 
 
-def duckdb_rows(sql: str, root: str, tables, columns):
+def duckdb_rows(sql: str, root: str, tables, columns, time_zone: str = "UTC"):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{time_zone}'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     rel = con.execute(sql)
