@@ -71,3 +71,23 @@ def test_money_and_percent_match_decimal_arithmetic(spark):
         six = (Decimal(p * 100) / Decimal(t)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
         want = six.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert g == float(want), (p, t)
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    from orderflow.jobs import batch
+
+    root = data_dir("sf0.01")
+
+    def run():
+        daily = sorted(map(repr, batch.gold_daily_revenue_corrected(spark, root).drop("_gold_timestamp").collect()))
+        funnel = sorted(map(repr, batch.checkout_funnel_daily(spark, root).collect()))
+        channel = sorted(map(repr, batch.daily_revenue_by_channel(spark, root).collect()))
+        return daily, funnel, channel
+
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
