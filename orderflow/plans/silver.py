@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.plans.contracts import CLICK_CONTRACT
 from orderflow.functions import (
     available_quantity,
     code_text,
@@ -131,19 +132,8 @@ INVENTORY_COLUMNS = (
     "event_time",
 )
 
-# The ten click event types of the clickstream contract.
-CLICK_EVENT_TYPES = (
-    "page_view",
-    "product_view",
-    "add_to_cart",
-    "remove_from_cart",
-    "wishlist_add",
-    "search",
-    "checkout_start",
-    "checkout_complete",
-    "button_click",
-    "scroll",
-)
+# The ten click event types, as the clickstream contract lists them.
+CLICK_EVENT_TYPES = CLICK_CONTRACT.fields["event_type"].enum
 
 CLICK_COLUMNS = (
     "event_id",
