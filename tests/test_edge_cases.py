@@ -68,3 +68,40 @@ def test_orphan_payment_counts_in_summary_but_not_in_facts(spark):
     assert summary[0]["total_transactions"] == 2
     fct = marts.fct_orders(marts.int_orders_payments(marts.stg_orders(silver.clean_orders(orders)), marts.stg_payments(silver_pay)))
     assert fct.count() == 1 and fct.filter(F.col("payment_amount").isNotNull()).count() == 1
+
+
+def test_reconcile_order_arithmetic(spark):
+    from orderflow.plans.quality import reconcile_order_totals
+
+    good = ("O1", "C1", "shipped", [("PA", "n", "c", 100.0, 2, 0.1, 180.0), ("PB", "n", "c", 50.0, 1, 0.0, 50.0)], 2,
+            230.0, 18.4, 5.0, 253.4, "USD", ADDR, "standard", None, "web", T)
+    # stated line total off by more than a cent, wrong total and item count
+    bad = ("O2", "C1", "shipped", [("PA", "n", "c", 100.0, 2, 0.1, 181.0), ("PB", "n", "c", None, 1, 0.0, 50.0)], 3,
+           231.0, 18.48, 5.0, 300.0, "USD", ADDR, "standard", None, "web", T)
+    empty = ("O3", "C1", "shipped", None, 0, 0.0, 0.0, 5.0, 5.0, "USD", ADDR, "standard", None, "web", T)
+    df = spark.createDataFrame([good, good, bad, empty], ORDER_EVENT)
+    got = {r["order_id"]: r for r in reconcile_order_totals(df).collect()}
+    assert len(got) == 3  # exact repeats once
+    assert (got["O1"]["expected_subtotal"], got["O1"]["expected_total"], got["O1"]["bad_lines"]) == (D("230.00"), D("253.40"), 0)
+    assert not got["O1"]["total_mismatch"] and not got["O1"]["count_mismatch"]
+    # subtotal 231.00, tax 18.48, shipping 5 -> 254.48
+    assert (got["O2"]["expected_subtotal"], got["O2"]["expected_total"], got["O2"]["bad_lines"]) == (D("231.00"), D("254.48"), 2)
+    assert got["O2"]["total_mismatch"] and got["O2"]["count_mismatch"]
+    assert (got["O3"]["expected_subtotal"], got["O3"]["expected_total"], got["O3"]["bad_lines"]) == (D("0.00"), D("5.00"), 0)
+    assert not got["O3"]["count_mismatch"]
+
+
+def test_landing_manifest_counts_files_and_lines(spark, scratch):
+    import os
+    import uuid
+
+    from orderflow.sources.landing import landing_manifest
+
+    root = os.path.join(scratch, f"manifest-{uuid.uuid4().hex}")
+    for topic, files in {"ecom.orders": [["{}", "{}"], ["{}", "", "{}", "{}"]], "ecom.payments": [["{}"]]}.items():
+        os.makedirs(f"{root}/{topic}")
+        for i, lines in enumerate(files):
+            with open(f"{root}/{topic}/part-{i}.json", "w") as fh:
+                fh.write("\n".join(lines) + "\n")
+    got = {r["topic"]: (r["file_count"], r["record_count"]) for r in landing_manifest(spark, root).collect()}
+    assert got == {"ecom.orders": (2, 5), "ecom.payments": (1, 1)}
