@@ -514,15 +514,18 @@ def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
 def validate_event_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Contract violations per raw topic message.
 
-    Invalid messages and their violations go to bronze.quarantine; valid messages are
-    passed on unchanged to bronze.valid_messages.
+    The checked messages are stored once, partitioned by is_valid; bronze.quarantine
+    (invalid messages with their violations) and bronze.valid_messages (valid messages,
+    unchanged) are registered on the two partition folders, so no message is copied.
     """
     checked = validate_messages(_raw(spark, root, "topic_messages"))
     store = _store(spark)
-    stored = store.overwrite(checked, "bronze", "contract_checks")
-    store.overwrite(stored.filter(~F.col("is_valid")).drop("is_valid"), "bronze", "quarantine")
-    store.overwrite(stored.filter(F.col("is_valid")).drop("is_valid", "violations"), "bronze", "valid_messages")
-    return stored.select("topic", "msg_partition", "msg_offset", "violations", "is_valid")
+    stored = store.overwrite(checked, "bronze", "contract_checks", partition_by=["is_valid"])
+    base = store.path("bronze", "contract_checks")
+    store.register_path("bronze", "quarantine", f"{base}/is_valid=false")
+    store.register_path("bronze", "valid_messages", f"{base}/is_valid=true")
+    # partition values come back as text
+    return stored.select("topic", "msg_partition", "msg_offset", "violations", F.col("is_valid").cast("boolean"))
 
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:

@@ -120,6 +120,16 @@ class TableStore:
         df.write.format(self.fmt).mode("append").save(path)
         self._register(layer, name, path)
 
+    def register_path(self, layer: str, name: str, path: str) -> bool:
+        """Register existing Parquet files (for example one partition folder of another
+        table) as ``<layer>.<name>`` without copying them. When nothing is there, any
+        earlier registration is dropped and False is returned."""
+        if not path_exists(self.spark, path):
+            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+            return False
+        self._register(layer, name, path)
+        return True
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(layer, name))
 

@@ -103,3 +103,15 @@ def test_overwrite_replaces_rows_and_schema(spark, scratch):
     back = store.overwrite(spark.range(2).select(F.col("id").alias("b")), "silver", "probe")
     assert back.columns == ["b"] and back.count() == 2
     assert spark.table("silver.probe").columns == ["b"]
+
+
+def test_register_path_points_at_existing_files_only(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    parts = spark.range(4).withColumn("even", (F.col("id") % 2 == 0).cast("string"))
+    store.overwrite(parts, "bronze", "probe_parts", partition_by=["even"])
+    base = store.path("bronze", "probe_parts")
+    assert store.register_path("bronze", "probe_even", f"{base}/even=true")
+    assert spark.table("bronze.probe_even").count() == 2
+    store.overwrite(parts.filter("id % 2 = 1"), "bronze", "probe_parts", partition_by=["even"])
+    assert not store.register_path("bronze", "probe_even", f"{base}/even=true")
+    assert not spark.catalog.tableExists("bronze.probe_even")
