@@ -35,6 +35,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
+    "access_key": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})(?!\d)",
@@ -51,6 +52,7 @@ def _kind(entity: Column) -> Column:
     return (
         F.when(entity.contains("@"), "email")
         .when(entity.rlike(r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), "secret")
+        .when(entity.rlike(r"^(?:AKIA|ASIA)[A-Z0-9]{16}$"), "access_key")
         .when(entity.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), "ip")
         .when(entity.rlike(r"^[A-Z]{2}\d{2}"), "iban")
         .when(entity.rlike(r"^\p{L}"), "name")
@@ -102,7 +104,7 @@ def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column) -> Co
     )
     local = F.substring_index(entity, "@", 1)
     host = F.concat(_letters(F.lit("aaaaaaaa"), F.reverse(draw)), F.lit(".example.com"))
-    prefix = F.regexp_extract(entity, r"^(\+\d{1,3}[ .-]|\+|[A-Z]{2})?", 1)
+    prefix = F.regexp_extract(entity, r"^(\+\d{1,3}[ .-]|\+|AKIA|ASIA|[A-Z]{2}(?=\d))?", 1)
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     given = F.lit(None).cast("string")
     for (name_script, name_gender), names in GIVEN_NAMES.items():
