@@ -1,7 +1,7 @@
 """Command line: run one job, or the full refresh, and write the result.
 
     spark-submit orderflow/cli.py job gold_daily_revenue <table folder> <output path>
-    spark-submit orderflow/cli.py refresh <landing root> <store root> [--mode corrected]
+    spark-submit orderflow/cli.py refresh <landing root> <store root> [--mode corrected] [--as-of 2026-07-01]
 
 The session comes from spark-submit (master, memory, spark.checkpoint.dir, warehouse).
 Results are written as Parquet, replacing what is at the output path.
@@ -10,6 +10,7 @@ Results are written as Parquet, replacing what is at the output path.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("landing_root")
     refresh.add_argument("store_root")
     refresh.add_argument("--mode", choices=["compat", "corrected"], default="compat")
+    refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="date that tenure is counted to; today by default")
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
 
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     from orderflow.sources.tables import TableStore
 
     try:
-        refresh_all(spark, args.landing_root, TableStore(spark, args.store_root), mode=args.mode)
+        refresh_all(spark, args.landing_root, TableStore(spark, args.store_root), as_of=args.as_of, mode=args.mode)
     except DataCheckError as exc:
         print(exc, file=sys.stderr)
         return 2

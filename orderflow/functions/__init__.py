@@ -12,6 +12,7 @@ from orderflow.functions.business import (
     ltv_score,
     percent,
     visitor_id,
+    whole_mean,
 )
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "ltv_score",
     "percent",
     "visitor_id",
+    "whole_mean",
 ]

@@ -65,15 +65,24 @@ def percent(part: Column | str, total: Column | str, otherwise: Column | None =
     """part / total x 100 rounded half up to 2 places, as a double.
 
     When the total is not positive the result is ``otherwise`` (0 by default).
-    Both counts are converted to exact decimals first so the rounding is exact.
+    The rounding is done once, on whole numbers.
     """
-    p = _col(part).cast("decimal(38,0)")
-    t = _col(total).cast("decimal(38,0)")
-    value = F.round(p * 100 / t, 2).cast("double")
+    p = _col(part).cast("decimal(20,0)")
+    t = _col(total).cast("decimal(20,0)")
+    hundredths = F.call_function("div", F.lit(20000) * p + t, F.lit(2) * t)
+    value = hundredths.cast("double") / 100
     fallback = F.lit(0.0) if otherwise is None else otherwise
     return F.when(_col(total) > 0, value).otherwise(fallback)
 
 
+def whole_mean(value: Column | str) -> Column:
+    """Aggregate: the mean of whole numbers, rounded half away from zero once, as a double."""
+    v = _col(value)
+    total, count = F.sum(v.cast("decimal(20,0)")), F.count(v).cast("decimal(20,0)")
+    size = F.call_function("div", F.lit(2) * F.abs(total) + count, F.lit(2) * count)
+    return F.when(F.count(v) > 0, (F.sign(total) * size).cast("double"))
+
+
 def visitor_id(customer_id: Column | str, anonymous_id: Column | str) -> Column:
     """The visitor behind a click: the customer when known, else the anonymous id."""
     return F.coalesce(_col(customer_id), _col(anonymous_id))

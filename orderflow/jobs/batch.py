@@ -14,7 +14,7 @@ from orderflow.operators import union_all
 from orderflow.plans import attribution, clicks, gold, marts, quality, reports, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
 from orderflow.sources.schemas import ENTITIES
-from orderflow.sources.tables import TableStore, read_table, stored_bytes, warehouse_root
+from orderflow.sources.tables import TableStore, read_table, warehouse_root
 from orderflow.streaming.messages import encode_events as encode_table
 
 
@@ -355,33 +355,14 @@ def buyers_without_profile(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- checks and audits
 
 
-# Above this many bytes of raw input, a job that derives several models from the same
-# silver tables materialises them once (checkpoint) instead of rebuilding them per model.
-MATERIALISE_ABOVE_BYTES = 10 * 1024**3
-
-
-def _shared_silver(spark, root, tables: dict[str, DataFrame], raw_names: list[str]) -> dict[str, DataFrame]:
-    """Silver tables used by several models: kept as plans for small inputs, checkpointed
-    (into spark.checkpoint.dir) once the raw input is large enough that rebuilding them per
-    model would cost several full scans and shuffles."""
-    size = sum(stored_bytes(spark, f"{root.rstrip('/')}/{n}.parquet") for n in raw_names)
-    if size <= MATERIALISE_ABOVE_BYTES:
-        return tables
-    return {name: df.checkpoint() for name, df in tables.items()}
-
-
 def _reporting_models(spark, root) -> dict[str, DataFrame]:
-    shared = _shared_silver(
-        spark,
-        root,
-        {
-            "orders": _silver_orders(spark, root),
-            "payments": _silver_payments(spark, root),
-            "customers": _silver_customers(spark, root),
-            "inventory": _silver_inventory(spark, root),
-        },
-        ["order_events", "payment_events", "customer_events", "inventory_events"],
-    )
+    """Staging and mart models over silver tables that are built once, into the checkpoint folder."""
+    shared = {
+        "orders": _silver_orders(spark, root).checkpoint(),
+        "payments": _silver_payments(spark, root).checkpoint(),
+        "customers": _silver_customers(spark, root).checkpoint(),
+        "inventory": _silver_inventory(spark, root).checkpoint(),
+    }
     stg_ord = marts.stg_orders(shared["orders"])
     stg_pay = marts.stg_payments(shared["payments"])
     stg_cust = marts.stg_customers(shared["customers"])

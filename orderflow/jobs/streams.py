@@ -32,6 +32,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 # Files read per micro-batch: bounds each batch (and its merge) when catching up on a backlog.
 FILES_PER_BATCH = 256
+# Landed files roll at this many messages; a trigger ends them earlier.
+RECORDS_PER_FILE = 1_000_000
 
 
 def _stream(spark: SparkSession, root: str, table: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -42,7 +44,11 @@ def land_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream topic messages into per-topic JSON files; the landed messages."""
     base = run_folder(spark, "land_stream")
     query = landing.land_stream(
-        _stream(spark, root, "topic_messages", TOPIC_MESSAGE), f"{base}/out", f"{base}/checkpoint", available_now=True
+        _stream(spark, root, "topic_messages", TOPIC_MESSAGE),
+        f"{base}/out",
+        f"{base}/checkpoint",
+        max_records_per_file=RECORDS_PER_FILE,
+        available_now=True,
     )
     query.awaitTermination()
     return landing.read_landed(spark, f"{base}/out")

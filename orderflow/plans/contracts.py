@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions.documents import json_object
 from orderflow.functions.times import ISO_DATE_PATTERN, ISO_INSTANT_PATTERN
 from orderflow.sources.schemas import BY_TOPIC
 
@@ -368,8 +369,7 @@ def _contract_codes(contract: Contract) -> Column:
 
 def parsed_value(messages: DataFrame, value: str = "msg_value") -> Column:
     """The message value as VARIANT when it is a complete JSON object, else NULL."""
-    v = F.try_parse_json(F.col(value))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return json_object(value)
 
 
 def violations(topic: Column, v: Column) -> Column:

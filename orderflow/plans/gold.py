@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import days_between, ltv_score, percent, utc_date
+from orderflow.functions import days_between, ltv_score, percent, utc_date, whole_mean
 from orderflow.operators import attach_profile, latest_per_key, order_rollup, revenue_lines, stamp_layer, status_counts
 
 GOLD_STAMP = "_gold_timestamp"
@@ -158,7 +158,7 @@ def payment_summary(payments: DataFrame, now: dt.datetime | None = None) -> Data
         F.count("payment_id").alias("total_transactions"),
         _round_money(F.sum("amount"), "decimal(21,2)").alias("total_amount"),
         _round_money(exact_avg("amount"), "decimal(11,2)").alias("avg_amount"),
-        F.round(F.avg(F.col("processing_time_ms").cast("decimal(20,0)")), 0).cast("double").alias("avg_processing_time_ms"),
+        whole_mean("processing_time_ms").alias("avg_processing_time_ms"),
         *status_counts(status, PAYMENT_OUTCOMES),
     )
     out = out.withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import iso_instant
+from orderflow.functions.documents import json_object
 from orderflow.operators import null_count_report, repeated_value_report, top_k, union_all
 
 # The reporting-model checks: (model, column) pairs that must hold no NULL ...
@@ -137,8 +138,7 @@ def event_time_profile(name: str, times: DataFrame, text: str = "event_time") ->
 
 def message_event_times(messages: DataFrame) -> DataFrame:
     """The event_time text of each message value; missing, JSON null or bad JSON give NULL."""
-    value = F.try_parse_json(F.col("msg_value"))
-    return messages.select(F.try_variant_get(value, "$.event_time", "string").alias("event_time"))
+    return messages.select(F.try_variant_get(json_object("msg_value"), "$.event_time", "string").alias("event_time"))
 
 
 def table_preview(name: str, table: DataFrame, keys: Sequence[str], n: int = 10) -> DataFrame:
@@ -156,43 +156,42 @@ def reconcile_order_totals(raw_orders: DataFrame, tax_rate: str = "0.08") -> Dat
 
     All arithmetic is exact decimal: stated doubles become decimals from their
     shortest decimal form, then line totals, subtotal, tax and total are rounded half
-    up to cents like the producer rounds them.
+    up to cents like the producer rounds them. Amounts too large for a decimal become
+    NULL and count as mismatches.
     """
     events = raw_orders.dropDuplicates()
     dec = "decimal(20,6)"
     rate = F.lit(tax_rate).cast("decimal(6,4)")
 
     def expected_line(item):
-        price = item["unit_price"].cast(dec)
-        qty = item["quantity"].cast("decimal(20,0)")
-        disc = item["discount"].cast(dec)
-        return F.round(price * qty * (F.lit(1) - disc), 2)
+        gross = F.try_multiply(item["unit_price"].try_cast(dec), item["quantity"].try_cast("decimal(12,0)"))
+        return F.round(F.try_multiply(gross, F.lit(1) - item["discount"].try_cast("decimal(9,6)")), 2)
 
     def bad(item):
-        stated = item["line_total"].cast(dec)
+        stated = item["line_total"].try_cast(dec)
         gap = F.abs(stated - expected_line(item))
         any_null = (
             item["unit_price"].isNull() | item["quantity"].isNull() | item["discount"].isNull() | item["line_total"].isNull()
         )
-        return any_null | (gap > F.lit("0.01").cast(dec))
+        return any_null | F.coalesce(gap > F.lit("0.01").cast(dec), F.lit(True))
 
     items = F.coalesce(F.col("items"), F.array())
     stated_sum = F.aggregate(
         items,
         F.lit(0).cast("decimal(30,6)"),
-        lambda acc, it: (acc + F.coalesce(it["line_total"].cast(dec), F.lit(0).cast(dec))).cast("decimal(30,6)"),
+        lambda acc, it: (acc + F.coalesce(it["line_total"].try_cast(dec), F.lit(0).cast(dec))).cast("decimal(30,6)"),
     )
     subtotal = F.round(stated_sum, 2)
     tax = F.round(subtotal * rate, 2)
-    total = F.round(subtotal + tax + F.coalesce(F.col("shipping_cost").cast(dec), F.lit(0).cast(dec)), 2)
+    total = F.round(subtotal + tax + F.coalesce(F.col("shipping_cost").try_cast(dec), F.lit(0).cast(dec)), 2)
     n_items = F.size(items)
     bad_lines = F.size(F.filter(items, bad))
-    stated_total = F.col("order_total").cast(dec)
+    stated_total = F.col("order_total").try_cast(dec)
     out = events.select(
         "order_id",
         "event_time",
-        subtotal.cast("decimal(12,2)").alias("expected_subtotal"),
-        total.cast("decimal(12,2)").alias("expected_total"),
+        subtotal.try_cast("decimal(12,2)").alias("expected_subtotal"),
+        total.try_cast("decimal(12,2)").alias("expected_total"),
         F.col("order_total"),
         bad_lines.cast("int").alias("bad_lines"),
         F.coalesce(F.abs(stated_total - total) > F.lit("0.01").cast(dec), F.lit(True)).alias("total_mismatch"),

@@ -33,7 +33,7 @@ def refresh_all(
     as_of: dt.date = gold.AS_OF,
     mode: str = "compat",
     raise_on_failure: bool = True,
-    order_buckets: int | None = 64,
+    order_buckets: int | None = None,
 ) -> DataFrame:
     """Build every layer from the landing root and return the stored check report.
 
@@ -43,7 +43,7 @@ def refresh_all(
     Silver order lines and payments are stored bucketed by order_id into
     ``order_buckets`` buckets (size it to the data, e.g. so a bucket file holds a few
     hundred MB), so the line-payment join and the per-order roll-ups read co-located
-    data without a shuffle. ``None`` stores them unbucketed.
+    data without a shuffle. By default they are not bucketed.
     """
     status = ingest_topics(spark, landing_root, store)
     failed_topics = [r["topic"] for r in status.filter(~F.col("succeeded")).select("topic").collect()]

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions import days_between, iso_date, percent, utc_date
+from orderflow.functions import days_between, iso_date, percent, utc_date, whole_mean
 from orderflow.operators import rank_all, revenue_lines, top_k
 from orderflow.plans.gold import AS_OF
 
@@ -249,7 +249,7 @@ def payment_latency_profile(payments: DataFrame, accuracy: int = 10_000) -> Data
     ms = F.col("processing_time_ms")
     return payments.filter(ms.isNotNull()).groupBy("gateway", "payment_status").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.round(F.avg(ms.cast("decimal(20,0)")), 0).cast("double").alias("avg_ms"),
+        whole_mean(ms).alias("avg_ms"),
         F.percentile_approx(ms, [0.5, 0.9, 0.99], accuracy).alias("_q"),
     ).select(
         "gateway",

@@ -46,12 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under a path (file-system metadata only, no data is read); 0 if missing."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+    return "*" not in path and fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 class TableStore:
@@ -137,6 +137,8 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
         self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
         self.spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING {self.fmt} LOCATION '{path}'")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"`{layer}`.`{name}`")):
+            self.spark.sql(f"MSCK REPAIR TABLE `{layer}`.`{name}`")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -15,8 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from orderflow.functions import iso_instant, utc_date
+from orderflow.functions.documents import json_object
 from orderflow.sources.landing import with_lineage
 from orderflow.sources.schemas import ORDER_EVENT, TOPIC_MESSAGE
+from orderflow.sources.tables import is_folder, path_exists
 
 MESSAGE_FIELDS = ("topic", "msg_partition", "msg_offset", "msg_key", "msg_value")
 JSON_SINK_OPTIONS = {"ignoreNullFields": "false"}
@@ -25,11 +27,20 @@ JSON_SINK_OPTIONS = {"ignoreNullFields": "false"}
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files named ``name`` (``<folder>/<name>``) as they appear."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name)
+    """Stream the Parquet table ``<folder>/<name>`` as its files appear.
+
+    The table may be a folder of files or one file, and ``name`` may be a pattern for
+    files in ``folder``. A table that does not exist is an error, not an empty stream.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    path = f"{folder.rstrip('/')}/{name}"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    if "*" not in name and not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _start(writer, available_now: bool, trigger_seconds: int) -> StreamingQuery:
@@ -72,8 +83,7 @@ def read_landed(spark: SparkSession, out_root: str) -> DataFrame:
 
 def message_event_date(value: str = "msg_value", fallback: str = "msg_timestamp"):
     """UTC date of the value's event_time, else of the message timestamp."""
-    parsed = F.try_parse_json(F.col(value))
-    text = F.try_variant_get(parsed, "$.event_time", "string")
+    text = F.try_variant_get(json_object(value), "$.event_time", "string")
     return F.coalesce(utc_date(iso_instant(text)), utc_date(F.col(fallback)))
 
 

@@ -47,13 +47,6 @@ def test_newest_row_choice_plans_a_group_limit(spark, clean, table):
     assert "WindowGroupLimit" in text
 
 
-def test_large_inputs_materialise_shared_silver(spark, monkeypatch):
-    # force the size rule: with a zero threshold the report reads checkpointed silver tables
-    monkeypatch.setattr(batch, "MATERIALISE_ABOVE_BYTES", 0)
-    report = batch.quality_report(spark, data_dir("sf0.001"))
-    plan = _plan(report)
+def test_quality_report_builds_silver_once(spark):
+    plan = _plan(batch.quality_report(spark, data_dir("sf0.001")))
     assert "ExistingRDD" in plan and "order_events" not in plan
-    small = sorted(map(tuple, report.collect()))
-    monkeypatch.setattr(batch, "MATERIALISE_ABOVE_BYTES", 10 * 1024**3)
-    plain = sorted(map(tuple, batch.quality_report(spark, data_dir("sf0.001")).collect()))
-    assert small == plain
