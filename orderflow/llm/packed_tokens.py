@@ -38,7 +38,8 @@ from orderflow.llm.words import hash_spans, pieces, spans
 MAGIC = b"TOKPACK1"
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 24
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+ENCODED_AT_ONCE = 5_000
 MANIFEST = "part int, file int, path string, n_docs long, n_ids long"
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -131,7 +132,10 @@ class WordEncoder:
         if new := [w for w in words if w not in self.slots]:
             for k, word in enumerate(new, len(self.slots)):
                 self.slots[word] = k
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
+            found: list[list[int]] = []
+            for start in range(0, len(new), ENCODED_AT_ONCE):
+                some = [w.decode("utf-8", "replace") for w in new[start : start + ENCODED_AT_ONCE]]
+                found += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))])
