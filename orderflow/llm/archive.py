@@ -5,9 +5,9 @@ the first of them as a ``response``; the others become ``revisit`` records that
 tables make up the archive:
 
 ``payloads``
-    ``digest`` and ``payload``, one row per distinct payload.
+    One row per distinct payload: ``digest``, ``payload``, its ``first`` page and ``n_records``, the pages that have it.
 ``records``
-    ``page_id``, ``record_type``, ``refers_to``, ``digest``, and ``head``: the exact bytes of the WARC header
+    ``page_id``, ``record_type``, ``refers_to``, ``digest``, ``n_records``, and ``head``: the exact bytes of the WARC header
     block and, for responses, of the HTTP header.
 
 ``restore`` joins them back into the payload and the bytes of every original record.
@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.scratch import scratch_path, stored
-
 #: Rows of one payload that a single join key may have before they are spread.
 SPREAD = 1000
 
@@ -49,9 +47,10 @@ def write_archive(pages: DataFrame, folder: str, date: str, id_col: str = "page_
     rows = pages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
 
-    firsts = stored(rows.groupBy("digest").agg(F.min("page_id").alias("first")), "first-pages")
-    owners = firsts.select("digest", F.col("first").alias("page_id"))
-    rows.join(owners, ["digest", "page_id"], "left_semi").dropDuplicates(["digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
+    # Equal payloads meet within each task first, so a page with very many copies is moved only a few times.
+    shared = rows.groupBy("digest").agg(F.first("payload").alias("payload"), F.min("page_id").alias("first"), F.count("*").alias("n_records"))
+    shared.write.parquet(f"{folder}/payloads")
+    firsts = pages.sparkSession.read.parquet(f"{folder}/payloads").select("digest", "first", "n_records")
 
     found = rows.drop("payload").join(firsts, "digest")
     revisit = (F.col("size") >= min_shared) & (F.col("page_id") != F.col("first"))
@@ -75,6 +74,7 @@ def write_archive(pages: DataFrame, folder: str, date: str, id_col: str = "page_
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.when(revisit, F.col("first")).alias("refers_to"),
         "digest",
+        "n_records",
         F.concat(head, http).cast("binary").alias("head"),
     ).write.parquet(f"{folder}/records")
 
@@ -90,11 +90,8 @@ def restore(spark, folder: str) -> DataFrame:
     intact = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))).cast("binary")
     )
-    keys = records.groupBy("digest").agg(F.ceil(F.count("*") / SPREAD).cast("int").alias("keys"))
-    spread = payloads.select("digest", intact.alias("payload")).join(keys, "digest")
-    hot = keys.where("keys > 1")
-    spread = spread.withColumn("key", F.explode(F.sequence(F.lit(0), F.col("keys") - 1))).drop("keys")
-    keyed = records.join(hot, "digest", "left").withColumn("key", F.pmod(F.xxhash64("page_id"), F.coalesce("keys", F.lit(1))).cast("int")).drop("keys")
-    whole = keyed.join(spread, ["digest", "key"]).drop("key")
+    keys = F.ceil(F.col("n_records") / SPREAD).cast("int")
+    spread = payloads.select("digest", intact.alias("payload"), F.explode(F.sequence(F.lit(0), keys - 1)).alias("key"))
+    whole = records.withColumn("key", F.pmod(F.xxhash64("page_id"), keys).cast("int")).drop("n_records").join(spread, ["digest", "key"]).drop("key")
     body = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit(b""))
     return whole.withColumn("record", F.concat("head", body, F.lit(b"\r\n\r\n")))
