@@ -37,9 +37,10 @@ from orderflow.llm.words import hash_spans, pieces, spans
 
 MAGIC = b"TOKPACK1"
 BLOCK_IDS = 1 << 16
-FILE_IDS = 1 << 24
-CACHED_WORDS = 250_000
-ENCODED_AT_ONCE = 5_000
+FILE_IDS = 1 << 22
+GROUP_BYTES = 2 << 20
+CACHED_WORDS = 200_000
+ENCODED_AT_ONCE = 2_000
 MANIFEST = "part int, file int, path string, n_docs long, n_ids long"
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -66,15 +67,15 @@ def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
 
 def write_file(path: str, bits: int, doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
     """One packed file; ``path`` may be any address that pyarrow's file systems open."""
-    blocks = [pack(ids[k : k + BLOCK_IDS], bits) for k in range(0, len(ids), BLOCK_IDS)]
-    offsets = np.cumsum([0, *map(len, blocks)])
+    starts = range(0, len(ids), BLOCK_IDS)
+    offsets = np.cumsum([0, *(-(-min(BLOCK_IDS, len(ids) - k) * bits // 8) for k in starts)])
     store, name = fs.FileSystem.from_uri(path)
     store.create_dir(os.path.dirname(name), recursive=True)
     with store.open_output_stream(name) as out:
         out.write(MAGIC + np.array([bits, BLOCK_IDS, len(doc_ids), len(ids)], "<u8").tobytes())
         out.write(doc_ids.astype("<i8").tobytes() + np.cumsum(lengths).astype("<u8").tobytes() + offsets.astype("<u8").tobytes())
-        for block in blocks:
-            out.write(block)
+        for k in starts:
+            out.write(pack(ids[k : k + BLOCK_IDS], bits))
 
 
 class PackedFile:
@@ -119,26 +120,48 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
+        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.forget()
 
     def forget(self) -> None:
         self.slots: dict[bytes, int] = {}
         self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _special(self, word: bytes) -> bool:
+        """Whether a word holds the text of a special token."""
+        return any(token in word for token in self.marks)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and how many each has.
+
+        Words are encoded many at a time, with a special token after each that shows where it
+        ends. Words that hold such a token themselves stand last and are encoded one by one.
+        """
+        plain = sum(not self._special(w) for w in words) if self.marks else 0
+        flat, lengths = [], []
+        for start in range(0, plain, ENCODED_AT_ONCE):
+            mark = self.marks[0].decode()
+            text = mark.join(w.decode("utf-8", "replace") for w in words[start : min(start + ENCODED_AT_ONCE, plain)]) + mark
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
+            lengths.append(np.diff(ends, prepend=-1) - 1)
+            flat.append(np.delete(ids, ends))
+        for word in words[plain:]:
+            flat.append(np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32))
+            lengths.append(np.array([len(flat[-1])]))
+        return np.concatenate(flat), np.concatenate(lengths)
+
     def _slots(self, words: list[bytes]) -> np.ndarray:
         """Each word's slot in the cache; unknown words are encoded first."""
         if len(self.slots) > CACHED_WORDS:
             self.forget()
         if new := [w for w in words if w not in self.slots]:
+            new.sort(key=self._special)
             for k, word in enumerate(new, len(self.slots)):
                 self.slots[word] = k
-            found: list[list[int]] = []
-            for start in range(0, len(new), ENCODED_AT_ONCE):
-                some = [w.decode("utf-8", "replace") for w in new[start : start + ENCODED_AT_ONCE]]
-                found += [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            flat, lengths = self._encode_words(new)
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))])
+            self.flat = np.concatenate([self.flat, flat])
         return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +189,16 @@ class WordEncoder:
         return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])])
 
 
+def groups(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of texts that hold about ``GROUP_BYTES`` each."""
+    start = size = 0
+    for k, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= GROUP_BYTES or k == len(texts):
+            yield start, k
+            start, size = k, 0
+
+
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -189,12 +222,12 @@ def _write(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pd.Da
             return pd.DataFrame([row], columns=["part", "file", "path", "n_docs", "n_ids"])
 
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                some = batch.iloc[start : start + 2000]
-                found, counts = encoder.encode([text or b"" for text in some["text"]])
-                ids.append(np.insert(found, np.cumsum(counts), np.uint32(end_id)))
+            texts, numbers = [text or b"" for text in batch["text"]], batch["id"].to_numpy(np.int64)
+            for start, end in groups(texts):
+                found, counts = encoder.encode(texts[start:end])
+                ids.append(np.insert(found, np.cumsum(counts), np.uint32(end_id)).astype(np.uint16 if encoder.bits <= 16 else np.uint32))
                 lengths.append(counts + 1)
-                docs.append(some["id"].to_numpy(np.int64))
+                docs.append(numbers[start:end])
                 if sum(map(len, ids)) >= FILE_IDS:
                     yield flush()
         if docs:
