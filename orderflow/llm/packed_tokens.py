@@ -23,9 +23,12 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -38,10 +41,11 @@ from orderflow.llm.words import hash_spans, pieces, spans
 MAGIC = b"TOKPACK1"
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 22
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20
 CACHED_WORDS = 200_000
 ENCODED_AT_ONCE = 2_000
 MANIFEST = "part int, file int, path string, n_docs long, n_ids long"
+MANIFEST_ARROW = pa.schema([("part", pa.int32()), ("file", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _MARK = np.zeros(256, bool)
@@ -107,103 +111,88 @@ class PackedFile:
         return np.concatenate(found)[start - first * self.block_ids : end - first * self.block_ids]
 
 
+def groups(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of texts that hold about ``GROUP_BYTES`` each."""
+    start = size = 0
+    for k, more in enumerate(sizes, 1):
+        size += more
+        if size >= GROUP_BYTES or k == len(sizes):
+            yield start, k
+            start, size = k, 0
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     Such a tokenizer never joins characters across white space, and splits letters from the
     marks after them, so the ids of a text are those of its parts in order. A bounded cache
-    keeps the ids of words that were seen before.
+    keeps the ids of words that were seen before, by the words' hashes.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
-        self.marks = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.special]
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[bytes, int] = {}
+        """Empty the cache: sorted ``known`` hashes, the slot of each, and the ids of all slots."""
+        self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _special(self, word: bytes) -> bool:
-        """Whether a word holds the text of a special token."""
-        return any(token in word for token in self.marks)
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words in order, and how many each has.
-
-        Words are encoded many at a time, with a special token after each that shows where it
-        ends. Words that hold such a token themselves stand last and are encoded one by one.
-        """
-        plain = sum(not self._special(w) for w in words) if self.marks else 0
-        flat, lengths = [], []
-        for start in range(0, plain, ENCODED_AT_ONCE):
-            mark = self.marks[0].decode()
-            text = mark.join(w.decode("utf-8", "replace") for w in words[start : min(start + ENCODED_AT_ONCE, plain)]) + mark
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(ids == self.tokenizer.token_to_id(mark))
-            lengths.append(np.diff(ends, prepend=-1) - 1)
-            flat.append(np.delete(ids, ends))
-        for word in words[plain:]:
-            flat.append(np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, np.uint32))
-            lengths.append(np.array([len(flat[-1])]))
-        return np.concatenate(flat), np.concatenate(lengths)
-
-    def _slots(self, words: list[bytes]) -> np.ndarray:
-        """Each word's slot in the cache; unknown words are encoded first."""
-        if len(self.slots) > CACHED_WORDS:
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Encode new words, given with their sorted hashes, and keep their ids."""
+        flat, lengths = [self.flat], []
+        for k in range(0, len(words), ENCODED_AT_ONCE):
+            some = [w.decode("utf-8", "replace") for w in words[k : k + ENCODED_AT_ONCE]]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.extend(map(len, found))
+            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        at = np.searchsorted(self.known, hashes)
+        self.slots = np.insert(self.slots, at, np.arange(len(self.slots), len(self.slots) + len(words)))
+        self.known = np.insert(self.known, at, hashes)
+        self.flat = np.concatenate(flat)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+
+    def _encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of texts that are short together, and how many each has."""
+        data = np.frombuffer(b" ".join(parts), np.uint8)
+        starts, ends = spans(data)
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(parts), np.int64)
+        cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+        starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
+        hashes, first, inverse = np.unique(hash_spans(data, starts, ends, fold=True), return_index=True, return_inverse=True)
+        if len(self.known) > CACHED_WORDS:
             self.forget()
-        if new := [w for w in words if w not in self.slots]:
-            new.sort(key=self._special)
-            for k, word in enumerate(new, len(self.slots)):
-                self.slots[word] = k
-            flat, lengths = self._encode_words(new)
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-            self.flat = np.concatenate([self.flat, flat])
-        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
+            self._learn(hashes[new], [data[a:b].tobytes().lower() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        slot = self.slots[np.searchsorted(self.known, hashes)][inverse]
+        lengths = np.diff(self.ends)[slot]
+        until = np.concatenate([[0], np.cumsum(lengths)])
+        ids = self.flat[np.arange(until[-1]) + np.repeat(self.ends[slot] - until[:-1], lengths)]
+        part_ends = np.cumsum([len(part) + 1 for part in parts])
+        return ids, np.diff(until[np.searchsorted(starts, part_ends)], prepend=0)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and how many each text has."""
-        hashes, places, counts, parts = [], [], [], []
-        for text in texts:
-            counts.append(0)
-            for piece in pieces(text):
-                data = np.frombuffer(piece, np.uint8)
-                starts, ends = spans(data)
-                cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
-                starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-                hashes.append(hash_spans(data, starts, ends, fold=True))
-                places.append(np.stack([np.full(len(starts), len(parts)), starts, ends], axis=1))
-                parts.append(piece)
-                counts[-1] += len(starts)
-        if not sum(counts):
-            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        _, first, inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        words = [parts[p][a:b].lower() for p, a, b in np.concatenate(places)[first].tolist()]
-        slot = self._slots(words)[inverse]
-        lengths = (self.ends[1:] - self.ends[:-1])[slot]
-        ends = np.cumsum(lengths)
-        ids = self.flat[np.arange(ends[-1]) + np.repeat(self.ends[slot] - ends + lengths, lengths)]
-        return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])])
-
-
-def groups(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Start and end of runs of texts that hold about ``GROUP_BYTES`` each."""
-    start = size = 0
-    for k, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= GROUP_BYTES or k == len(texts):
-            yield start, k
-            start, size = k, 0
+        parts = [(k, piece) for k, text in enumerate(texts) for piece in pieces(text)]
+        ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(texts), np.int64)
+        for start, end in groups([len(piece) for _, piece in parts]):
+            found, lengths = self._encode_parts([piece for _, piece in parts[start:end]])
+            ids.append(found)
+            np.add.at(counts, [k for k, _ in parts[start:end]], lengths)
+        return np.concatenate(ids), counts
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _write(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _write(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _ENCODERS:
             _ENCODERS[tokenizer] = WordEncoder(tokenizer)
         encoder, part, files = _ENCODERS[tokenizer], TaskContext.get().partitionId(), 0
@@ -211,23 +200,23 @@ def _write(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pd.Da
         lengths: list[np.ndarray] = []
         ids: list[np.ndarray] = []
 
-        def flush() -> pd.DataFrame:
+        def flush() -> pa.RecordBatch:
             nonlocal files
             path = f"{folder}/{part:08d}-{files:04d}-{uuid.uuid4().hex}.tok"
             write_file(path, encoder.bits, np.concatenate(docs), np.concatenate(lengths), np.concatenate(ids))
-            row = (part, files, path, sum(map(len, docs)), sum(map(len, ids)))
+            row = {"part": part, "file": files, "path": path, "n_docs": sum(map(len, docs)), "n_ids": sum(map(len, ids))}
             files += 1
             for held in (docs, lengths, ids):
                 held.clear()
-            return pd.DataFrame([row], columns=["part", "file", "path", "n_docs", "n_ids"])
+            return pa.RecordBatch.from_pylist([row], MANIFEST_ARROW)
 
         for batch in batches:
-            texts, numbers = [text or b"" for text in batch["text"]], batch["id"].to_numpy(np.int64)
-            for start, end in groups(texts):
-                found, counts = encoder.encode(texts[start:end])
+            texts, numbers = batch.column("text"), batch.column("id").to_numpy()
+            for start, end in groups(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                found, counts = encoder.encode([text or b"" for text in texts[start:end].to_pylist()])
                 ids.append(np.insert(found, np.cumsum(counts), np.uint32(end_id)).astype(np.uint16 if encoder.bits <= 16 else np.uint32))
                 lengths.append(counts + 1)
-                docs.append(numbers[start:end])
+                docs.append(numbers[start:end].copy())
                 if sum(map(len, ids)) >= FILE_IDS:
                     yield flush()
         if docs:
@@ -247,7 +236,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
     """
     rows = docs.select((order_by if order_by is not None else F.col(id_col)).alias("place"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     rows = rows.where("id is not null").repartitionByRange("place").sortWithinPartitions("place")
-    files = stored(rows.select("id", "text").mapInPandas(_write(folder, tokenizer, end_id), MANIFEST), "token-files")
+    files = stored(rows.select("id", "text").mapInArrow(_write(folder, tokenizer, end_id), MANIFEST), "token-files")
     before = Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
