@@ -327,6 +327,11 @@ def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
     return reports.stock_cover_days(_silver_orders_corrected(spark, root), _silver_inventory(spark, root))
 
 
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """How fast stock turns per product and warehouse."""
+    return reports.inventory_turnover(_silver_orders_corrected(spark, root), _raw(spark, root, "inventory_events"))
+
+
 def payment_latency_profile(spark: SparkSession, root: str) -> DataFrame:
     """Processing-time percentiles per gateway and payment status."""
     return reports.payment_latency_profile(_silver_payments(spark, root))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions import days_between, iso_date, percent, utc_date, whole_mean
+from orderflow.functions import days_between, iso_date, iso_instant, percent, utc_date, whole_mean
 from orderflow.operators import rank_all, revenue_lines, top_k
 from orderflow.plans.gold import AS_OF
 
@@ -291,3 +291,59 @@ def stock_cover_days(
         F.round(rate, 4).alias("daily_rate"),
         F.when(rate > 0, F.round(F.coalesce(F.col("available"), F.lit(0)) / rate, 2)).alias("cover_days"),
     )
+
+
+def inventory_turnover(
+    lines_corrected: DataFrame,
+    snapshots: DataFrame,
+    start: dt.date = dt.date(2026, 1, 1),
+    end: dt.date = dt.date(2026, 6, 30),
+) -> DataFrame:
+    """Per product and warehouse: units of the product sold over the mean stock on hand.
+
+    ``snapshots`` are raw inventory events; those without a readable time or with a negative
+    or missing quantity are ignored. The newest snapshot of a UTC date gives the stock at its
+    end, which holds until the next one. ``days`` counts the dates from ``start`` to ``end``
+    with known stock, and sales are counted on the same dates. Orders name no warehouse, so each
+    warehouse counts all sales of the product. ``turnover`` is NULL where the mean stock is 0.
+
+    Stock is reduced to a row per date and sales to a row per product and date before they meet.
+    """
+    pair = ["product_id", "warehouse_id"]
+    seen = snapshots.withColumn("_at", iso_instant("event_time")).filter(
+        F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull() & F.col("_at").isNotNull() & (F.col("quantity_on_hand") >= 0)
+    )
+    closing = (
+        seen.groupBy(*pair, utc_date("_at").alias("_day"))
+        .agg(F.max(F.struct("_at", "inventory_id", "quantity_on_hand"))["quantity_on_hand"].alias("_stock"))
+        .filter(F.col("_day") <= F.lit(end))
+    )
+    until = F.coalesce(F.lead("_day").over(Window.partitionBy(*pair).orderBy("_day")), F.date_add(F.lit(end), 1))
+    since = F.greatest(F.col("_day"), F.lit(start))
+    stock = (
+        closing.withColumn("_days", F.datediff(until, since))
+        .filter(F.col("_days") > 0)
+        .groupBy(*pair)
+        .agg(
+            F.sum("_days").cast("int").alias("days"),
+            F.sum(F.col("_stock") * F.col("_days")).alias("_stock_days"),
+            F.min(since).alias("_since"),
+        )
+    )
+    day = utc_date("event_time")
+    sold = (
+        revenue_lines(lines_corrected)
+        .filter(day.between(F.lit(start), F.lit(end)) & F.col("product_id").isNotNull())
+        .groupBy(F.col("product_id").alias("_product"), day.alias("_sold_on"))
+        .agg(F.sum("quantity").alias("_units"))
+    )
+    matched = stock.join(sold, (F.col("product_id") == F.col("_product")) & (F.col("_sold_on") >= F.col("_since")), "left")
+    totals = matched.groupBy(*pair, "days", "_stock_days").agg(F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units_sold"))
+    mean = F.col("_stock_days") / F.col("days")
+    return totals.select(
+        *pair,
+        "days",
+        mean.alias("avg_on_hand"),
+        "units_sold",
+        F.when(F.col("_stock_days") > 0, F.col("units_sold") / mean).alias("turnover"),
+    )

@@ -68,6 +68,7 @@ GRAINS = {
     "stg_payments": ("payment_id",),
     "stock_by_location": ("warehouse_location",),
     "stock_cover_days": ("product_id",),
+    "inventory_turnover": ("product_id", "warehouse_id"),
     "stream_upsert_silver_customers": ("customer_id",),
     "stream_upsert_silver_inventory": ("product_id", "warehouse_id"),
     "stream_upsert_silver_orders": ("order_id", "line_no"),
