@@ -24,6 +24,11 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
+def filled_lines(text: bytes | None) -> list[bytes]:
+    """The lines of a text that have a word."""
+    return [line for line in (text or b"").split(b"\n") if line.strip(b" \t\r\x0b\x0c")]
+
+
 def measure(text: bytes | None) -> tuple[int, int, int, int, int]:
     """The values named in ``MEASURES`` for one text.
 
@@ -40,7 +45,7 @@ def measure(text: bytes | None) -> tuple[int, int, int, int, int]:
     np.cumsum((data & 0xC0) != 0x80, out=first_bytes[1:])
     chars = int((first_bytes[ends] - first_bytes[starts]).sum())
 
-    lines = [line for line in text.split(b"\n") if line.strip(b" \t\r\x0b\x0c")]
+    lines = filled_lines(text)
     repeated_words = 0
     runs = windows(hash_spans(data, starts, ends, fold=False), WINDOW)
     if len(runs):
@@ -56,19 +61,19 @@ def measure(text: bytes | None) -> tuple[int, int, int, int, int]:
 def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame(
-            [(doc, host, *measure(text)) for doc, host, text in zip(batch["id"], batch["host"], batch["text"])],
-            columns=["id", "host", *MEASURES],
+            [(doc, host, *measure(text), len(filled_lines(text))) for doc, host, text in zip(batch["id"], batch["host"], batch["text"])],
+            columns=["id", "host", *MEASURES, "n_lines"],
         )
 
 
 def host_rates(documents: DataFrame) -> DataFrame:
     """``host``, ``n_docs``, ``n_failed`` and ``failure_rate``, the shrunk share of failures.
 
-    ``documents`` has ``host`` and ``base_failed``. The prior comes from the hosts' raw rates,
+    ``documents`` has ``host`` and ``failed``. The prior comes from the hosts' raw rates,
     weighted by their documents. Where the rates differ no more than chance explains, every
     host gets nearly the overall rate.
     """
-    hosts = documents.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("base_failed").cast("long")).alias("n_failed"))
+    hosts = documents.groupBy("host").agg(F.count("*").alias("n_docs"), F.sum(F.col("failed").cast("long")).alias("n_failed"))
     hosts = stored(hosts, "hosts")
     n, failed = F.col("n_docs"), F.col("n_failed")
     total = hosts.agg(F.sum(n).alias("n"), F.sum(failed).alias("failed"), F.count("*").alias("hosts"), F.sum(n * n).alias("squares")).first()
@@ -91,21 +96,26 @@ def host_quality(
     host_col: str = "source",
     min_words: int = 20,
     max_repeat_percent: int = 30,
+    max_symbol_percent: int = 10,
+    max_dup_line_percent: int = 50,
     max_failure_rate: float = 0.5,
 ) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``kept`` and ``failure_rate``.
 
-    A document fails the rules with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` % of its words in repeated runs. It is kept if it passes and its
-    host's shrunk failure rate is at most ``max_failure_rate``. Null hosts are one host. A null
+    ``base_failed`` marks documents with fewer than ``min_words`` words, or with more than
+    ``max_repeat_percent`` % of their words in repeated runs. A document also fails with more
+    than ``max_symbol_percent`` symbols per 100 words, or if more than ``max_dup_line_percent`` %
+    of its lines repeat an earlier one. It is kept if it passes all four rules and its host's
+    shrunk rate of failures, by any rule, is at most ``max_failure_rate``. Null hosts are one host. A null
     text is empty and fails. Repeated rows are judged one by one, and columns of ``docs`` other
     than the three named are ignored. An empty input gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), F.col(text_col).cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    measured = rows.mapInPandas(_measured, f"id {id_type}, host string, " + ", ".join(f"{m} long" for m in MEASURES))
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    measured = stored(measured.withColumn("base_failed", failed), "measured")
+    measured = rows.mapInPandas(_measured, f"id {id_type}, host string, " + ", ".join(f"{m} long" for m in [*MEASURES, "n_lines"]))
+    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    noisy = (100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")) | (100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines"))
+    measured = stored(measured.withColumn("base_failed", base_failed).withColumn("failed", base_failed | noisy), "measured")
 
     hosts = stored(host_rates(measured).select(F.col("host").alias("of_host"), "failure_rate"), "host-rates")
     judged = measured.join(hosts, F.col("host").eqNullSafe(F.col("of_host")), "left")
@@ -113,6 +123,6 @@ def host_quality(
         F.col("id").alias(id_col),
         *MEASURES,
         "base_failed",
-        (~F.col("base_failed") & (F.col("failure_rate") <= max_failure_rate)).alias("kept"),
+        (~F.col("failed") & (F.col("failure_rate") <= max_failure_rate)).alias("kept"),
         "failure_rate",
     )

@@ -144,6 +144,20 @@ def test_quality_measures_and_host_verdicts(spark):
     assert host_quality.host_quality(frame(spark, [])).count() == 0
 
 
+def test_symbols_and_repeated_lines_fail_texts_and_hosts(spark):
+    """All texts are made up for the test."""
+    good = " ".join(f"w{k}" for k in range(30))
+    noisy, repeated = good + " #|#|#|#|", good + "\nmenu" * 4
+    docs = [(k, good, "en", f"fine{k % 5}") for k in range(200)] + [(200, noisy, "en", "fine0"), (201, repeated, "en", "fine1"), (202, good + " #1\nmenu\nmenu", "en", "fine2")]
+    docs += [(k, good if k % 10 == 0 else noisy, "en", "junk") for k in range(300, 400)]
+    got = {r.doc_id: r for r in host_quality.host_quality(frame(spark, docs)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert not got[200].kept and not got[201].kept and not any(got[k].kept for k in range(300, 400))
+    assert all(got[k].kept for k in range(200))
+    loose = host_quality.host_quality(frame(spark, docs), max_symbol_percent=100, max_dup_line_percent=100)
+    assert loose.where("kept").count() == len(docs)
+
+
 def test_url_rules_and_terms(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
     urls = {
