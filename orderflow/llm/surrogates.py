@@ -4,10 +4,14 @@ Everything is a column expression; texts never leave the JVM. An entity's surrog
 only on the secret key and the entity, so one person or address has the same surrogate in every document.
 Surrogates are checked against each other and against the entities themselves, and those that
 clash are drawn again, so different entities stay different.
+
+A name is found by the title before it. Each of its words has a surrogate of its own, which
+also replaces the word where the same document repeats it without a title.
 """
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +34,12 @@ GIVEN_NAMES = {
 ALPHABETS = {"latin": "abcdefghijklmnoprstuvz", "cyrillic": "абвгдежзиклмнопрстуф", "greek": "αβγδεζηθικλμνξοπρστυφ"}
 
 _TITLES = "|".join((*MALE_TITLES, *FEMALE_TITLES))
+_LETTER = r"[\p{L}\p{M}]"
+_NO_TITLE = rf"(?!(?:{_TITLES}|Dr|Prof)(?!{_LETTER}))"
+_PARTICLES = r"(?:(?:von|van|vom|zum|zur|zu|der|den|del|della|des|dos|de|di|da|du|la|le|ter|ten|bin|ibn|y) |(?:Dr|Prof)\.? |al-|d['’])"
+_NAME_WORD = rf"{_PARTICLES}{{0,4}}(?:\p{{Lu}}['’])?{_NO_TITLE}\p{{Lu}}(?:{_LETTER}++|\.)?+"
+#: The words of a name that are replaced: not its particles, nor the O of O'Brien.
+NAME_PART = rf"(?<!{_LETTER}){_NO_TITLE}\p{{Lu}}(?:{_LETTER}++|(?!['’]\p{{Lu}}))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Entity types and their patterns, tried in this order.
 PATTERNS = {
@@ -41,7 +51,7 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})(?!\d)",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
     "card": r"(?<![\p{L}\p{N}-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    "name": rf"\b(?=\p{{Lu}})(?<=(?:^|[^\p{{L}}])(?:{_TITLES})\.? (?:\p{{Lu}}\p{{L}}{{1,30}} )?)\p{{Lu}}\p{{L}}+",
+    "name": rf"(?=\p{{Lu}}|{_PARTICLES})(?<=(?:^|[^\p{{L}}])(?:{_TITLES})\.? ){_NAME_WORD}(?:(?:[ -]|(?<=\.)){_NAME_WORD}){{0,8}}",
 }
 ANY = "(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -90,9 +100,34 @@ def _letters(word: Column, draw: Column, small: str | None = None) -> Column:
     return F.array_join(F.transform(chars, swap), "")
 
 
+def _initial(letter: Column, key: str) -> Column:
+    """Another capital letter of the same alphabet; different letters stay different."""
+    old, new = "", ""
+    for first, last in (("A", "Z"), ("À", "ž"), ("Α", "Ω"), ("А", "Я"), ("Ѐ", "Џ")):
+        letters = [c for c in map(chr, range(ord(first), ord(last) + 1)) if c.isupper()]
+        letters.sort(key=lambda c: hashlib.sha256(f"{key}|initial|{c}".encode()).digest())
+        old, new = old + "".join(letters), new + "".join(letters[1:] + letters[:1])
+    return F.translate(letter, old, new)
+
+
+def _given_name(script: Column, gender: Column, draw: Column) -> Column:
+    """A listed given name of a script and gender."""
+
+    def number(place: int) -> Column:
+        return F.conv(F.substring(draw, place * 4 + 1, 4), 16, 10).cast("int")
+
+    def one_of(options: tuple[str, ...], place: int) -> Column:
+        return F.element_at(F.split(F.lit(" ".join(options)), " "), F.pmod(number(place), F.lit(len(options))) + 1)
+
+    given = F.lit(None).cast("string")
+    for (name_script, name_gender), names in GIVEN_NAMES.items():
+        chosen = one_of(names, 15)
+        given = F.when((script == name_script) & (gender == name_gender), chosen).otherwise(given)
+    return given
+
+
 def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column) -> Column:
     """A replacement of the entity's type and format, chosen by a string of hex digits."""
-    number = F.conv(F.substring(draw, 61, 4), 16, 10).cast("int")
     octets = F.transform(
         F.split(entity, r"\."),
         lambda octet, k: (
@@ -106,42 +141,52 @@ def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column) -> Co
     host = F.concat(_letters(F.lit("aaaaaaaa"), F.reverse(draw)), F.lit(".example.com"))
     prefix = F.regexp_extract(entity, r"^(\+\d{1,3}[ .-]|\+|AKIA|ASIA|[A-Z]{2}(?=\d))?", 1)
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    given = F.lit(None).cast("string")
-    for (name_script, name_gender), names in GIVEN_NAMES.items():
-        chosen = F.element_at(F.array(*map(F.lit, names)), F.pmod(number, F.lit(len(names))) + 1)
-        given = F.when((script == name_script) & (gender == name_gender), chosen).otherwise(given)
     return (
         F.when(kind == "email", F.concat(_letters(local, draw), F.lit("@"), host))
         .when(kind == "secret", _letters(entity, draw, small="abcdef"))
         .when(kind == "ip", F.array_join(octets, "."))
-        .when(kind == "given", given)
+        .when(kind == "given", _given_name(script, gender, draw))
         .otherwise(F.concat(prefix, _letters(F.substring(entity, F.length(prefix) + 1, F.length(entity)), draw)))
     )
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Each mention in ``docs`` (``id``, ``version``, ``text``): ``place``, ``entity``, ``kind`` and ``gender``.
+    """Each entity in ``docs`` (``id``, ``version``, ``text``) with its ``kind`` and ``gender``.
 
-    A name's gender comes from the title before it. A name word that another one follows is a
-    given name; given names may share a surrogate, surnames may not.
+    ``place`` numbers the mentions of a text. A name is one mention with an entity per word,
+    numbered by ``part``; ``lead`` and ``tail`` are the characters around the word that stay. The
+    last word is the surname, a single letter an initial, and the others are given names. A name's
+    gender comes from the title before it.
     """
     found = docs.select("id", "version", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where("size(found) > 0")
     found = found.withColumn("between", F.split("text", ANY, -1)).drop("text").distinct()
-    each = found.select("id", "version", "found", "between", F.posexplode("found").alias("place", "entity"))
-    before, after = F.element_at("between", F.col("place") + 1), F.element_at("between", F.col("place") + 2)
-    kind = _kind(F.col("entity"))
-    is_name = kind == "name"
-    follows = F.col("place") + 1 < F.size("found")
-    title = F.when(before == " ", F.element_at("between", F.greatest(F.col("place"), F.lit(1)))).otherwise(before)
+    each = found.select("id", "version", "between", F.posexplode("found").alias("place", "mention"))
+    mention, is_name = F.col("mention"), F.col("type") == "name"
+    title = F.element_at("between", F.col("place") + 1)
     gender = F.when(title.rlike(rf"(?:^|[^\p{{L}}])(?:{'|'.join(MALE_TITLES)})\.? $"), "male").otherwise("female")
-    is_given = is_name & (before != " ") & (after == " ") & follows
+    each = each.withColumn("type", _kind(mention)).select(
+        "id",
+        "version",
+        "place",
+        "type",
+        F.when(is_name, gender).otherwise("").alias("gender"),
+        F.when(is_name, F.split(mention, NAME_PART, -1)).otherwise(F.array(F.lit(""), F.lit(""))).alias("around"),
+        F.when(is_name, F.size(F.regexp_extract_all(F.substring_index(mention, " ", -1), F.lit(NAME_PART), F.lit(0)))).otherwise(1).alias("n_last"),
+        F.when(is_name, F.regexp_extract_all(mention, F.lit(NAME_PART), F.lit(0))).otherwise(F.array(mention)).alias("parts"),
+    )
+    each = each.select("*", F.posexplode("parts").alias("part", "entity"))
+    is_last = F.col("part") == F.size("parts") - 1
+    kind = F.when(F.length("entity") == 1, "initial").when(F.col("part") < F.size("parts") - F.col("n_last"), "given").otherwise("name")
     return each.select(
         "id",
         "version",
         "place",
+        "part",
         "entity",
-        F.when(is_given, "given").otherwise(kind).alias("kind"),
-        F.when(is_name, gender).otherwise("").alias("gender"),
+        F.when(is_name, kind).otherwise(F.col("type")).alias("kind"),
+        "gender",
+        F.element_at("around", F.col("part") + 1).alias("lead"),
+        F.when(is_last, F.element_at("around", -1)).otherwise("").alias("tail"),
     )
 
 
@@ -149,8 +194,9 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``gender``, ``entity`` and its ``surrogate`` for distinct entities.
 
     Emails that differ in case only are one entity. A surrogate that equals another entity's, or
-    an entity of the data, is drawn again until none is left. Names get one letter more for
-    every ten draws, so that short ones can't run out.
+    an entity of the data, is drawn again until none is left. Surnames get one letter more for
+    every ten draws, so that short ones can't run out. Given names may share a surrogate. Initials are
+    exchanged among the letters of their alphabet.
     """
     entities = stored(entities.select("kind", F.when(F.col("kind") == "given", F.col("gender")).otherwise("").alias("gender"), "entity").distinct(), "entities")
     canonical = F.when(F.col("kind") == "email", F.lower("entity")).otherwise(F.col("entity"))
@@ -160,12 +206,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     while True:
         draw = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", F.lit(str(rounds))), 256)
         longer = F.when(F.col("kind") == "name", F.concat("entity", F.lit("a" * (rounds // 10)))).otherwise(F.col("entity"))
-        drawn = stored(waiting.withColumn("surrogate", _surrogate(F.col("kind"), longer, F.col("gender"), draw)), "drawn")
-        winners = drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))
+        surrogate = _surrogate(F.col("kind"), longer, F.col("gender"), draw)
+        surrogate = F.when(F.col("kind") == "initial", _initial(F.col("entity"), key)).otherwise(surrogate)
+        drawn = stored(waiting.withColumn("surrogate", surrogate), "drawn")
+        winners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("entity", "gender")).alias("first")).select("kind", "surrogate", "first.*")
         free = winners.join(entities.select(F.col("entity").alias("surrogate")).distinct(), "surrogate", "left_anti")
         if taken is not None:
             free = free.join(taken, ["kind", "surrogate"], "left_anti")
-        good = drawn.where("kind = 'given'").unionByName(drawn.where("kind != 'given'").join(free, ["kind", "surrogate", "entity"], "left_semi"))
+        good = drawn.where("kind in ('initial', 'given')").unionByName(drawn.where("kind not in ('initial', 'given')").join(free, ["kind", "surrogate", "entity", "gender"], "left_semi"))
         good = stored(good, "surrogates")
         done.append(good)
         waiting = stored(drawn.join(good, ["kind", "gender", "entity"], "left_anti").drop("surrogate"), "clashes")
@@ -177,8 +225,17 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     return named.join(every, ["kind", "gender", "canonical"]).drop("canonical")
 
 
+def _repeated_names(part: Column, names: Column) -> Column:
+    """A part of a text with the words that are keys of ``names`` replaced by their values."""
+    words = F.concat(F.regexp_extract_all(part, F.lit(NAME_PART), F.lit(0)), F.array(F.lit("")))
+    return F.array_join(F.zip_with(F.split(part, NAME_PART, -1), words, lambda gap, word: F.concat(gap, F.coalesce(names[word], word))), "")
+
+
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with surrogates in ``text_col``, and ``n_entities``, the mentions replaced.
+    """``docs`` with surrogates in ``text_col``, and ``n_entities``, the entities replaced.
+
+    Each word of a name counts as an entity. Words of a name that follows a title are replaced in
+    the whole document where they are spelled the same, also where they mean something else.
 
     All columns of ``docs`` are kept; one that is called ``n_entities`` is replaced. Text outside the
     entities stays as it is. A null text stays null and has no entity. Null ids and repeated
@@ -189,12 +246,27 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     mentions = stored(find_entities(keyed.select("id", "version", F.col("doc")[text_col].cast("string").alias("text"))), "mentions")
     surrogates = assign_surrogates(mentions, key).withColumnRenamed("gender", "of_gender")
     named = mentions.withColumn("of_gender", F.when(F.col("kind") == "given", F.col("gender")).otherwise("")).join(surrogates, ["kind", "of_gender", "entity"])
-    by_text = named.groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new")
+    is_word = F.col("kind").isin("name", "given")
+    by_place = named.groupBy("id", "version", "place").agg(
+        F.sort_array(F.collect_list(F.struct("part", F.concat("lead", "surrogate", "tail").alias("new")))).alias("parts"),
+        F.collect_list(F.when(is_word, F.struct("entity", (F.col("kind") == "given").alias("given"), "surrogate"))).alias("words"),
+    )
+    by_text = by_place.groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version")).agg(
+        F.sort_array(F.collect_list(F.struct("place", F.array_join("parts.new", "").alias("surrogate")))).alias("new"),
+        F.sum(F.size("parts")).cast("int").alias("n_found"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words"),
     )
-    joined = keyed.join(stored(by_text, "replacements"), F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
-    old = F.col("doc")[text_col].cast("string")
-    parts = F.zip_with(F.split(old, ANY, -1), F.col("new"), lambda part, new: F.concat(part, F.coalesce(new["surrogate"], F.lit(""))))
+    first = F.filter("words", lambda word, k: (k == 0) | (F.get("words", k - 1)["entity"] != word["entity"]))
+    names = F.map_from_entries(F.transform(first, lambda word: F.struct(word["entity"], word["surrogate"])))
+    by_text = stored(by_text.withColumn("names", names).drop("words"), "replacements")
+    joined = keyed.join(by_text, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
+
+    old, has_names = F.col("doc")[text_col].cast("string"), F.size("names") > 0
+    between = F.split(old, ANY, -1)
+    renamed = F.when(has_names, F.transform(between, lambda part: _repeated_names(part, F.col("names")))).otherwise(between)
+    parts = F.zip_with(renamed, F.col("new"), lambda part, new: F.concat(part, F.coalesce(new["surrogate"], F.lit(""))))
     changed = F.when(F.col("new").isNull(), old).otherwise(F.array_join(parts, ""))
+    again = F.flatten(F.transform(between, lambda part: F.regexp_extract_all(part, F.lit(NAME_PART), F.lit(0))))
+    n_again = F.when(has_names, F.size(F.filter(again, lambda word: F.map_contains_key("names", word)))).otherwise(0)
     columns = [changed.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_entities"]
-    return joined.select(*columns, F.when(F.col("new").isNull(), 0).otherwise(F.size("new")).alias("n_entities"))
+    return joined.select(*columns, F.when(F.col("new").isNull(), 0).otherwise(F.col("n_found") + n_again).alias("n_entities"))

@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import uuid
 import zlib
 
@@ -264,6 +265,25 @@ def test_surrogates_keep_type_identity_and_the_rest(spark):
     assert [len(w) for w in words[11:15]] == [4] * 4 and all(int(o) < 256 for o in words[-1].split("."))
 
 
+def test_whole_names_and_their_repeats_are_replaced(spark):
+    """All names here are made up for the test."""
+    texts = {
+        "Mr J. Smith met Mr O'Brien.": "Smith Brien",
+        "Mr John Michael Smith and Mrs Anne-Marie Smith-Jones left": "John Michael Smith Anne Marie Jones",
+        "Mr John Smith came. Smith's friend paid, then John Smith went; Smithson stayed.": "John Smith",
+        "Herr Dr. Max von Braun und Frau Weber. Braun lacht.": "Max Braun Weber",
+        "Mr Smith Mrs J.R. Jones": "Smith Jones",
+    }
+    got = {r.doc_id: r for r in surrogates.pseudonymize(frame(spark, [(k, t, None, None) for k, t in enumerate(texts)]), "key").collect()}
+    for k, (text, names) in enumerate(texts.items()):
+        assert not set(re.findall(r"\w+", got[k].text)) & set(names.split())
+        assert re.sub(r"\w", "", got[k].text) == re.sub(r"\w", "", text)
+    words = re.findall(r"\w+", got[2].text)
+    assert words[1:3] == words[9:11] and words[2] == words[4] and words[-2:] == ["Smithson", "stayed"]
+    assert [got[k].n_entities for k in range(5)] == [3, 7, 5, 4, 4]
+    assert not got[0].text.startswith("Mr J.") and "O'" in got[0].text
+
+
 def test_many_short_names_stay_distinct(spark):
     names = [a + b for a in "ABCDEFGHIJ" for b in "abcdefghijklmnop"]
     entities = spark.createDataFrame([("name", "male", n) for n in names], "kind string, gender string, entity string")
