@@ -30,6 +30,12 @@ GIVEN_NAMES = {
     ("greek", "male"): ("Άρης", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος", "Πέτρος"),
     ("greek", "female"): ("Άννα", "Δήμητρα", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"),
 }
+#: Consonants, vowels, and male and female endings of further given names.
+SYLLABLES = {
+    "latin": ("bdfgklmnprstv", "aeiou", ("n", "r", "s", "k"), ("na", "la", "ra", "sa")),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу", ("н", "р", "с", "м"), ("на", "ла", "ра", "са")),
+    "greek": ("βγδζκλμνπρστ", "αειο", ("νος", "ρης", "λας", "κος"), ("να", "ρα", "λια", "κη")),
+}
 #: Letters that stand in for others of the same script.
 ALPHABETS = {"latin": "abcdefghijklmnoprstuvz", "cyrillic": "абвгдежзиклмнопрстуф", "greek": "αβγδεζηθικλμνξοπρστυφ"}
 
@@ -110,8 +116,8 @@ def _initial(letter: Column, key: str) -> Column:
     return F.translate(letter, old, new)
 
 
-def _given_name(script: Column, gender: Column, draw: Column) -> Column:
-    """A listed given name of a script and gender."""
+def _given_name(script: Column, gender: Column, draw: Column, rounds: int) -> Column:
+    """A given name of a script and gender: a listed one first, then ones made of ever more syllables."""
 
     def number(place: int) -> Column:
         return F.conv(F.substring(draw, place * 4 + 1, 4), 16, 10).cast("int")
@@ -122,11 +128,16 @@ def _given_name(script: Column, gender: Column, draw: Column) -> Column:
     given = F.lit(None).cast("string")
     for (name_script, name_gender), names in GIVEN_NAMES.items():
         chosen = one_of(names, 15)
+        if rounds:
+            consonants, vowels, *endings = SYLLABLES[name_script]
+            syllables = tuple(c + v for c in consonants for v in vowels)
+            parts = [one_of(syllables, k) for k in range(min(2 + rounds // 3, 15))]
+            chosen = F.initcap(F.concat(*parts, one_of(endings[name_gender == "female"], 15)))
         given = F.when((script == name_script) & (gender == name_gender), chosen).otherwise(given)
     return given
 
 
-def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column) -> Column:
+def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column, rounds: int) -> Column:
     """A replacement of the entity's type and format, chosen by a string of hex digits."""
     octets = F.transform(
         F.split(entity, r"\."),
@@ -145,7 +156,7 @@ def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column) -> Co
         F.when(kind == "email", F.concat(_letters(local, draw), F.lit("@"), host))
         .when(kind == "secret", _letters(entity, draw, small="abcdef"))
         .when(kind == "ip", F.array_join(octets, "."))
-        .when(kind == "given", _given_name(script, gender, draw))
+        .when(kind == "given", _given_name(script, gender, draw, rounds))
         .otherwise(F.concat(prefix, _letters(F.substring(entity, F.length(prefix) + 1, F.length(entity)), draw)))
     )
 
@@ -195,7 +206,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
     Emails that differ in case only are one entity. A surrogate that equals another entity's, or
     an entity of the data, is drawn again until none is left. Surnames get one letter more for
-    every ten draws, so that short ones can't run out. Given names may share a surrogate. Initials are
+    every ten draws, and given names more syllables, so that neither can run out. Initials are
     exchanged among the letters of their alphabet.
     """
     entities = stored(entities.select("kind", F.when(F.col("kind") == "given", F.col("gender")).otherwise("").alias("gender"), "entity").distinct(), "entities")
@@ -206,14 +217,14 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     while True:
         draw = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", F.lit(str(rounds))), 256)
         longer = F.when(F.col("kind") == "name", F.concat("entity", F.lit("a" * (rounds // 10)))).otherwise(F.col("entity"))
-        surrogate = _surrogate(F.col("kind"), longer, F.col("gender"), draw)
+        surrogate = _surrogate(F.col("kind"), longer, F.col("gender"), draw, rounds)
         surrogate = F.when(F.col("kind") == "initial", _initial(F.col("entity"), key)).otherwise(surrogate)
         drawn = stored(waiting.withColumn("surrogate", surrogate), "drawn")
         winners = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("entity", "gender")).alias("first")).select("kind", "surrogate", "first.*")
         free = winners.join(entities.select(F.col("entity").alias("surrogate")).distinct(), "surrogate", "left_anti")
         if taken is not None:
             free = free.join(taken, ["kind", "surrogate"], "left_anti")
-        good = drawn.where("kind in ('initial', 'given')").unionByName(drawn.where("kind not in ('initial', 'given')").join(free, ["kind", "surrogate", "entity", "gender"], "left_semi"))
+        good = drawn.where("kind = 'initial'").unionByName(drawn.where("kind != 'initial'").join(free, ["kind", "surrogate", "entity", "gender"], "left_semi"))
         good = stored(good, "surrogates")
         done.append(good)
         waiting = stored(drawn.join(good, ["kind", "gender", "entity"], "left_anti").drop("surrogate"), "clashes")

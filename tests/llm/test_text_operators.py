@@ -284,6 +284,13 @@ def test_whole_names_and_their_repeats_are_replaced(spark):
     assert not got[0].text.startswith("Mr J.") and "O'" in got[0].text
 
 
+def test_many_given_names_stay_distinct(spark):
+    """More made-up given names than are listed, in each script and gender."""
+    rows = [("given", gender, a + b + c) for gender in ("male", "female") for a in ("J", "Ж", "Θ") for b in "aeiouy" for c in "bcdfgh"]
+    got = surrogates.assign_surrogates(spark.createDataFrame(rows, "kind string, gender string, entity string"), "key").collect()
+    assert len(got) == len(rows) == len({r.surrogate for r in got})
+
+
 def test_many_short_names_stay_distinct(spark):
     names = [a + b for a in "ABCDEFGHIJ" for b in "abcdefghijklmnop"]
     entities = spark.createDataFrame([("name", "male", n) for n in names], "kind string, gender string, entity string")
