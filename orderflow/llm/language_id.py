@@ -103,16 +103,33 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: int
     return LanguageModel(languages, (scores * scale).astype(np.float32), bias * scale, accept)
 
 
+def texts_per_language(counts: list[int], sample_size: int) -> float:
+    """The most texts that each language may give so that all together give ``sample_size``."""
+    left = sample_size
+    for k, count in enumerate(sorted(counts)):
+        most = left / (len(counts) - k)
+        if count > most:
+            return most
+        left -= count
+    return float(max(counts, default=0))
+
+
 def train_language_model(labelled: DataFrame, sample_size: int = 4000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
     """Fit a model on about ``sample_size`` of the labelled texts, chosen by a hash of their ids.
 
-    The bound keeps training on one machine; each sampled text is used whole. Rows without a text or
+    The bound keeps training on one machine; each sampled text is used whole. Languages share the
+    sample evenly, and one with fewer texts than its part is taken whole, so that rare languages
+    are learned from tables of any size. Rows without a text or
     language are not used. Without any labelled text there is no model.
     """
     rows = labelled.select(F.xxhash64(F.lit(17), F.col(id_col)).alias("place"), F.col(text_col).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("text is not null and lang is not null")
-    share = min(1.0, sample_size / max(1, rows.select("lang").count()))
-    chosen = rows.where(F.shiftrightunsigned("place", 11) / F.lit(float(1 << 53)) < share)
+    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    most = texts_per_language(list(counts.values()), sample_size)
+    shares = F.create_map(*(F.lit(value) for lang, count in counts.items() for value in (lang, min(1.0, most / count))))
+    chosen = rows.where(F.shiftrightunsigned("place", 11) / F.lit(float(1 << 53)) < shares[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

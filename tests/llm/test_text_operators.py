@@ -243,6 +243,13 @@ def test_languages_on_held_out_texts(spark, rows):
     assert {r.lang_pred for r in language_id.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    """Made-up texts; three in two thousand are in the rare language."""
+    texts = [(k, "zoq zaq zuq" if k % 700 == 5 else ("the cat sat", "der hund lief")[k % 2], "rare" if k % 700 == 5 else ("en", "de")[k % 2], None) for k in range(2000)]
+    model = language_id.train_language_model(frame(spark, texts), sample_size=60)
+    assert model.languages == ["de", "en", "rare"]
+
+
 def test_surrogates_keep_type_identity_and_the_rest(spark):
     """All personal data here is made up for the test."""
     texts = [
