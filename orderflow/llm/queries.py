@@ -11,6 +11,7 @@ from orderflow.llm.archive import restore, write_archive
 from orderflow.llm.class_model import class_model_scores
 from orderflow.llm.decontaminate import contained_items
 from orderflow.llm.host_quality import host_quality
+from orderflow.llm.importance import resample
 from orderflow.llm.language_id import identify_languages, train_language_model
 from orderflow.llm.mixing import mix_sources, repetition_rates, source_sizes, tempered_weights
 from orderflow.llm.near_duplicates import near_duplicates
@@ -102,3 +103,8 @@ def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, sf_dir: str, key: str = "orderflow") -> DataFrame:
     """Documents with surrogates in place of personal data; pass a secret key of your own."""
     return pseudonymize(read_table(spark, sf_dir, "documents"), key)
+
+
+def draw_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weights of all documents by their resemblance to the benchmark, and the twentieth that is drawn."""
+    return resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
