@@ -1,6 +1,7 @@
 """Command line: run one job, or the full refresh, and write the result.
 
     spark-submit orderflow/cli.py job gold_daily_revenue <table folder> <output path>
+    spark-submit orderflow/cli.py stream <topic message table> <root> [--every 10]
     spark-submit orderflow/cli.py refresh <landing root> <store root> [--mode corrected] [--as-of 2026-07-01]
 
 The session comes from spark-submit (master, memory, spark.checkpoint.dir, warehouse).
@@ -29,6 +30,17 @@ def _jobs():
     return found
 
 
+def _stream(spark: SparkSession, messages: str, root: str, every: int | None) -> int:
+    from orderflow.sources.schemas import TOPIC_MESSAGE
+    from orderflow.streaming.bronze import messages_to_bronze
+    from orderflow.streaming.landing import stream_table
+
+    folder, _, name = messages.rstrip("/").rpartition("/")
+    if messages_to_bronze(spark, stream_table(spark, folder or ".", name, TOPIC_MESSAGE), root, every):
+        spark.streams.awaitAnyTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orderflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +53,10 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("store_root")
     refresh.add_argument("--mode", choices=["compat", "corrected"], default="compat")
     refresh.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="date that tenure is counted to; today by default")
+    stream = sub.add_parser("stream", help="land topic messages and load them into bronze tables")
+    stream.add_argument("messages", help="Parquet table of topic messages, a folder that grows or a file")
+    stream.add_argument("root")
+    stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running and look for new messages this often")
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
 
@@ -54,6 +70,8 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.name}")
         jobs[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
         return 0
+    if args.command == "stream":
+        return _stream(spark, args.messages, args.root, args.every)
     from orderflow.plans.refresh import DataCheckError, refresh_all
     from orderflow.sources.tables import TableStore
 

@@ -21,7 +21,7 @@ from orderflow.sources.schemas import (
 )
 from orderflow.plans import gold, silver
 from orderflow.sources.tables import checkpoint_root, path_exists
-from orderflow.streaming import landing, live
+from orderflow.streaming import bronze, landing, live
 from orderflow.streaming.silver_upserts import current_silver, silver_table, start_silver_upsert
 
 
@@ -64,6 +64,13 @@ def land_by_date(spark: SparkSession, root: str) -> DataFrame:
     return landing.read_landed_by_date(spark, f"{base}/out")
 
 
+def load_messages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages landed and loaded into typed bronze tables; every message with its table."""
+    base = run_folder(spark, "load_messages_to_bronze")
+    bronze.messages_to_bronze(spark, _stream(spark, root, "topic_messages", TOPIC_MESSAGE), base, files_per_batch=FILES_PER_BATCH)
+    return bronze.loaded_messages(spark, f"{base}/bronze", f"{base}/checkpoints/bronze")
+
+
 def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
