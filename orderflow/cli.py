@@ -2,6 +2,7 @@
 
     spark-submit orderflow/cli.py job gold_daily_revenue <table folder> <output path>
     spark-submit orderflow/cli.py stream <topic message table> <root> [--every 10]
+    spark-submit orderflow/cli.py update <landing root> <root>
     spark-submit orderflow/cli.py refresh <landing root> <store root> [--mode corrected] [--as-of 2026-07-01]
 
 The session comes from spark-submit (master, memory, spark.checkpoint.dir, warehouse).
@@ -57,6 +58,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("messages", help="Parquet table of topic messages, a folder that grows or a file")
     stream.add_argument("root")
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running and look for new messages this often")
+    update = sub.add_parser("update", help="bring bronze, silver and gold up to date from newly landed files")
+    update.add_argument("landing_root")
+    update.add_argument("root")
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
 
@@ -76,6 +80,11 @@ def main(argv: list[str] | None = None) -> int:
     from orderflow.sources.tables import TableStore
 
     try:
+        if args.command == "update":
+            from orderflow.streaming.incremental import refresh_new_files
+
+            refresh_new_files(spark, args.landing_root, args.root)
+            return 0
         refresh_all(spark, args.landing_root, TableStore(spark, args.store_root), as_of=args.as_of, mode=args.mode)
     except DataCheckError as exc:
         print(exc, file=sys.stderr)

@@ -10,7 +10,9 @@ from orderflow.functions.business import (
     customer_tier,
     days_between,
     ltv_score,
+    money_mean,
     percent,
+    rounded_ratio,
     visitor_id,
     whole_mean,
 )
@@ -33,7 +35,9 @@ __all__ = [
     "customer_tier",
     "days_between",
     "ltv_score",
+    "money_mean",
     "percent",
+    "rounded_ratio",
     "visitor_id",
     "whole_mean",
 ]

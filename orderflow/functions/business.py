@@ -78,9 +78,19 @@ def percent(part: Column | str, total: Column | str, otherwise: Column | None =
 def whole_mean(value: Column | str) -> Column:
     """Aggregate: the mean of whole numbers, rounded half away from zero once, as a double."""
     v = _col(value)
-    total, count = F.sum(v.cast("decimal(20,0)")), F.count(v).cast("decimal(20,0)")
-    size = F.call_function("div", F.lit(2) * F.abs(total) + count, F.lit(2) * count)
-    return F.when(F.count(v) > 0, (F.sign(total) * size).cast("double"))
+    return rounded_ratio(F.sum(v), F.count(v)).cast("double")
+
+
+def rounded_ratio(total: Column, count: Column) -> Column:
+    """A whole total divided by a count, rounded half away from zero once; NULL when the count is 0."""
+    t, n = total.cast("decimal(38,0)"), count.cast("decimal(20,0)")
+    size = F.call_function("div", F.lit(2) * F.abs(t) + n, F.lit(2) * n)
+    return F.when(n > 0, F.sign(t).cast("bigint") * size)
+
+
+def money_mean(total: Column | str, count: Column | str, dtype: str) -> Column:
+    """A sum of money divided by a count, rounded half away from zero once, to 2 places."""
+    return (rounded_ratio(_col(total) * 100, _col(count)).cast("decimal(20,0)") / 100).cast(dtype)
 
 
 def visitor_id(customer_id: Column | str, anonymous_id: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Gold layer: business aggregates over silver.
 
-Money sums and means are rounded half up to 2 places after aggregating. Means of
-money are taken over a widened decimal so they are exact (Spark would otherwise
-average narrow decimals through doubles); results are cast to the published types.
+Money sums and means are rounded half up to 2 places after aggregating. A mean is the exact
+sum divided by the count and rounded once (Spark's own average would round twice, or go
+through doubles); results are cast to the published types.
 
 "Revenue" means line totals here: of all orders in the daily table, and of the four
 revenue statuses in the product and customer tables.
@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import days_between, ltv_score, percent, utc_date, whole_mean
+from orderflow.functions import days_between, ltv_score, money_mean, percent, rounded_ratio, utc_date
 from orderflow.operators import attach_profile, latest_per_key, order_rollup, revenue_lines, stamp_layer, status_counts
 
 GOLD_STAMP = "_gold_timestamp"
@@ -24,20 +24,6 @@ PAYMENT_OUTCOMES = {"successful": "captured", "failed": "failed", "refunded": "r
 AS_OF = dt.date(2026, 7, 1)
 
 
-def exact_avg(c: str | Column) -> Column:
-    """Mean of a decimal column computed in exact decimal arithmetic."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.avg(col.cast("decimal(28,2)"))
-
-
-def exact_ratio(total: Column, count: Column) -> Column:
-    """A decimal total divided by a count, with the exact half-up rounding at 6 places that
-    Spark's decimal average applies; NULL when the count is 0."""
-    t = total.cast("decimal(38,2)")
-    n = count.cast("decimal(20,0)")
-    return F.when(n > 0, (t / n).cast("decimal(38,6)"))
-
-
 def _round_money(c: Column, dtype: str) -> Column:
     return F.round(c, 2).cast(dtype)
 
@@ -48,48 +34,72 @@ def daily_revenue(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame
     All statuses count. Header amounts are summed once per line, as established.
     Orders are rolled up first, so each day's order count is a plain count.
     """
-    return _daily_from_orders(order_rollup(lines, once_per_order=False), now)
+    return daily_revenue_of(daily_sums(lines, once_per_order=False), now)
 
 
 def daily_revenue_corrected(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per order date with header amounts taken once per order (corrected lines)."""
-    return _daily_from_orders(order_rollup(lines, once_per_order=True), now)
+    return daily_revenue_of(daily_sums(lines, once_per_order=True), now)
+
+
+def daily_sums(lines: DataFrame, once_per_order: bool) -> DataFrame:
+    """Per order date, the sums and counts that its revenue row is made of."""
+    return order_rollup(lines, once_per_order).groupBy("order_date").agg(
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        *[f(c).alias(a) for c in ("tax", "shipping", "subtotal") for f, a in ((F.sum, c), (F.count, f"{c}_known"))],
+    )
 
 
-def _daily_from_orders(per_order: DataFrame, now: dt.datetime | None) -> DataFrame:
-    daily = per_order.groupBy("order_date").agg(
-        _round_money(F.sum("revenue"), "decimal(31,2)").alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
-        _round_money(F.avg("revenue"), "decimal(21,2)").alias("avg_order_value"),
-        _round_money(F.sum("tax"), "decimal(31,2)").alias("total_tax"),
-        _round_money(F.sum("shipping"), "decimal(31,2)").alias("total_shipping"),
-        _round_money(F.sum("subtotal"), "decimal(31,2)").alias("total_subtotal"),
+def daily_revenue_of(sums: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The revenue row of each date from its sums."""
+    headers = {c: F.when(F.col(f"{c}_known") > 0, F.col(c)) for c in ("tax", "shipping", "subtotal")}
+    daily = sums.select(
+        "order_date",
+        _round_money(F.col("revenue"), "decimal(31,2)").alias("total_revenue"),
+        F.col("orders").alias("total_orders"),
+        money_mean("revenue", "orders", "decimal(21,2)").alias("avg_order_value"),
+        *[_round_money(value, "decimal(31,2)").alias(f"total_{name}") for name, value in headers.items()],
     )
     return stamp_layer(daily, GOLD_STAMP, now)
 
 
+PRODUCT = ("product_id", "product_name", "category")
+
+
 def top_products(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Per (product_id, product_name, category) over revenue lines: units, revenue, orders, means.
 
-    Every product is listed; the order of stored rows is free. Lines are first summed
-    per (product, order), where they already sit together when partitioned by order,
-    so the distinct order count becomes a plain count after a single shuffle. Means
-    are exact: the sum over the count, rounded like Spark's decimal average.
+    Every product is listed; the order of stored rows is free.
     """
-    product = ["product_id", "product_name", "category"]
-    per_order = revenue_lines(lines).groupBy(*product, "order_id").agg(
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
-        F.sum("unit_price").alias("price_sum"),
-        F.sum(F.col("discount") * 100).alias("pct_sum"),
-        F.count(F.lit(1)).alias("n"),
+    return top_products_of(product_sums(lines), now)
+
+
+def product_sums(lines: DataFrame) -> DataFrame:
+    """Per product, the sums and counts over revenue lines that its row is made of.
+
+    Lines are first summed per (product, order), where they already sit together when
+    partitioned by order, so the distinct order count becomes a plain count after a single
+    shuffle.
+    """
+    values = {"units": "quantity", "revenue": "line_total", "prices": "unit_price", "discounts": "discount"}
+    per_order = revenue_lines(lines).groupBy(*PRODUCT, "order_id").agg(
+        *[f(c).alias(a) for name, c in values.items() for f, a in ((F.sum, name), (F.count, f"{name}_known"))]
+    )
+    return per_order.groupBy(*PRODUCT).agg(
+        F.count(F.lit(1)).alias("orders"), *[F.sum(f"{name}{end}").alias(f"{name}{end}") for name in values for end in ("", "_known")]
     )
-    out = per_order.groupBy(*product).agg(
-        F.sum("units").cast("bigint").alias("total_units_sold"),
-        _round_money(F.sum("revenue"), "decimal(21,2)").alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
-        _round_money(exact_ratio(F.sum("price_sum"), F.sum("n")), "decimal(11,2)").alias("avg_unit_price"),
-        _round_money(exact_ratio(F.sum("pct_sum"), F.sum("n")), "decimal(12,2)").alias("avg_discount_pct"),
+
+
+def top_products_of(sums: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The performance row of each product from its sums."""
+    out = sums.select(
+        *PRODUCT,
+        F.when(F.col("units_known") > 0, F.col("units")).cast("bigint").alias("total_units_sold"),
+        _round_money(F.col("revenue"), "decimal(21,2)").alias("total_revenue"),
+        F.col("orders").alias("total_orders"),
+        money_mean("prices", "prices_known", "decimal(11,2)").alias("avg_unit_price"),
+        money_mean(F.col("discounts") * 100, "discounts_known", "decimal(12,2)").alias("avg_discount_pct"),
     )
     return stamp_layer(out, GOLD_STAMP, now)
 
@@ -111,22 +121,26 @@ def customer_ltv(
     # per order first (no shuffle when lines are partitioned by order), then per customer
     per_order = rev.groupBy("customer_id", "order_id").agg(
         F.sum("line_total").alias("spent"),
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("lines"),
         F.min("_day").alias("first_day"),
         F.max("_day").alias("last_day"),
     )
-    metrics = per_order.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    sums = per_order.withColumn("orders", F.lit(1))
+    return customer_ltv_of(sums, customers, as_of, per_order_average, now)
+
+
+def customer_ltv_of(
+    sums: DataFrame, customers: DataFrame, as_of: dt.date, per_order_average: bool, now: dt.datetime | None = None
+) -> DataFrame:
+    """The value row of each customer from partial sums: ``orders``, ``spent`` and ``lines`` between ``first_day`` and ``last_day``."""
+    average = (F.sum("spent"), F.sum("orders" if per_order_average else "lines"))
+    metrics = sums.groupBy("customer_id").agg(
+        F.sum("orders").alias("total_orders"),
         _round_money(F.sum("spent"), "decimal(21,2)").alias("total_spent"),
-        _round_money(exact_ratio(F.sum("spent"), F.sum("n")), "decimal(11,2)").alias("avg_order_value"),
+        money_mean(*average, "decimal(11,2)").alias("avg_order_value"),
         F.min("first_day").alias("first_order_date"),
         F.max("last_day").alias("last_order_date"),
     )
-    if per_order_average:
-        metrics = metrics.withColumn(
-            "avg_order_value",
-            F.round(F.col("total_spent") / F.col("total_orders"), 2).cast("decimal(11,2)"),
-        )
     metrics = metrics.withColumn("days_as_customer", days_between("first_order_date", as_of))
     profile = customers.select("customer_id", "full_name", "email", "segment", "is_active", "signup_date")
     joined = attach_profile(metrics, profile)
@@ -149,23 +163,36 @@ def customer_ltv(
 
 
 def payment_summary(payments: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Per (payment_method, gateway), all statuses: counts, amounts, time and outcome rates.
+    """Per (payment_method, gateway), all statuses: counts, amounts, time and outcome rates."""
+    return payment_summary_of(payment_sums(payments), now)
+
+
+def payment_sums(payments: DataFrame) -> DataFrame:
+    """Per (payment_method, gateway), the sums and counts that its row is made of.
 
     payment_id is unique in silver, so the distinct count is a plain count.
     """
-    status = F.col("payment_status")
-    out = payments.groupBy("payment_method", "gateway").agg(
-        F.count("payment_id").alias("total_transactions"),
-        _round_money(F.sum("amount"), "decimal(21,2)").alias("total_amount"),
-        _round_money(exact_avg("amount"), "decimal(11,2)").alias("avg_amount"),
-        whole_mean("processing_time_ms").alias("avg_processing_time_ms"),
-        *status_counts(status, PAYMENT_OUTCOMES),
+    return payments.groupBy("payment_method", "gateway").agg(
+        F.count("payment_id").alias("transactions"),
+        F.sum("amount").alias("amount"),
+        F.sum("processing_time_ms").alias("time_ms"),
+        F.count("processing_time_ms").alias("times_known"),
+        *status_counts("payment_status", PAYMENT_OUTCOMES),
     )
-    out = out.withColumns(
-        {
-            "success_rate": percent("successful", "total_transactions"),
-            "failure_rate": percent("failed", "total_transactions"),
-        }
+
+
+def payment_summary_of(sums: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The summary row of each payment method and gateway from its sums."""
+    out = sums.select(
+        "payment_method",
+        "gateway",
+        F.col("transactions").alias("total_transactions"),
+        _round_money(F.col("amount"), "decimal(21,2)").alias("total_amount"),
+        money_mean("amount", "transactions", "decimal(11,2)").alias("avg_amount"),
+        rounded_ratio(F.col("time_ms"), F.col("times_known")).cast("double").alias("avg_processing_time_ms"),
+        *PAYMENT_OUTCOMES,
+        percent("successful", "transactions").alias("success_rate"),
+        percent("failed", "transactions").alias("failure_rate"),
     )
     return stamp_layer(out, GOLD_STAMP, now)
 

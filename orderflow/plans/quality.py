@@ -40,11 +40,12 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: (model, column_name, check, failures, passed).
 
     not_null failures are NULL rows; unique failures are distinct values occurring
-    more than once. Each model's not-null checks share one aggregate pass.
+    more than once. Each model's not-null checks share one aggregate pass. Models that
+    aren't given are left out.
     """
     frames = []
     by_model: dict[str, list[str]] = {}
-    for model, column in NOT_NULL_CHECKS:
+    for model, column in (check for check in NOT_NULL_CHECKS if check[0] in models):
         by_model.setdefault(model, []).append(column)
     for model, columns in by_model.items():
         rep = null_count_report(models[model], model, columns)
@@ -57,7 +58,7 @@ def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
                 "passed",
             )
         )
-    for model, column in UNIQUE_CHECKS:
+    for model, column in (check for check in UNIQUE_CHECKS if check[0] in models):
         rep = repeated_value_report(models[model], model, column)
         frames.append(
             rep.select(

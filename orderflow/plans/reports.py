@@ -97,13 +97,12 @@ def tier_breakdown(dim: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     all_customers = F.sum("customers").over(everything)
     all_spend = F.sum("total_spent").over(everything)
-    spend_share = F.round(F.col("total_spent") * 100 / all_spend, 2).cast("double")
     return per_tier.select(
         "customer_tier",
         "customers",
         "total_spent",
         percent("customers", all_customers).alias("customer_share_pct"),
-        F.when(all_spend != 0, spend_share).otherwise(F.lit(0.0)).alias("spend_share_pct"),
+        percent(F.col("total_spent") * 100, all_spend * 100).alias("spend_share_pct"),
     )
 
 

@@ -3,7 +3,7 @@ WITH r AS (
     SELECT * FROM silver_orders WHERE status IN ('confirmed', 'processing', 'shipped', 'delivered')
 ), m AS (
     SELECT customer_id, count(DISTINCT order_id) AS total_orders, round(sum(line_total), 2) AS total_spent,
-           CAST(((2 * sum(CAST(line_total * 100 AS hugeint)) * 10000 + count(*)) // (2 * count(*)) + 5000) // 10000 AS decimal(38,0)) / 100 AS avg_order_value,
+           CAST((2 * sum(CAST(line_total * 100 AS hugeint)) + count(*)) // (2 * count(*)) AS decimal(38,0)) / 100 AS avg_order_value,
            min(CAST(event_time AS date)) AS first_order_date, max(CAST(event_time AS date)) AS last_order_date
     FROM r GROUP BY 1
 )

@@ -6,7 +6,7 @@ WITH r AS (
            min(CAST(event_time AS date)) AS first_order_date, max(CAST(event_time AS date)) AS last_order_date
     FROM r GROUP BY 1
 ), a AS (
-    SELECT *, CAST(((2 * CAST(total_spent * 100 AS hugeint) * 10000 + total_orders) // (2 * total_orders) + 5000) // 10000 AS decimal(38,0)) / 100 AS avg_order_value
+    SELECT *, CAST((2 * CAST(total_spent * 100 AS hugeint) + total_orders) // (2 * total_orders) AS decimal(38,0)) / 100 AS avg_order_value
     FROM m
 )
 SELECT a.customer_id, total_orders, total_spent, avg_order_value, first_order_date, last_order_date,

@@ -10,9 +10,9 @@ WITH g AS (
     FROM silver_payments GROUP BY 1, 2
 )
 SELECT payment_method, gateway, n AS total_transactions, round(amt, 2) AS total_amount,
-       CAST(((2 * cents * 10000 + n) // (2 * n) + 5000) // 10000 AS decimal(38,0)) / 100 AS avg_amount,
-       CAST(((2 * ms * 10000 + n_ms) // (2 * n_ms) + 5000) // 10000 AS double) AS avg_processing_time_ms,
+       CAST((2 * cents + n) // (2 * n) AS decimal(38,0)) / 100 AS avg_amount,
+       CAST((2 * ms + n_ms) // (2 * n_ms) AS double) AS avg_processing_time_ms,
        successful, failed, refunded, disputed,
-       CAST(((2 * successful * 100 * 1000000 + n) // (2 * n) + 5000) // 10000 AS double) / 100 AS success_rate,
-       CAST(((2 * failed * 100 * 1000000 + n) // (2 * n) + 5000) // 10000 AS double) / 100 AS failure_rate
+       CAST((2 * successful * 10000 + n) // (2 * n) AS double) / 100 AS success_rate,
+       CAST((2 * failed * 10000 + n) // (2 * n) AS double) / 100 AS failure_rate
 FROM g

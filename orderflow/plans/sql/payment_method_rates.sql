@@ -9,6 +9,6 @@ WITH t AS (
     FROM t GROUP BY 1
 )
 SELECT payment_method, uses, successful, failed,
-       CAST(((2 * successful * 100 * 1000000 + uses) // (2 * uses) + 5000) // 10000 AS double) / 100 AS success_rate,
-       CAST(((2 * failed * 100 * 1000000 + uses) // (2 * uses) + 5000) // 10000 AS double) / 100 AS failure_rate
+       CAST((2 * successful * 10000 + uses) // (2 * uses) AS double) / 100 AS success_rate,
+       CAST((2 * failed * 10000 + uses) // (2 * uses) AS double) / 100 AS failure_rate
 FROM g

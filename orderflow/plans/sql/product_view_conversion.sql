@@ -9,5 +9,5 @@ WITH e AS (
     FROM e GROUP BY 1
 )
 SELECT *, CASE WHEN views > 0
-               THEN CAST(((2 * cart_adds * 100 * 1000000 + views) // (2 * views) + 5000) // 10000 AS double) / 100 END AS view_to_cart_pct
+               THEN CAST((2 * cart_adds * 10000 + views) // (2 * views) AS double) / 100 END AS view_to_cart_pct
 FROM g

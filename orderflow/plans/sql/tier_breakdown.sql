@@ -5,7 +5,7 @@ WITH t AS (
     SELECT *, sum(customers) OVER () AS all_c, sum(total_spent) OVER () AS all_s FROM t
 )
 SELECT customer_tier, customers, total_spent,
-       CAST(((2 * customers * 100 * 1000000 + all_c) // (2 * all_c) + 5000) // 10000 AS double) / 100 AS customer_share_pct,
+       CAST((2 * customers * 10000 + all_c) // (2 * all_c) AS double) / 100 AS customer_share_pct,
        CASE WHEN all_s = 0 THEN 0.0
-            ELSE CAST(((2 * CAST(total_spent * 100 AS hugeint) * 100 * 1000000 + CAST(all_s * 100 AS hugeint)) // (2 * CAST(all_s * 100 AS hugeint)) + 5000) // 10000 AS double) / 100 END AS spend_share_pct
+            ELSE CAST((2 * CAST(total_spent * 100 AS hugeint) * 10000 + CAST(all_s * 100 AS hugeint)) // (2 * CAST(all_s * 100 AS hugeint)) AS double) / 100 END AS spend_share_pct
 FROM a

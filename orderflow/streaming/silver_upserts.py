@@ -37,7 +37,8 @@ def silver_table(spark: SparkSession, entity: str, path: str, compact_every: int
     return UpsertTable(spark, path, merge, compact_every)
 
 
-def _prepare(entity: str):
+def newest_versions(entity: str):
+    """A function of a micro-batch and its id that gives the newest version of each key in it."""
     if entity == "orders":
 
         def prepare_orders(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -55,14 +56,17 @@ def _prepare(entity: str):
 
 def start_silver_upsert(entity: str, events: DataFrame, table: UpsertTable, checkpoint: str, **trigger):
     """Start the upsert stream of one silver table from a stream of raw events."""
-    return upsert_stream(events, table, checkpoint, _prepare(entity), **trigger)
+    return upsert_stream(events, table, checkpoint, newest_versions(entity), **trigger)
 
 
 def current_silver(entity: str, table: UpsertTable) -> DataFrame | None:
     """The silver table as kept by the stream (internal columns removed)."""
     rows = table.read()
-    if rows is None:
-        return None
+    return None if rows is None else silver_rows(entity, rows)
+
+
+def silver_rows(entity: str, rows: DataFrame) -> DataFrame:
+    """Rows of an upsert table in the columns of the silver table."""
     if entity == "orders":
         rows = rows.filter(F.col("line_no").isNotNull())
     return rows.select(*COLUMNS[entity])

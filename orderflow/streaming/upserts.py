@@ -82,8 +82,9 @@ class UpsertTable:
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
-    def _paths(self, upto: int | None) -> list[str]:
-        bases = [i for i in self._complete("base", "v=") if upto is None or i <= upto]
+    def _paths(self, upto: int | None, before: int | None = None) -> list[str]:
+        """Folders that make up the table as of batch ``upto``, from a base older than ``before``."""
+        bases = [i for i in self._complete("base", "v=") if (upto is None or i <= upto) and (before is None or i < before)]
         base = bases[-1] if bases else None
         paths = [f"{self.path}/base/v={base}"] if base is not None else []
         for i in self._complete("log", "batch="):
@@ -91,18 +92,25 @@ class UpsertTable:
                 paths.append(f"{self.path}/log/batch={i}")
         return paths
 
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The current table (as of batch ``upto`` when given), with its ``_version`` column."""
+    def read(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The current table (as of batch ``upto`` when given), with its ``_version`` column.
+
+        With ``only``, a DataFrame of some key columns, just the rows with those keys are merged.
+        """
         paths = self._paths(upto)
         if not paths:
             return None
-        return self.merge(self.spark.read.parquet(*paths))
+        rows = self.spark.read.parquet(*paths)
+        return self.merge(rows if only is None else rows.join(only, only.columns, "left_semi"))
 
     def compact(self, batch_id: int) -> None:
-        """Fold the base and the log up to ``batch_id`` into a new base."""
-        current = self.read(upto=batch_id)
-        if current is not None:
-            current.write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
+        """Fold the base and the log up to ``batch_id`` into a new base.
+
+        A repeated batch starts from the older base again, never from the one that it replaces.
+        """
+        paths = self._paths(batch_id, before=batch_id)
+        if paths:
+            self.merge(self.spark.read.parquet(*paths)).write.mode("overwrite").parquet(f"{self.path}/base/v={batch_id}")
 
 
 def upsert_stream(
