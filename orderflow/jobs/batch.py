@@ -7,11 +7,13 @@ store (``spark.sql.warehouse.dir``) and return the stored table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import union_all
-from orderflow.plans import attribution, clicks, gold, marts, quality, reports, silver
+from orderflow.plans import attribution, clicks, customers, fields, forecast, fulfilment, gold, marts, quality, reports, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
 from orderflow.sources.schemas import ENTITIES
 from orderflow.sources.tables import TableStore, read_table, warehouse_root
@@ -357,6 +359,49 @@ def buyers_without_profile(spark: SparkSession, root: str) -> DataFrame:
     return reports.buyers_without_profile(_silver_orders(spark, root), _silver_customers(spark, root))
 
 
+# ---------------------------------------------------------------- customers, demand and payments
+
+
+def customer_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a profile with its period of validity; stored as silver.customer_history."""
+    history = customers.customer_profile_history(_raw(spark, root, "customer_events"))
+    return _store(spark).overwrite(history, "silver", "customer_history")
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers that come back, and their spend, per month of the first order."""
+    return customers.customer_cohort_retention(_silver_orders_corrected(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products per buyer, from what is bought together; pairs stored as gold.product_similarity."""
+    lines = _silver_orders_corrected(spark, root)
+    similarity = _store(spark).overwrite(customers.product_similarity(lines), "gold", "product_similarity")
+    return customers.product_recommendations(lines, similarity)
+
+
+def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
+    """Time between order statuses per shipping method."""
+    return fulfilment.order_fulfilment_times(_raw(spark, root, "order_events"))
+
+
+def payment_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What each order owes against what was captured for it."""
+    return fulfilment.payment_settlement(_raw(spark, root, "order_events"), _raw(spark, root, "payment_events"))
+
+
+def demand_forecast(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2026, 1, 1), last: dt.date = dt.date(2026, 6, 16), days: int = 14
+) -> DataFrame:
+    """Units per product for the two weeks after the training dates, beside actual sales."""
+    return forecast.demand_forecast(_silver_orders_corrected(spark, root), first, last, days)
+
+
+def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and JSON types that each topic carries, and since when."""
+    return fields.topic_field_profile(_raw(spark, root, "topic_messages"))
+
+
 # ---------------------------------------------------------------- checks and audits
 
 

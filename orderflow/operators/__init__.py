@@ -17,7 +17,7 @@ from orderflow.operators.cleaning import (
     ITEM_FIELDS,
 )
 from orderflow.operators.dedup import latest_per_key
-from orderflow.operators.ranking import top_k, rank_all
+from orderflow.operators.ranking import top_k, top_k_per_group, rank_all
 from orderflow.operators.checks import null_count_report, repeated_value_report, union_all
 from orderflow.operators.sessions import sessionize
 
@@ -42,6 +42,7 @@ __all__ = [
     "ITEM_FIELDS",
     "latest_per_key",
     "top_k",
+    "top_k_per_group",
     "rank_all",
     "null_count_report",
     "repeated_value_report",

@@ -23,3 +23,9 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
     """Every row with a 1-based rank by ``order``; meant for small summary tables."""
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The k first rows of each group by ``order`` with a 1-based rank; cut down before the shuffle."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
