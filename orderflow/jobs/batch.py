@@ -8,6 +8,7 @@ store (``spark.sql.warehouse.dir``) and return the stored table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from orderflow.operators import union_all
 from orderflow.plans import attribution, clicks, customers, fields, forecast, fulfilment, gold, marts, quality, reports, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
 from orderflow.sources.schemas import ENTITIES
-from orderflow.sources.tables import TableStore, read_table, warehouse_root
+from orderflow.sources.tables import TableStore, checkpoint_root, read_table, warehouse_root
 from orderflow.streaming.messages import encode_events as encode_table
 
 
@@ -31,20 +32,20 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def _silver_orders(spark, root):
-    return silver.clean_orders(_raw(spark, root, "order_events"))
+def _silver_orders(spark, root, whole=True):
+    return silver.clean_orders(_raw(spark, root, "order_events"), whole=whole)
 
 
-def _silver_orders_corrected(spark, root):
-    return silver.clean_orders_corrected(_raw(spark, root, "order_events"))
+def _silver_orders_corrected(spark, root, whole=True):
+    return silver.clean_orders_corrected(_raw(spark, root, "order_events"), whole=whole)
 
 
-def _silver_payments(spark, root):
-    return silver.clean_payments(_raw(spark, root, "payment_events"))
+def _silver_payments(spark, root, whole=True):
+    return silver.clean_payments(_raw(spark, root, "payment_events"), whole=whole)
 
 
-def _silver_customers(spark, root):
-    return silver.clean_customers(_raw(spark, root, "customer_events"))
+def _silver_customers(spark, root, whole=True):
+    return silver.clean_customers(_raw(spark, root, "customer_events"), whole=whole)
 
 
 def _silver_customers_corrected(spark, root):
@@ -96,30 +97,30 @@ def clean_clickstream(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue from silver lines (line-level header sums); stored as gold.daily_revenue."""
-    return _store(spark).overwrite(gold.daily_revenue(_silver_orders(spark, root)), "gold", "daily_revenue")
+    return _store(spark).overwrite(gold.daily_revenue(_silver_orders(spark, root, whole=False)), "gold", "daily_revenue")
 
 
 def gold_daily_revenue_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue with header amounts once per order, from corrected lines."""
-    return gold.daily_revenue_corrected(_silver_orders_corrected(spark, root))
+    return gold.daily_revenue_corrected(_silver_orders_corrected(spark, root, whole=False))
 
 
 def gold_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Product performance over revenue lines; stored as gold.top_products."""
-    return _store(spark).overwrite(gold.top_products(_silver_orders(spark, root)), "gold", "top_products")
+    return _store(spark).overwrite(gold.top_products(_silver_orders(spark, root, whole=False)), "gold", "top_products")
 
 
 def gold_top_products_corrected(spark: SparkSession, root: str) -> DataFrame:
     """Product performance over corrected revenue lines."""
-    return gold.top_products(_silver_orders_corrected(spark, root))
+    return gold.top_products(_silver_orders_corrected(spark, root, whole=False))
 
 
 def _ltv(spark, root, corrected: bool):
     if corrected:
-        lines = _silver_orders_corrected(spark, root)
+        lines = _silver_orders_corrected(spark, root, whole=False)
     else:
-        lines = _silver_orders(spark, root)
-    return gold.customer_ltv(lines, _silver_customers(spark, root), per_order_average=corrected)
+        lines = _silver_orders(spark, root, whole=False)
+    return gold.customer_ltv(lines, _silver_customers(spark, root, whole=False), per_order_average=corrected)
 
 
 def gold_customer_ltv(spark: SparkSession, root: str) -> DataFrame:
@@ -134,17 +135,17 @@ def gold_customer_ltv_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_payment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Payment outcomes per method and gateway; stored as gold.payment_summary."""
-    return _store(spark).overwrite(gold.payment_summary(_silver_payments(spark, root)), "gold", "payment_summary")
+    return _store(spark).overwrite(gold.payment_summary(_silver_payments(spark, root, whole=False)), "gold", "payment_summary")
 
 
 def recent_revenue_days(spark: SparkSession, root: str) -> DataFrame:
     """The latest ten days of daily revenue."""
-    return reports.recent_revenue_days(gold.daily_revenue(_silver_orders(spark, root)))
+    return reports.recent_revenue_days(gold.daily_revenue(_silver_orders(spark, root, whole=False)))
 
 
 def best_selling_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    return reports.best_selling_products(gold.top_products(_silver_orders(spark, root)))
+    return reports.best_selling_products(gold.top_products(_silver_orders(spark, root, whole=False)))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +155,7 @@ def top_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_ranking(spark: SparkSession, root: str) -> DataFrame:
     """All payment method and gateway pairs ranked by amount."""
-    return reports.payment_ranking(gold.payment_summary(_silver_payments(spark, root)))
+    return reports.payment_ranking(gold.payment_summary(_silver_payments(spark, root, whole=False)))
 
 
 # ---------------------------------------------------------------- marts
@@ -306,7 +307,7 @@ def payment_method_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and units per category."""
-    return reports.category_revenue(gold.top_products(_silver_orders(spark, root)))
+    return reports.category_revenue(gold.top_products(_silver_orders(spark, root, whole=False)))
 
 
 def restock_report(spark: SparkSession, root: str) -> DataFrame:
@@ -321,42 +322,42 @@ def stock_by_location(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_attempts_per_order(spark: SparkSession, root: str) -> DataFrame:
     """Payment attempts per order and how the latest ended."""
-    return reports.payment_attempts_per_order(_silver_payments(spark, root))
+    return reports.payment_attempts_per_order(_silver_payments(spark, root, whole=False))
 
 
 def stock_cover_days(spark: SparkSession, root: str) -> DataFrame:
     """Days of stock cover per product at the last 30 days' sales rate."""
-    return reports.stock_cover_days(_silver_orders_corrected(spark, root), _silver_inventory(spark, root))
+    return reports.stock_cover_days(_silver_orders_corrected(spark, root, whole=False), _silver_inventory(spark, root))
 
 
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
     """How fast stock turns per product and warehouse."""
-    return reports.inventory_turnover(_silver_orders_corrected(spark, root), _raw(spark, root, "inventory_events"))
+    return reports.inventory_turnover(_silver_orders_corrected(spark, root, whole=False), _raw(spark, root, "inventory_events"))
 
 
 def payment_latency_profile(spark: SparkSession, root: str) -> DataFrame:
     """Processing-time percentiles per gateway and payment status."""
-    return reports.payment_latency_profile(_silver_payments(spark, root))
+    return reports.payment_latency_profile(_silver_payments(spark, root, whole=False))
 
 
 def daily_revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue and orders per sales channel."""
-    return reports.daily_revenue_by_channel(_silver_orders_corrected(spark, root))
+    return reports.daily_revenue_by_channel(_silver_orders_corrected(spark, root, whole=False))
 
 
 def orders_without_payment(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned orders with no payment."""
-    return reports.orders_without_payment(_silver_orders_corrected(spark, root), _silver_payments(spark, root))
+    return reports.orders_without_payment(_silver_orders_corrected(spark, root, whole=False), _silver_payments(spark, root, whole=False))
 
 
 def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned payments whose order never arrived."""
-    return reports.orphan_payments(_silver_payments(spark, root), _raw(spark, root, "order_events"))
+    return reports.orphan_payments(_silver_payments(spark, root, whole=False), _raw(spark, root, "order_events"))
 
 
 def buyers_without_profile(spark: SparkSession, root: str) -> DataFrame:
     """Buyers with no cleaned profile."""
-    return reports.buyers_without_profile(_silver_orders(spark, root), _silver_customers(spark, root))
+    return reports.buyers_without_profile(_silver_orders(spark, root, whole=False), _silver_customers(spark, root, whole=False))
 
 
 # ---------------------------------------------------------------- customers, demand and payments
@@ -370,12 +371,12 @@ def customer_profile_history(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Customers that come back, and their spend, per month of the first order."""
-    return customers.customer_cohort_retention(_silver_orders_corrected(spark, root))
+    return customers.customer_cohort_retention(_silver_orders_corrected(spark, root, whole=False))
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Ten products per buyer, from what is bought together; pairs stored as gold.product_similarity."""
-    lines = _silver_orders_corrected(spark, root)
+    lines = _silver_orders_corrected(spark, root, whole=False)
     similarity = _store(spark).overwrite(customers.product_similarity(lines), "gold", "product_similarity")
     return customers.product_recommendations(lines, similarity)
 
@@ -394,7 +395,7 @@ def demand_forecast(
     spark: SparkSession, root: str, first: dt.date = dt.date(2026, 1, 1), last: dt.date = dt.date(2026, 6, 16), days: int = 14
 ) -> DataFrame:
     """Units per product for the two weeks after the training dates, beside actual sales."""
-    return forecast.demand_forecast(_silver_orders_corrected(spark, root), first, last, days)
+    return forecast.demand_forecast(_silver_orders_corrected(spark, root, whole=False), first, last, days)
 
 
 def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -406,13 +407,18 @@ def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _reporting_models(spark, root) -> dict[str, DataFrame]:
-    """Staging and mart models over silver tables that are built once, into the checkpoint folder."""
-    shared = {
-        "orders": _silver_orders(spark, root).checkpoint(),
-        "payments": _silver_payments(spark, root).checkpoint(),
-        "customers": _silver_customers(spark, root).checkpoint(),
-        "inventory": _silver_inventory(spark, root).checkpoint(),
+    """Staging and mart models over silver tables that are built once, into the checkpoint folder.
+
+    They are stored as Parquet, so that each check reads only its own columns.
+    """
+    store = TableStore(spark, f"{checkpoint_root(spark)}/quality_report/{uuid.uuid4().hex}")
+    built = {
+        "orders": _silver_orders(spark, root),
+        "payments": _silver_payments(spark, root),
+        "customers": _silver_customers(spark, root),
+        "inventory": _silver_inventory(spark, root),
     }
+    shared = {name: store.save(rows, "silver", name) for name, rows in built.items()}
     stg_ord = marts.stg_orders(shared["orders"])
     stg_pay = marts.stg_payments(shared["payments"])
     stg_cust = marts.stg_customers(shared["customers"])
@@ -456,9 +462,9 @@ def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
     """Raw and cleaned row counts per silver table."""
     return quality.row_count_audit(
         {
-            "orders": (_raw(spark, root, "order_events"), _silver_orders(spark, root)),
-            "payments": (_raw(spark, root, "payment_events"), _silver_payments(spark, root)),
-            "customers": (_raw(spark, root, "customer_events"), _silver_customers(spark, root)),
+            "orders": (_raw(spark, root, "order_events"), _silver_orders(spark, root, whole=False)),
+            "payments": (_raw(spark, root, "payment_events"), _silver_payments(spark, root, whole=False)),
+            "customers": (_raw(spark, root, "customer_events"), _silver_customers(spark, root, whole=False)),
             "inventory": (_raw(spark, root, "inventory_events"), _silver_inventory(spark, root)),
         }
     )
@@ -531,7 +537,7 @@ def traffic_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 def source_attribution_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily orders and revenue credited to the source of each buyer's last click."""
-    return attribution.source_attribution_daily(_silver_orders_corrected(spark, root), _raw(spark, root, "click_events"))
+    return attribution.source_attribution_daily(_silver_orders_corrected(spark, root, whole=False), _raw(spark, root, "click_events"))
 
 
 # ---------------------------------------------------------------- messages

@@ -13,6 +13,7 @@ a whole and keep the full event instant.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -154,6 +155,21 @@ CLICK_COLUMNS = (
 )
 
 
+# The columns that sales, payment and customer figures are made of. Rows that tie on every rule are
+# settled by these first, so figures come out the same without reading the other columns.
+FIGURES = {
+    "orders": ("customer_id", "status", "subtotal", "tax", "shipping_cost", "order_total", "channel"),
+    "payments": ("order_id", "payment_method", "payment_status", "amount", "gateway", "processing_time_ms"),
+    "customers": ("full_name", "email", "segment", "signup_date", "is_active"),
+}
+
+
+def _settled(df: DataFrame, figures: Sequence[str], whole: bool) -> list[Column]:
+    """Hashes that settle ties: by the figures, then, for ``whole`` rows, by the other columns."""
+    others = [c for c in df.columns if c not in figures]
+    return [F.xxhash64(*figures), *([F.xxhash64(*others)] if whole else [])]
+
+
 def _order_headers(raw: DataFrame) -> DataFrame:
     """Header rules shared by both order cleanings: required fields, casts, text, address."""
     kept = require_present(raw, ["order_id", "customer_id", "order_total"])
@@ -183,11 +199,12 @@ def _typed_items(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_orders(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True) -> DataFrame:
     """Order events -> one line per (order_id, product_id), newest line wins (compat).
 
     Two lines of one product in one order collapse into one (lowest item position
-    wins on equal times), and a line dropped by a newer version survives.
+    wins on equal times), and a line dropped by a newer version survives. Without ``whole``
+    only the columns in ``FIGURES`` and of the items are settled, for callers that use no others.
     """
     headers = _order_headers(raw)
     lines = _typed_items(explode_items(headers, position="_pos"))
@@ -199,7 +216,8 @@ def clean_orders(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     newest = latest_per_key(
         by_order,
         ["order_id", "product_id"],
-        [F.desc_nulls_last("event_time"), F.asc("_pos")],
+        [F.desc_nulls_last("event_time"), F.asc("_pos"), *[h.desc() for h in _settled(by_order, FIGURES["orders"] + ORDER_LINE, whole)]],
+        settle_ties=False,
     )
     return stamp_layer(newest.select(*ORDER_COLUMNS), SILVER_STAMP, now)
 
@@ -208,8 +226,7 @@ def version_of(*parts: Column) -> Column:
     """A version struct: the larger struct is the newer row.
 
     Each part is a Column ordered so that larger wins; NULL parts lose because each
-    is preceded by its own not-NULL flag. The struct ends with a hash of the row so
-    that rows tying on every rule still resolve the same way in batch and stream.
+    is preceded by its own not-NULL flag.
     """
     fields = []
     for i, p in enumerate(parts):
@@ -218,18 +235,19 @@ def version_of(*parts: Column) -> Column:
     return F.struct(*fields)
 
 
-def _with_version(df: DataFrame, *parts) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.withColumn("_version", version_of(*parts, row_hash))
+def _with_version(df: DataFrame, *parts: Column, figures: Sequence[str] = (), whole: bool = True) -> DataFrame:
+    """Add ``_version``, which ends with hashes, so that batch and stream settle ties alike."""
+    hashes = _settled(df, figures, whole) if figures else [F.xxhash64(*df.columns)]
+    return df.withColumn("_version", version_of(*parts, *hashes))
 
 
-def order_versions(raw: DataFrame) -> DataFrame:
+def order_versions(raw: DataFrame, whole: bool = True) -> DataFrame:
     """Valid order headers (with their items) tagged with a ``_version`` struct.
 
     Newer means a later event time, then more items; NULL times lose.
     """
     headers = require_range(_order_headers(raw), positive=["order_total"])
-    return _with_version(headers, F.col("event_time"), F.size("items"))
+    return _with_version(headers, F.col("event_time"), F.size("items"), figures=(*FIGURES["orders"], "items"), whole=whole)
 
 
 def order_version_lines(versions: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -259,19 +277,19 @@ def order_version_lines(versions: DataFrame, keep_empty: bool = False) -> DataFr
     return kept.select(*ORDER_COLUMNS, "line_no", "_version")
 
 
-def clean_orders_corrected(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_orders_corrected(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True) -> DataFrame:
     """Order events -> the lines of each order's newest valid version, keyed (order_id, line_no).
 
     Ties on time go to the version with the most items. Repeated products stay
     separate lines, and lines that exist only in older versions are gone.
     """
-    newest = latest_per_key(order_versions(raw), ["order_id"], [F.desc("_version")], settle_ties=False)
+    newest = latest_per_key(order_versions(raw, whole), ["order_id"], [F.desc("_version")], settle_ties=False)
     lines = order_version_lines(newest).drop("_version")
     stamped = stamp_layer(lines.select(*ORDER_COLUMNS, "line_no"), SILVER_STAMP, now)
     return stamped.select(*ORDER_COLUMNS, SILVER_STAMP, "line_no")
 
 
-def payment_versions(raw: DataFrame) -> DataFrame:
+def payment_versions(raw: DataFrame, whole: bool = True) -> DataFrame:
     """Valid, typed, flat payment rows tagged with a ``_version`` struct (later time wins)."""
     kept = require_present(raw, ["payment_id", "order_id", "amount"])
     typed = cast_columns(kept, {"amount": "decimal(10,2)", "processing_time_ms": "int"}).withColumn(
@@ -280,12 +298,12 @@ def payment_versions(raw: DataFrame) -> DataFrame:
     normal = normalize_text(typed, lower=["payment_status", "payment_method", "gateway"])
     valid = require_range(normal, positive=["amount"])
     flat = flatten_struct(valid, "billing_address", "billing_").select(*PAYMENT_COLUMNS)
-    return _with_version(flat, F.col("event_time"))
+    return _with_version(flat, F.col("event_time"), figures=FIGURES["payments"], whole=whole)
 
 
-def clean_payments(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_payments(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True) -> DataFrame:
     """Payment events -> one row per payment_id, the newest valid version."""
-    newest = latest_per_key(payment_versions(raw), ["payment_id"], [F.desc("_version")], settle_ties=False)
+    newest = latest_per_key(payment_versions(raw, whole), ["payment_id"], [F.desc("_version")], settle_ties=False)
     return stamp_layer(newest.select(*PAYMENT_COLUMNS), SILVER_STAMP, now)
 
 
@@ -307,7 +325,7 @@ def _customer_rows(raw: DataFrame) -> DataFrame:
     return flatten_struct(named, "address", "address_")
 
 
-def clean_customers(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def clean_customers(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True) -> DataFrame:
     """Profile events -> one row per customer, newest by event date (compat).
 
     The event time is kept as the date written in the text; same-day versions are
@@ -317,7 +335,8 @@ def clean_customers(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame
     newest = latest_per_key(
         rows,
         ["customer_id"],
-        [F.desc_nulls_last("_date"), F.desc_nulls_last("_instant")],
+        [F.desc_nulls_last("_date"), F.desc_nulls_last("_instant"), *[h.desc() for h in _settled(rows, FIGURES["customers"], whole)]],
+        settle_ties=False,
     )
     out = newest.withColumn("event_time", F.col("_date"))
     return stamp_layer(out.select(*CUSTOMER_COLUMNS), SILVER_STAMP, now)
@@ -326,7 +345,7 @@ def clean_customers(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame
 def customer_versions(raw: DataFrame) -> DataFrame:
     """Valid profile rows (event_time as the UTC instant) tagged with a ``_version`` struct."""
     rows = _customer_rows(raw).withColumn("event_time", F.col("_instant")).select(*CUSTOMER_COLUMNS)
-    return _with_version(rows, F.col("event_time"))
+    return _with_version(rows, F.col("event_time"), figures=FIGURES["customers"])
 
 
 def clean_customers_corrected(raw: DataFrame, now: dt.datetime | None = None) -> DataFrame:

@@ -98,6 +98,11 @@ class TableStore:
         self._register(layer, name, path)
         return self.read(layer, name)
 
+    def save(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+        """Store rows for this run's own use, without an entry in the catalog."""
+        df.write.format(self.fmt).mode("overwrite").save(self.path(layer, name))
+        return self.read(layer, name)
+
     def _overwrite_bucketed(
         self, df: DataFrame, layer: str, name: str, path: str, bucket_by: tuple[int, Sequence[str]]
     ) -> DataFrame:

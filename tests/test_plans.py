@@ -4,6 +4,7 @@ by cartesian product or nested loops, and newest-row choices plan a group limit.
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -49,4 +50,19 @@ def test_newest_row_choice_plans_a_group_limit(spark, clean, table):
 
 def test_quality_report_builds_silver_once(spark):
     plan = _plan(batch.quality_report(spark, data_dir("sf0.001")))
-    assert "ExistingRDD" in plan and "order_events" not in plan
+    assert "quality_report" in plan and "order_events" not in plan
+
+
+@pytest.mark.parametrize("name", ["gold_daily_revenue_corrected", "gold_customer_ltv_corrected", "gold_top_products_corrected", "row_count_audit", "recent_revenue_days"])
+def test_figures_read_no_address_or_promo_columns(spark, name):
+    read = re.findall(r"ReadSchema: (\S+)", getattr(batch, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString())
+    assert read and not any(column in schema for schema in read for column in ("address", "street", "promo_code", "phone", "card_last_four"))
+
+
+def test_figures_don_t_depend_on_unread_columns(spark):
+    """Rows that tie on time give the same figures whether or not whole rows are settled."""
+    for clean, table, name in ((silver.clean_orders, "order_events", "orders"), (silver.clean_orders_corrected, "order_events", "orders"), (silver.clean_payments, "payment_events", "payments"), (silver.clean_customers, "customer_events", "customers")):
+        raw = read_table(spark, data_dir("odd"), table)
+        columns = [*silver.FIGURES[name], "event_time", *(silver.ORDER_LINE if name == "orders" else ())]
+        whole, slim = (clean(raw, whole=w).select(*columns) for w in (True, False))
+        assert whole.exceptAll(slim).count() == 0 and slim.exceptAll(whole).count() == 0
