@@ -8,12 +8,14 @@ estimate is too high are rejected with the documents that fail the rules themsel
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from orderflow.llm.scratch import stored
 from orderflow.llm.words import hash_spans, spans, windows
@@ -89,17 +91,36 @@ def host_rates(documents: DataFrame) -> DataFrame:
     return hosts.withColumn("failure_rate", (failed + F.lit(strength * mean)) / (n + F.lit(strength)))
 
 
-def host_quality(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    host_col: str = "source",
-    min_words: int = 20,
-    max_repeat_percent: int = 30,
-    max_symbol_percent: int = 10,
-    max_dup_line_percent: int = 50,
-    max_failure_rate: float = 0.5,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Limits:
+    """What a text and its host may have at most, or at least."""
+
+    min_words: int = 20
+    max_repeat_percent: int = 30
+    max_symbol_percent: int = 10
+    max_dup_line_percent: int = 50
+    max_failure_rate: float = 0.5
+
+    def base_failed(self, of: Callable[[str], Column]) -> Column:
+        """Too short or too repetitive, by the measures that ``of`` gives."""
+        return (of("n_words") < self.min_words) | (100 * of("n_repeat_words") > self.max_repeat_percent * of("n_words"))
+
+    def noisy(self, of: Callable[[str], Column]) -> Column:
+        """Too many symbols or repeated lines."""
+        return (100 * of("n_symbols") > self.max_symbol_percent * of("n_words")) | (100 * of("n_dup_lines") > self.max_dup_line_percent * of("n_lines"))
+
+
+def _judged_hosts(docs: DataFrame, limits: Limits, id_col: str, text_col: str, host_col: str) -> tuple[DataFrame, DataFrame]:
+    """The measures of each document, and ``of_host`` with its ``failure_rate``."""
+    rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), F.col(text_col).cast("binary").alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    measured = rows.mapInPandas(_measured, f"id {id_type}, host string, " + ", ".join(f"{m} long" for m in [*MEASURES, "n_lines"]))
+    base_failed = limits.base_failed(F.col)
+    measured = stored(measured.withColumn("base_failed", base_failed).withColumn("failed", base_failed | limits.noisy(F.col)), "measured")
+    return measured, stored(host_rates(measured).select(F.col("host").alias("of_host"), "failure_rate"), "host-rates")
+
+
+def host_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits: float) -> DataFrame:
     """One row per document: its measures, ``base_failed``, ``kept`` and ``failure_rate``.
 
     ``base_failed`` marks documents with fewer than ``min_words`` words, or with more than
@@ -108,21 +129,36 @@ def host_quality(
     of its lines repeat an earlier one. It is kept if it passes all four rules and its host's
     shrunk rate of failures, by any rule, is at most ``max_failure_rate``. Null hosts are one host. A null
     text is empty and fails. Repeated rows are judged one by one, and columns of ``docs`` other
-    than the three named are ignored. An empty input gives an empty result.
+    than the three named are ignored. ``limits`` are those of ``Limits``. An empty input gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), F.col(text_col).cast("binary").alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    measured = rows.mapInPandas(_measured, f"id {id_type}, host string, " + ", ".join(f"{m} long" for m in [*MEASURES, "n_lines"]))
-    base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    noisy = (100 * F.col("n_symbols") > max_symbol_percent * F.col("n_words")) | (100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines"))
-    measured = stored(measured.withColumn("base_failed", base_failed).withColumn("failed", base_failed | noisy), "measured")
-
-    hosts = stored(host_rates(measured).select(F.col("host").alias("of_host"), "failure_rate"), "host-rates")
+    limits = Limits(**limits)
+    measured, hosts = _judged_hosts(docs, limits, id_col, text_col, host_col)
     judged = measured.join(hosts, F.col("host").eqNullSafe(F.col("of_host")), "left")
     return judged.select(
         F.col("id").alias(id_col),
         *MEASURES,
         "base_failed",
-        (~F.col("failed") & (F.col("failure_rate") <= max_failure_rate)).alias("kept"),
+        (~F.col("failed") & (F.col("failure_rate") <= limits.max_failure_rate)).alias("kept"),
         "failure_rate",
     )
+
+
+@F.pandas_udf(StructType([StructField(m, LongType()) for m in [*MEASURES, "n_lines"]]))
+def _measures(texts: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(*measure(text), len(filled_lines(text))) for text in texts], columns=[*MEASURES, "n_lines"])
+
+
+def good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits: float) -> DataFrame:
+    """The rows of ``docs`` that ``host_quality`` keeps, with all their columns.
+
+    Texts are measured a second time where they are, so that documents only meet the table of hosts
+    and no text is moved. Ids may be null or repeat; each row is judged by itself.
+    """
+    limits = Limits(**limits)
+    _, hosts = _judged_hosts(docs, limits, id_col, text_col, host_col)
+    good_hosts = hosts.where(F.col("failure_rate") <= limits.max_failure_rate).select("of_host")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), _measures(F.col(text_col).cast("binary")).alias("found"))
+    found = lambda name: F.col("found")[name]
+    good = rows.where(~(limits.base_failed(found) | limits.noisy(found)))
+    good = good.join(good_hosts, F.col("doc")[host_col].cast("string").eqNullSafe(F.col("of_host")), "left_semi")
+    return good.select("doc.*")

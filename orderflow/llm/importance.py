@@ -134,6 +134,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit("")))
     draw = (F.conv(F.substring(F.sha2(key, 256), 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     noise = F.floor(-GAIN_UNIT * F.log(-F.log(draw)))
+    weighed = stored(weighed, "weights")
     # A place is the partition's number followed by the row's number in it.
     placed = weighed.withColumn("score", F.col("weight") + noise).withColumn("able", F.col("n_words") >= min_words)
     placed = stored(placed.orderBy(F.desc("able"), F.desc("score"), "id").withColumn("place", F.monotonically_increasing_id()), "scores")

@@ -31,7 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -225,18 +225,19 @@ def _write(folder: str, tokenizer: str, end_id: int) -> Callable[[Iterator[pa.Re
     return write
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", order_by: Column | None = None) -> DataFrame:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", in_given_order: bool = False) -> DataFrame:
     """Encode whole texts into packed files under ``folder``; the files' manifest, in order.
 
-    Documents are written in the order of ``order_by`` (ascending ids by default), each followed by
-    ``end_id``. The manifest has one row per file: ``part`` and ``file`` give the order, then ``path``,
+    Documents are written by ascending ids, or ``in_given_order``, which moves no text. Each is followed
+    by ``end_id``. The manifest has one row per file: ``part`` and ``file`` give the order, then ``path``,
     ``n_docs``, ``n_ids`` and ``start``, the ids in all files before it. ``folder`` must be shared by all
     executors. A null text is empty. Rows with a null id are left out; repeated ids are
     separate documents. An empty input writes no file.
     """
-    rows = docs.select((order_by if order_by is not None else F.col(id_col)).alias("place"), F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    rows = rows.where("id is not null").repartitionByRange("place").sortWithinPartitions("place")
-    files = stored(rows.select("id", "text").mapInArrow(_write(folder, tokenizer, end_id), MANIFEST), "token-files")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
+    if not in_given_order:
+        rows = rows.repartitionByRange("id").sortWithinPartitions("id")
+    files = stored(rows.mapInArrow(_write(folder, tokenizer, end_id), MANIFEST), "token-files")
     before = Window.orderBy("part", "file").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 

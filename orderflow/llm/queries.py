@@ -90,6 +90,8 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("payload", 256).alias("payload_digest"),
         "record_type",
         "refers_to",
+        F.octet_length("record").cast("long").alias("record_bytes"),
+        F.sha2("record", 256).alias("record_digest"),
     )
 
 

@@ -21,6 +21,8 @@ from orderflow.llm.scratch import stored
 
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин", "κύριος")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "κυρία")
+#: Titles of people of any gender.
+OTHER_TITLES = ("Dr", "Prof", "Doctor", "Professor")
 #: Given names by script and gender.
 GIVEN_NAMES = {
     ("latin", "male"): ("Adam", "Ben", "Carl", "David", "Emil", "Felix", "Georg", "Hugo", "Ivan", "Jonas", "Leo", "Martin", "Noel", "Oscar", "Paul", "Simon"),
@@ -39,9 +41,9 @@ SYLLABLES = {
 #: Letters that stand in for others of the same script.
 ALPHABETS = {"latin": "abcdefghijklmnoprstuvz", "cyrillic": "абвгдежзиклмнопрстуф", "greek": "αβγδεζηθικλμνξοπρστυφ"}
 
-_TITLES = "|".join((*MALE_TITLES, *FEMALE_TITLES))
+_TITLES = "|".join((*MALE_TITLES, *FEMALE_TITLES, *OTHER_TITLES))
 _LETTER = r"[\p{L}\p{M}]"
-_NO_TITLE = rf"(?!(?:{_TITLES}|Dr|Prof)(?!{_LETTER}))"
+_NO_TITLE = rf"(?!(?:{_TITLES})(?!{_LETTER}))"
 _PARTICLES = r"(?:(?:von|van|vom|zum|zur|zu|der|den|del|della|des|dos|de|di|da|du|la|le|ter|ten|bin|ibn|y) |(?:Dr|Prof)\.? |al-|d['’])"
 _NAME_WORD = rf"{_PARTICLES}{{0,4}}(?:\p{{Lu}}['’])?{_NO_TITLE}\p{{Lu}}(?:{_LETTER}++|\.)?+"
 #: The words of a name that are replaced: not its particles, nor the O of O'Brien.
@@ -49,17 +51,26 @@ NAME_PART = rf"(?<!{_LETTER}){_NO_TITLE}\p{{Lu}}(?:{_LETTER}++|(?!['’]\p{{Lu}}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 #: Entity types and their patterns, tried in this order.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])",
     "access_key": r"(?<![\p{L}\p{N}])(?:AKIA|ASIA)[A-Z0-9]{16}(?![\p{L}\p{N}])",
     "ip": rf"(?<![\p{{L}}\p{{N}}.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\p{{L}}\p{{N}}]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(?\d{3}\)?[ .-]\d{3}[.-]\d{4})(?!\d)",
     "ssn": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "card": r"(?<![\p{L}\p{N}-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}-])(?:\d{13,19}|\d{4}(?: \d{4}){2} \d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5})(?![\p{L}\p{N}])",
     "name": rf"(?=\p{{Lu}}|{_PARTICLES})(?<=(?:^|[^\p{{L}}])(?:{_TITLES})\.? ){_NAME_WORD}(?:(?:[ -]|(?<=\.)){_NAME_WORD}){{0,8}}",
 }
 ANY = "(?:" + "|".join(PATTERNS.values()) + ")"
+#: Something that every entity has; texts without it need no closer look.
+SIGN = rf"[0-9@]|A[KS]IA|[a-f]{{32}}|[A-F]{{32}}|(?:{_TITLES})\.? "
+
+
+def _check_sum(number: Column) -> Column:
+    """The sum over the digits of a card number that is a multiple of ten if the number is valid."""
+    digits = F.regexp_extract_all(F.reverse(F.regexp_replace(number, r"\D", "")), F.lit("."), F.lit(0))
+    doubled = F.transform(digits, lambda digit, k: F.element_at(F.array(*map(F.lit, (0, 2, 4, 6, 8, 1, 3, 5, 7, 9))), digit.cast("int") + 1) * (k % 2) + digit.cast("int") * (1 - k % 2))
+    return F.aggregate(doubled, F.lit(0), lambda total, digit: total + digit)
 
 
 def _kind(entity: Column) -> Column:
@@ -73,7 +84,7 @@ def _kind(entity: Column) -> Column:
         .when(entity.rlike(r"^[A-Z]{2}\d{2}"), "iban")
         .when(entity.rlike(r"^\p{L}"), "name")
         .when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-        .when(F.length(digits).between(13, 19) & ~entity.startswith("+"), "card")
+        .when(F.length(digits).between(13, 19) & ~entity.startswith("+"), F.when(entity.rlike(r"\D") | (_check_sum(entity) % 10 == 0), "card").otherwise("number"))
         .otherwise("phone")
     )
 
@@ -152,8 +163,11 @@ def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column, round
     host = F.concat(_letters(F.lit("aaaaaaaa"), F.reverse(draw)), F.lit(".example.com"))
     prefix = F.regexp_extract(entity, r"^(\+\d{1,3}[ .-]|\+|AKIA|ASIA|[A-Z]{2}(?=\d))?", 1)
     script = F.when(entity.rlike(r"\p{IsCyrillic}"), "cyrillic").when(entity.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
+    card = F.concat(F.substring(_letters(entity, draw), F.lit(1), F.length(entity) - 1), F.lit("0"))
+    card = F.concat(F.substring(card, F.lit(1), F.length(card) - 1), F.pmod(-_check_sum(card), F.lit(10)).cast("string"))
     return (
-        F.when(kind == "email", F.concat(_letters(local, draw), F.lit("@"), host))
+        F.when(kind == "card", card)
+        .when(kind == "email", F.concat(_letters(local, draw), F.lit("@"), host))
         .when(kind == "secret", _letters(entity, draw, small="abcdef"))
         .when(kind == "ip", F.array_join(octets, "."))
         .when(kind == "given", _given_name(script, gender, draw, rounds))
@@ -162,19 +176,23 @@ def _surrogate(kind: Column, entity: Column, gender: Column, draw: Column, round
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Each entity in ``docs`` (``id``, ``version``, ``text``) with its ``kind`` and ``gender``.
+    """Each entity in ``docs`` (``id``, ``version``, ``text``, ``found``) with its ``kind`` and ``gender``.
 
     ``place`` numbers the mentions of a text. A name is one mention with an entity per word,
     numbered by ``part``; ``lead`` and ``tail`` are the characters around the word that stay. The
     last word is the surname, a single letter an initial, and the others are given names. A name's
-    gender comes from the title before it.
+    gender comes from the title before it, or else from the given name. Numbers in one piece that
+    can't be card numbers, by their check digit, are of the kind ``number`` and stay.
     """
-    found = docs.select("id", "version", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found")).where("size(found) > 0")
-    found = found.withColumn("between", F.split("text", ANY, -1)).drop("text").distinct()
+    found = docs.withColumn("between", F.split("text", ANY, -1)).drop("text").distinct()
     each = found.select("id", "version", "between", F.posexplode("found").alias("place", "mention"))
     mention, is_name = F.col("mention"), F.col("type") == "name"
     title = F.element_at("between", F.col("place") + 1)
-    gender = F.when(title.rlike(rf"(?:^|[^\p{{L}}])(?:{'|'.join(MALE_TITLES)})\.? $"), "male").otherwise("female")
+    gender = F.when(title.rlike(rf"(?:^|[^\p{{L}}])(?:{'|'.join(MALE_TITLES)})\.? $"), "male").when(title.rlike(rf"(?:^|[^\p{{L}}])(?:{'|'.join(FEMALE_TITLES)})\.? $"), "female")
+    known = {gender: [name for (_, g), names in GIVEN_NAMES.items() if g == gender for name in names] for gender in ("male", "female")}
+    given_name = F.regexp_extract(mention, NAME_PART, 0)
+    by_name = F.when(given_name.isin(known["male"]), "male").when(given_name.isin(known["female"]) | given_name.rlike("[aeаяαη]$"), "female").otherwise("male")
+    gender = F.coalesce(gender, by_name)
     each = each.withColumn("type", _kind(mention)).select(
         "id",
         "version",
@@ -248,36 +266,47 @@ def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     Each word of a name counts as an entity. Words of a name that follows a title are replaced in
     the whole document where they are spelled the same, also where they mean something else.
 
+    The texts are searched once. Documents without an entity are passed on as they are, and only
+    the others meet their surrogates. The key is part of the query plan, so keep event logs as safe as the key.
+
     All columns of ``docs`` are kept; one that is called ``n_entities`` is replaced. Text outside the
     entities stays as it is. A null text stays null and has no entity. Null ids and repeated
     rows are allowed, and an empty input gives an empty result.
     """
     text = F.col(text_col).cast("string")
-    keyed = docs.select(F.col(id_col).cast("string").alias("id"), F.xxhash64(text).alias("version"), F.struct(*docs.columns).alias("doc"))
-    mentions = stored(find_entities(keyed.select("id", "version", F.col("doc")[text_col].cast("string").alias("text"))), "mentions")
-    surrogates = assign_surrogates(mentions, key).withColumnRenamed("gender", "of_gender")
-    named = mentions.withColumn("of_gender", F.when(F.col("kind") == "given", F.col("gender")).otherwise("")).join(surrogates, ["kind", "of_gender", "entity"])
+    found = F.when(text.rlike(SIGN), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    keyed = docs.select(F.col(id_col).cast("string").alias("id"), F.xxhash64(text).alias("version"), F.struct(*docs.columns).alias("doc"), found.alias("found"))
+    keyed = stored(keyed, "searched")
+    plain, keyed = keyed.where("coalesce(size(found), 0) < 1"), keyed.where("size(found) > 0")
+    mentions = stored(find_entities(keyed.select("id", "version", F.col("doc")[text_col].cast("string").alias("text"), "found")), "mentions")
+    surrogates = assign_surrogates(mentions.where("kind != 'number'"), key).withColumnRenamed("gender", "of_gender")
+    named = mentions.withColumn("of_gender", F.when(F.col("kind") == "given", F.col("gender")).otherwise("")).join(surrogates, ["kind", "of_gender", "entity"], "left")
+    named = named.withColumn("surrogate", F.coalesce("surrogate", "entity"))
     is_word = F.col("kind").isin("name", "given")
     by_place = named.groupBy("id", "version", "place").agg(
         F.sort_array(F.collect_list(F.struct("part", F.concat("lead", "surrogate", "tail").alias("new")))).alias("parts"),
+        F.count_if(F.col("kind") != "number").alias("n_parts"),
         F.collect_list(F.when(is_word, F.struct("entity", (F.col("kind") == "given").alias("given"), "surrogate"))).alias("words"),
     )
     by_text = by_place.groupBy(F.col("id").alias("of_id"), F.col("version").alias("of_version")).agg(
         F.sort_array(F.collect_list(F.struct("place", F.array_join("parts.new", "").alias("surrogate")))).alias("new"),
-        F.sum(F.size("parts")).cast("int").alias("n_found"),
+        F.sum("n_parts").cast("int").alias("n_found"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("words")))).alias("words"),
     )
     first = F.filter("words", lambda word, k: (k == 0) | (F.get("words", k - 1)["entity"] != word["entity"]))
     names = F.map_from_entries(F.transform(first, lambda word: F.struct(word["entity"], word["surrogate"])))
     by_text = stored(by_text.withColumn("names", names).drop("words"), "replacements")
-    joined = keyed.join(by_text, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")), "left")
+    joined = keyed.join(by_text, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("version") == F.col("of_version")))
 
     old, has_names = F.col("doc")[text_col].cast("string"), F.size("names") > 0
     between = F.split(old, ANY, -1)
     renamed = F.when(has_names, F.transform(between, lambda part: _repeated_names(part, F.col("names")))).otherwise(between)
     parts = F.zip_with(renamed, F.col("new"), lambda part, new: F.concat(part, F.coalesce(new["surrogate"], F.lit(""))))
-    changed = F.when(F.col("new").isNull(), old).otherwise(F.array_join(parts, ""))
     again = F.flatten(F.transform(between, lambda part: F.regexp_extract_all(part, F.lit(NAME_PART), F.lit(0))))
     n_again = F.when(has_names, F.size(F.filter(again, lambda word: F.map_contains_key("names", word)))).otherwise(0)
-    columns = [changed.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_entities"]
-    return joined.select(*columns, F.when(F.col("new").isNull(), 0).otherwise(F.col("n_found") + n_again).alias("n_entities"))
+
+    def columns(new_text: Column) -> list[Column]:
+        return [new_text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns if c != "n_entities"]
+
+    changed = joined.select(*columns(F.array_join(parts, "")), (F.col("n_found") + n_again).alias("n_entities"))
+    return plain.select(*columns(old), F.lit(0).alias("n_entities")).unionByName(changed)

@@ -291,6 +291,19 @@ def test_whole_names_and_their_repeats_are_replaced(spark):
     assert not got[0].text.startswith("Mr J.") and "O'" in got[0].text
 
 
+def test_titles_of_any_gender_and_card_numbers(spark):
+    """All names and numbers here are made up for the test."""
+    texts = ["Dr. Alice Walker called", "Prof. Weber und Dr Adam Lee", "Order 1234567890123 and card 4111111111111111 86", "x@" + "a." * 20_000, "x@" + "a." * 20_000 + "a", "Mr " + "A" + "b" * 20_000]
+    got = {r.doc_id: r for r in surrogates.pseudonymize(frame(spark, [(k, t, None, None) for k, t in enumerate(texts)]), "key").collect()}
+    assert not {"Alice", "Walker", "Weber", "Adam", "Lee"} & set(re.findall(r"\w+", got[0].text + " " + got[1].text))
+    assert got[0].text.split()[1] in surrogates.GIVEN_NAMES["latin", "female"] and got[1].text.split()[4] in surrogates.GIVEN_NAMES["latin", "male"]
+    order, card, rest = re.findall(r"\d+", got[2].text)
+    assert (order, rest, got[2].n_entities) == ("1234567890123", "86", 1) and card != "4111111111111111"
+    digits = [int(d) for d in reversed(card)]
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    assert got[3].text.endswith(".example.com.") and got[4].n_entities == got[5].n_entities == 1
+
+
 def test_many_given_names_stay_distinct(spark):
     """More made-up given names than are listed, in each script and gender."""
     rows = [("given", gender, a + b + c) for gender in ("male", "female") for a in ("J", "Ж", "Θ") for b in "aeiouy" for c in "bcdfgh"]
