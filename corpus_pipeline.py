@@ -3,15 +3,18 @@
 Each stage takes (spark, docs, folder of tables) and returns the documents it leaves, with the
 columns of ``documents``; the last one describes the token files it has written. Every stage's result is
 stored before the next begins, so a lost executor never sets the work back by more than one stage.
+
+``doc_id`` must be unique and not null: near-duplicate and benchmark decisions are matched by it.
+Null texts fail the quality rules, other columns may be null, and an empty table passes through all stages.
+Documents are joined by shuffles, never by broadcasting ids, whose number grows with the corpus.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.llm.decontaminate import contained_items
-from orderflow.llm.host_quality import host_quality
+from orderflow.llm.host_quality import good_documents
 from orderflow.llm.near_duplicates import near_duplicates
 from orderflow.llm.packed_tokens import read_tokens, token_files
 from orderflow.llm.queries import END_ID, mix, tokenizer_path
@@ -21,12 +24,12 @@ from orderflow.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that fail the quality rules or come from a host that mostly fails."""
-    return docs.join(stored(host_quality(docs).where("kept").select("doc_id"), "good-quality"), "doc_id", "left_semi")
+    return good_documents(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return docs.join(stored(near_duplicates(docs).where("kept").select("doc_id"), "distinct"), "doc_id", "left_semi")
+    return docs.join(stored(near_duplicates(docs).where("kept").select("doc_id"), "distinct").hint("merge"), "doc_id", "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +46,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the mix as packed token files, and list the documents as the files hold them.
 
-    Documents are written in a random order in which the copies of one don't stand together.
+    The mix is in random order already, and is written in that order.
     """
-    order = F.xxhash64("doc_id", F.monotonically_increasing_id())
-    return read_tokens(token_files(docs, tokenizer_path(), END_ID, order_by=order)).withColumnRenamed("id", "doc_id")
+    return read_tokens(token_files(docs, tokenizer_path(), END_ID, in_given_order=True)).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
