@@ -5,7 +5,8 @@ Items are therefore partitioned by size, and for each partition every document i
 overlapping windows a few times as long as the items. A window that holds an item has a known
 least similarity to it, whatever the document's length, and the items that share a MinHash
 coordinate with a window are its candidates. A candidate is reported only if enough of its
-shingles are found in the whole document.
+shingles are found in the whole document. Items that are too short for a shingle, which is every
+item in a script without blanks, are looked up word for word.
 
 Documents are never shuffled. The items are the stated query set: they are taken in blocks
 of bounded size, and each block is searched in one pass over the documents.
@@ -13,9 +14,11 @@ of bounded size, and each block is searched in one pass over the documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,12 +31,44 @@ COORDINATES = 48
 SCHEMA = "id long, item_id long, n_shared long, n_item_shingles long, containment double"
 
 
+#: Characters of scripts that don't put blanks between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+_LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+def plain(text: bytes) -> str:
+    """A text with A-Z in lower case and one blank before, between and after its words."""
+    return f" {b' '.join(text.translate(_LOWER).split()).decode('utf-8', 'replace')} "
+
+
+class ShortItems:
+    """Exact search for items of a few words."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.owners: dict[str, list[int]] = {}
+        for item, text in items:
+            words = plain(text)
+            self.owners.setdefault(words.strip() if UNSPACED.search(words) else words, []).append(item)
+
+    def searcher(self) -> Callable[[bytes], list[int]]:
+        """A function that lists the items in a text."""
+        if not self.owners:
+            return lambda text: []
+        automaton = ahocorasick.Automaton()
+        for words, owners in self.owners.items():
+            automaton.add_word(words, tuple(owners))
+        automaton.make_automaton()
+        return lambda text: [item for owners in {owners for _, owners in automaton.iter(plain(text))} for item in owners]
+
+
 class ItemIndex:
     """MinHash coordinates of a block of items, by size partition."""
 
     def __init__(self, items: list[tuple[int, bytes]], width: int):
         self.width = width
-        self.items = [(item, shingles(words, width)) for item, text in items if len(words := word_hashes(text)) >= width]
+        hashed = [(item, text, word_hashes(text)) for item, text in items]
+        self.items = [(item, shingles(words, width)) for item, _, words in hashed if len(words) >= width]
+        self.short = ShortItems([(item, text) for item, text, words in hashed if 0 < len(words) < width])
         self.partitions: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         sizes = np.array([len(members).bit_length() for _, members in self.items], int)
         for size in np.unique(sizes):
@@ -72,9 +107,11 @@ class ItemIndex:
 
 def _search(index: ItemIndex, percent: int):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        short_items = index.short.searcher()
         for batch in batches:
             found = []
             for doc, text in zip(batch["id"], batch["text"]):
+                found += [(doc, item, 1, 1, 1.0) for item in short_items(text)]
                 runs = windows(word_hashes(text), index.width)
                 if not len(runs) or not len(near := index.candidates(runs)):
                     continue
@@ -119,8 +156,9 @@ def contained_items(
     An item is contained if at least ``percent`` % of its distinct ``width``-word shingles occur
     in the document; words are compared without regard to the case of A-Z. An item that stands
     in one passage is found with a probability above 0.9999; one whose words are spread over a
-    long document may be missed. Items of fewer than ``width`` words have no shingle and
-    match nothing. Null and blank texts, null ids and other columns are ignored. Repeated
+    long document may be missed. An item of fewer than ``width`` words counts as one
+    shingle and must stand in the document as it is, between blanks or text ends; in scripts without blanks
+    it may stand anywhere. So leave items out that are a common word, or they match every text with it. Null and blank texts, null ids and other columns are ignored. Repeated
     rows of either side give repeated results.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null and text is not null")

@@ -98,6 +98,14 @@ def test_benchmark_items_equal_brute_force(spark, rows):
     assert decontaminate.contained_items(frame(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    """Made-up questions: of a few words, and in scripts without blanks."""
+    items = [(1, "Who was\nfirst?"), (2, "地球到太阳有多远？"), (3, "ใครมาก่อน"), (4, " \t"), (5, "who was first?")]
+    docs = [(1, "He asked: WHO was  first? Nobody", None, None), (2, "问题是地球到太阳有多远？没有人知道", None, None), (3, "who was first?x", None, None), (4, "คำถามใครมาก่อนนะ", None, None), (5, None, None, None)]
+    got = decontaminate.contained_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.containment) for r in got.collect()} == {(1, 1, 1.0), (1, 5, 1.0), (2, 2, 1.0), (4, 3, 1.0)}
+
+
 def test_class_model_counts_equal_brute_force(spark, rows):
     held = F.col("doc_id") % 10 == 0
     got = {r.doc_id: r for r in class_model.class_model_scores(frame(spark, rows), held).collect()}
