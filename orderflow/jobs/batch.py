@@ -25,6 +25,11 @@ def _store(spark: SparkSession) -> TableStore:
     return TableStore(spark, warehouse_root(spark))
 
 
+def _own_store(spark: SparkSession, job: str) -> TableStore:
+    """Tables for one run of a job, under the shared checkpoint folder."""
+    return TableStore(spark, f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}")
+
+
 def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -376,7 +381,8 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Ten products per buyer, from what is bought together; pairs stored as gold.product_similarity."""
-    lines = _silver_orders_corrected(spark, root, whole=False)
+    lines = _silver_orders_corrected(spark, root, whole=False).select("customer_id", "order_id", "product_id", "status")
+    lines = _own_store(spark, "product_recommendations").save(lines, "silver", "purchases")
     similarity = _store(spark).overwrite(customers.product_similarity(lines), "gold", "product_similarity")
     return customers.product_recommendations(lines, similarity)
 
@@ -411,7 +417,7 @@ def _reporting_models(spark, root) -> dict[str, DataFrame]:
 
     They are stored as Parquet, so that each check reads only its own columns.
     """
-    store = TableStore(spark, f"{checkpoint_root(spark)}/quality_report/{uuid.uuid4().hex}")
+    store = _own_store(spark, "quality_report")
     built = {
         "orders": _silver_orders(spark, root),
         "payments": _silver_payments(spark, root),
