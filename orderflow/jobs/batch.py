@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import union_all
-from orderflow.plans import attribution, clicks, customers, fields, forecast, fulfilment, gold, marts, quality, reports, silver
+from orderflow.plans import alerts, attribution, clicks, customers, fields, forecast, fulfilment, gold, marts, quality, reports, sales, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
 from orderflow.sources.schemas import ENTITIES
 from orderflow.sources.tables import TableStore, checkpoint_root, read_table, warehouse_root
@@ -404,6 +404,38 @@ def demand_forecast(
     return forecast.demand_forecast(_silver_orders_corrected(spark, root, whole=False), first, last, days)
 
 
+def _profile_history(spark, root):
+    return customers.customer_profile_history(_raw(spark, root, "customer_events"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales for every subset of month, channel, category and segment; stored as gold.sales_cube."""
+    cube = sales.sales_cube(_silver_orders_corrected(spark, root, whole=False), _profile_history(spark, root))
+    return _store(spark).overwrite(cube, "gold", "sales_cube")
+
+
+def product_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, purchase cost at the time of sale and profit per product and month."""
+    return sales.product_profit(_silver_orders_corrected(spark, root, whole=False), _raw(spark, root, "inventory_events"))
+
+
+def abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    """Products that known customers left in their carts, with their email address."""
+    return sales.abandoned_carts(_raw(spark, root, "click_events"), _raw(spark, root, "order_events"), _profile_history(spark, root))
+
+
+def daily_metric_alerts(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2026, 1, 1), last: dt.date = dt.date(2026, 6, 30)
+) -> DataFrame:
+    """Days on which event counts, revenue or failed payments leave their usual range; stored as gold.metric_alerts."""
+    values = [alerts.events_per_day(e.table, _raw(spark, root, e.table)) for e in ENTITIES]
+    values.append(alerts.revenue_per_day(gold.daily_revenue_corrected(_silver_orders_corrected(spark, root, whole=False))))
+    values.append(alerts.failed_payments_per_day(_raw(spark, root, "payment_events")))
+    names = [*[e.table for e in ENTITIES], "total_revenue", "total_orders", "failed_payments"]
+    found = alerts.daily_metric_alerts(union_all(values), names, first, last)
+    return _store(spark).overwrite(found, "gold", "metric_alerts")
+
+
 def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Fields and JSON types that each topic carries, and since when."""
     return fields.topic_field_profile(_raw(spark, root, "topic_messages"))
