@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import union_all
-from orderflow.plans import alerts, attribution, clicks, customers, fields, forecast, fulfilment, gold, marts, quality, reports, sales, silver
+from orderflow.plans import alerts, attribution, clicks, customers, fields, forecast, fulfilment, gold, marts, privacy, quality, repairs, reports, sales, silver
 from orderflow.plans.contracts import decode_messages, validate_messages
+from orderflow.plans.refresh import DataCheckError
 from orderflow.sources.schemas import ENTITIES
 from orderflow.sources.tables import TableStore, checkpoint_root, read_table, warehouse_root
 from orderflow.streaming.messages import encode_events as encode_table
@@ -436,6 +437,22 @@ def daily_metric_alerts(
     return _store(spark).overwrite(found, "gold", "metric_alerts")
 
 
+def erase_customer_data(spark: SparkSession, root: str) -> DataFrame:
+    """Event tables without the personal data of deactivated customers; stored as bronze.erased_<table>.
+
+    Fails if one of their ids is left in a stored table.
+    """
+    raw = {name: _raw(spark, root, name) for name in ("order_events", "payment_events", "customer_events", "click_events")}
+    found = privacy.forgotten_customers(raw["customer_events"])
+    forgotten = _own_store(spark, "erase_customer_data").save(found, "silver", "pseudonyms")
+    store = _store(spark)
+    erased = {name: store.overwrite(rows, "bronze", f"erased_{name}") for name, rows in privacy.erase_customers(raw, forgotten).items()}
+    left = privacy.remaining_customers(erased, forgotten).collect()
+    if left:
+        raise DataCheckError([tuple(r) for r in left])
+    return privacy.personal_data(erased)
+
+
 def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Fields and JSON types that each topic carries, and since when."""
     return fields.topic_field_profile(_raw(spark, root, "topic_messages"))
@@ -586,6 +603,15 @@ def decode_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     return decode_messages(_raw(spark, root, "topic_messages"))
 
 
+def _store_checked(spark: SparkSession, checked: DataFrame) -> DataFrame:
+    store = _store(spark)
+    stored = store.overwrite(checked, "bronze", "contract_checks", partition_by=["is_valid"])
+    base = store.path("bronze", "contract_checks")
+    store.register_path("bronze", "quarantine", f"{base}/is_valid=false")
+    store.register_path("bronze", "valid_messages", f"{base}/is_valid=true")
+    return stored
+
+
 def validate_event_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Contract violations per raw topic message.
 
@@ -593,16 +619,25 @@ def validate_event_contracts(spark: SparkSession, root: str) -> DataFrame:
     (invalid messages with their violations) and bronze.valid_messages (valid messages,
     unchanged) are registered on the two partition folders, so no message is copied.
     """
-    checked = validate_messages(_raw(spark, root, "topic_messages"))
-    store = _store(spark)
-    stored = store.overwrite(checked, "bronze", "contract_checks", partition_by=["is_valid"])
-    base = store.path("bronze", "contract_checks")
-    store.register_path("bronze", "quarantine", f"{base}/is_valid=false")
-    store.register_path("bronze", "valid_messages", f"{base}/is_valid=true")
+    stored = _store_checked(spark, validate_messages(_raw(spark, root, "topic_messages")))
     # partition values come back as text
     return stored.select("topic", "msg_partition", "msg_offset", "violations", F.col("is_valid").cast("boolean"))
 
 
+def repair_quarantined_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Invalid messages with their safe repairs.
+
+    Repaired ones join bronze.valid_messages, with their first text in original_value; the others stay in
+    bronze.quarantine with the violations that remain.
+    """
+    own = _own_store(spark, "repair_quarantined_messages")
+    checked = own.save(validate_messages(_raw(spark, root, "topic_messages")), "bronze", "checked")
+    tried = own.save(repairs.repair_messages(checked.where("not is_valid")), "bronze", "tried")
+    after = tried.withColumnsRenamed({"violations_after": "violations", "repaired": "is_valid"})
+    _store_checked(spark, checked.where("is_valid").unionByName(after.drop("violations_before"), allowMissingColumns=True))
+    return tried.drop("msg_key", "original_value")
+
+
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
     """The five event tables as keyed topic messages."""
     frames = [encode_table(_raw(spark, root, e.table), e) for e in ENTITIES]

@@ -138,6 +138,18 @@ def streaming_click_counts(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def streaming_unpaid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders still unpaid a day after they were placed, from the order and payment streams."""
+    base = run_folder(spark, "streaming_unpaid_orders")
+    table = live.order_payment_table(spark, f"{base}/orders")
+    orders, payments = _stream(spark, root, "order_events", ORDER_EVENT), _stream(spark, root, "payment_events", PAYMENT_EVENT)
+    live.start_order_payments(orders, payments, table, f"{base}/checkpoint").awaitTermination()
+    result = live.unpaid_orders(table)
+    if result is None:
+        result = _empty(spark, "order_id string, customer_id string, order_total double, placed_at timestamp, paid_at timestamp")
+    return result
+
+
 def streaming_contract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Invalid topic messages routed to quarantine as they stream in."""
     base = run_folder(spark, "streaming_contract_quarantine")

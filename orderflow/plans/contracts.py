@@ -375,7 +375,7 @@ def parsed_value(messages: DataFrame, value: str = "msg_value") -> Column:
 def violations(topic: Column, v: Column) -> Column:
     """Sorted distinct violation codes of one message against its topic's contract.
 
-    Expects the per-path columns of ``_extracted`` next to ``v`` (see ``validate_messages``).
+    Expects the per-path columns of ``_extracted`` next to ``v`` (see ``with_violations``).
     """
     by_topic = None
     for name, contract in CONTRACTS.items():
@@ -385,15 +385,19 @@ def violations(topic: Column, v: Column) -> Column:
     return F.when(v.isNull(), F.array(F.lit("json:value"))).otherwise(checked)
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
-    """Each message with its contract violations and is_valid; the value is kept unchanged."""
+def with_violations(messages: DataFrame) -> DataFrame:
+    """Messages with all their columns and, in ``violations``, what breaks their topic's contract."""
     with_v = messages.withColumn("_v", parsed_value(messages))
     # extract each path once per message, then its type name, then evaluate the rules
     values = with_v.select("*", *_extracted(F.col("topic"), F.col("_v")))
     slots = [c for c in values.columns if c.startswith("_f_")]
     typed = values.select("*", *[F.schema_of_variant(F.col(c)).alias(c[:-2] + "_t") for c in slots])
-    checked = typed.withColumn("violations", violations(F.col("topic"), F.col("_v")))
-    return checked.select(
+    return typed.select(*messages.columns, violations(F.col("topic"), F.col("_v")).alias("violations"))
+
+
+def validate_messages(messages: DataFrame) -> DataFrame:
+    """Each message with its contract violations and is_valid; the value is kept unchanged."""
+    return with_violations(messages).select(
         "topic",
         "msg_partition",
         "msg_offset",

@@ -1,11 +1,14 @@
-"""Continuously maintained results: daily revenue, hourly click counts, contract quarantine."""
+"""Continuously maintained results: daily revenue, hourly click counts, unpaid orders, contract quarantine."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions import code_text, iso_instant
 from orderflow.plans import gold
 from orderflow.plans.contracts import validate_messages
 from orderflow.plans.silver import click_fields
@@ -84,6 +87,43 @@ def click_counts(counts: UpsertTable) -> DataFrame | None:
     )
 
 
+PAYMENT_DEADLINE = "INTERVAL 24 HOURS"
+
+
+def _merge_order_facts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        F.min("placed_at").alias("placed_at"), F.max("customer_id").alias("customer_id"), F.max("order_total").alias("order_total"), F.min("paid_at").alias("paid_at")
+    )
+
+
+def order_payment_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Per order id: when it was placed and first paid. Merging takes the earliest times, so repeats and arrival order don't matter."""
+    return UpsertTable(spark, path, _merge_order_facts)
+
+
+def start_order_payments(orders: DataFrame, payments: DataFrame, table: UpsertTable, checkpoint: str, **trigger) -> StreamingQuery:
+    """Follow order and payment events in one stream, which keeps no state: each micro-batch adds its own earliest times."""
+    placed = orders.select("order_id", iso_instant("event_time").alias("placed_at"), "customer_id", "order_total", F.lit(None).cast("timestamp").alias("paid_at"))
+    captured = payments.where((code_text("payment_status") == "captured") & F.col("order_id").isNotNull())
+    paid = captured.select("order_id", iso_instant("event_time").alias("paid_at"))
+    return upsert_stream(placed.unionByName(paid, allowMissingColumns=True), table, checkpoint, lambda batch, _: _merge_order_facts(batch), **trigger)
+
+
+def unpaid_orders(table: UpsertTable, as_of: dt.datetime | None = None) -> DataFrame | None:
+    """Orders without a captured payment a day after they were placed, and when they were paid after all.
+
+    With ``as_of``, only orders whose deadline has passed by then; a payment made in time but delivered
+    late withdraws the alert.
+    """
+    facts = table.read()
+    if facts is None:
+        return None
+    deadline = F.col("placed_at") + F.expr(PAYMENT_DEADLINE)
+    late = facts.where(F.col("placed_at").isNotNull() & (F.col("paid_at").isNull() | (F.col("paid_at") > deadline)))
+    due = late if as_of is None else late.where(deadline < F.lit(as_of))
+    return due.select("order_id", "customer_id", "order_total", "placed_at", "paid_at")
+
+
 def start_quarantine(
     messages: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True,
     trigger_seconds: int = 10,
