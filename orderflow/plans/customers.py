@@ -80,20 +80,35 @@ def product_similarity(lines: DataFrame) -> DataFrame:
 NEIGHBOUR_BLOCK = 16
 
 
-def product_recommendations(lines: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products most similar to something a customer bought and that they don't have yet.
+def recommendation_candidates(owned: DataFrame, similarity: DataFrame, k: int) -> DataFrame:
+    """Neighbours of each customer's products, as far as they can be among their first ``k`` new ones.
 
     A customer with n products needs the first k + n neighbours of each at most: n of them can be
-    their own, and the other k are enough. Only these are looked up.
+    their own, and the other k are enough. Only these are looked up. The nearest (k + n)th neighbour of all
+    products of a customer is a bound: k new products come before it, so none after it is kept.
     """
-    owned = revenue_lines(lines).where("product_id is not null and customer_id is not null").select("customer_id", "product_id").distinct()
     by_rank = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other_id")
-    neighbours = similarity.withColumn("block", F.floor((F.row_number().over(by_rank) - 1) / NEIGHBOUR_BLOCK))
-    n_owned = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
-    last = F.floor((n_owned + k - 1) / NEIGHBOUR_BLOCK)
-    wanted = owned.withColumn("last", last).select("customer_id", F.col("product_id").alias("because_of"), F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("block"))
-    near = neighbours.select(F.col("product_id").alias("because_of"), "block", F.col("other_id").alias("product_id"), "similarity")
-    best = wanted.join(near, ["because_of", "block"]).groupBy("customer_id", "product_id").agg(F.min(F.struct((-F.col("similarity")).alias("score"), "because_of")).alias("best"))
+    near = similarity.select(
+        F.col("product_id").alias("because_of"),
+        F.row_number().over(by_rank).cast("long").alias("place"),
+        F.col("other_id").alias("product_id"),
+        "similarity",
+        F.struct((-F.col("similarity")).alias("score"), F.col("other_id").alias("product_id")).alias("standing"),
+    )
+    of_customer = Window.partitionBy("customer_id")
+    reach = owned.select("customer_id", F.col("product_id").alias("because_of"), (F.count(F.lit(1)).over(of_customer) + k).alias("place"))
+    bounded = reach.join(near.select("because_of", "place", "standing"), ["because_of", "place"], "left").withColumn("bound", F.min("standing").over(of_customer))
+    block = F.floor((F.col("place") - 1) / NEIGHBOUR_BLOCK)
+    wanted = bounded.select("customer_id", "because_of", "bound", F.explode(F.sequence(F.lit(0).cast("long"), block)).alias("block"))
+    found = wanted.join(near.withColumn("block", block).drop("place"), ["because_of", "block"])
+    return found.where("bound is null or standing <= bound").select("customer_id", "because_of", "product_id", "similarity")
+
+
+def product_recommendations(lines: DataFrame, similarity: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products most similar to something a customer bought and that they don't have yet."""
+    owned = revenue_lines(lines).where("product_id is not null and customer_id is not null").select("customer_id", "product_id").distinct()
+    near = recommendation_candidates(owned, similarity, k)
+    best = near.groupBy("customer_id", "product_id").agg(F.min(F.struct((-F.col("similarity")).alias("score"), "because_of")).alias("best"))
     new = best.join(owned, ["customer_id", "product_id"], "left_anti").select("customer_id", "product_id", (-F.col("best.score")).alias("score"), "best.because_of")
     ranked = top_k_per_group(new, ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
     return ranked.select("customer_id", "product_id", "rank", "score", "because_of")

@@ -138,6 +138,15 @@ def test_recommendations(spark, lines, sales):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_recommendations_weigh_no_products_beyond_the_bound(spark):
+    # the first product's neighbours are all nearer than any of the other nine products'
+    near = [(f"p{i}", f"n{i}-{j:02}", 1, (0.9 if i == 0 else 0.1) - j / 1000) for i in range(10) for j in range(40)]
+    similarity = spark.createDataFrame(near, "product_id string, other_id string, together long, similarity double")
+    owned = spark.createDataFrame([("c", f"p{i}") for i in range(10)], "customer_id string, product_id string")
+    found = customers.recommendation_candidates(owned, similarity, 10).collect()
+    assert sorted(r.product_id for r in found) == [f"n0-{j:02}" for j in range(20)]
+
+
 def test_fulfilment_times(spark, scale):
     raw = read_table(spark, scale, "order_events")
     orders = defaultdict(list)
