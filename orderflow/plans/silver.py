@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import (
@@ -254,8 +254,12 @@ def order_version_lines(versions: DataFrame, keep_empty: bool = False) -> DataFr
     """Explode order versions into typed lines with line_no; drop lines with line_total <= 0.
 
     With ``keep_empty`` an order version without valid lines leaves one marker row
-    whose line_no is NULL, so a merge can tell that this version has no lines.
+    whose line_no is NULL, so a merge can tell that this version has no lines. That is
+    seen from the items themselves, so lines need not be sorted to find it.
     """
+    if keep_empty:
+        has_lines = F.exists("items", lambda item: F.coalesce(money(item["line_total"]) > 0, F.lit(False)))
+        versions = versions.withColumn("_has_lines", F.coalesce(has_lines, F.lit(False)))
     exploded = versions.select(
         "*", F.posexplode_outer("items").alias("_pos", "_item")
     ).drop("items")
@@ -267,11 +271,8 @@ def order_version_lines(versions: DataFrame, keep_empty: bool = False) -> DataFr
     valid_line = F.coalesce(F.col("line_total") > 0, F.lit(False))
     with_no = typed.withColumn("line_no", F.when(valid_line, (F.col("_pos") + 1).cast("int")))
     if keep_empty:
-        w = Window.partitionBy("order_id", "_version")
-        marked = with_no.withColumn("_has_lines", F.max(F.col("line_no").isNotNull().cast("int")).over(w) == 1)
-        kept = marked.filter(F.col("line_no").isNotNull() | ~F.col("_has_lines")).dropDuplicates(
-            ["order_id", "_version", "line_no"]
-        )
+        is_marker = ~F.col("_has_lines") & (F.coalesce("_pos", F.lit(0)) == 0)
+        kept = with_no.filter(F.col("line_no").isNotNull() | is_marker)
     else:
         kept = with_no.filter(F.col("line_no").isNotNull())
     return kept.select(*ORDER_COLUMNS, "line_no", "_version")

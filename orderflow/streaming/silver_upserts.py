@@ -42,7 +42,9 @@ def newest_versions(entity: str):
     if entity == "orders":
 
         def prepare_orders(batch: DataFrame, batch_id: int) -> DataFrame:
-            newest = latest_per_key(silver.order_versions(batch), ["order_id"], [F.desc("_version")], settle_ties=False)
+            # orders have few versions: sorting them after the shuffle alone keeps large input files out of one task's memory
+            versions = silver.order_versions(batch.repartition("order_id"))
+            newest = latest_per_key(versions, ["order_id"], [F.desc("_version")], settle_ties=False)
             # an order version without valid lines keeps a marker row so it still supersedes older lines
             return silver.order_version_lines(newest, keep_empty=True)
 

@@ -37,13 +37,16 @@ def newest_per_key(keys: Sequence[str]) -> Merge:
 
 
 def newest_group_per_key(group: str, row_key: str) -> Merge:
-    """Merge rule: keep, per ``group``, all rows of its largest ``_version`` (e.g. an order's lines)."""
+    """Merge rule: keep, per ``group``, all rows of its largest ``_version`` (e.g. an order's lines).
+
+    One sort puts the newest version first and repeats of a row next to each other.
+    """
 
     def merge(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(group)
-        marked = rows.withColumn("_newest", F.max("_version").over(w))
-        newest = marked.filter(F.col("_version") == F.col("_newest")).drop("_newest")
-        return newest.dropDuplicates([group, row_key])
+        w = Window.partitionBy(group).orderBy(F.desc("_version"), row_key)
+        is_repeat = (F.row_number().over(w) > 1) & F.col(row_key).eqNullSafe(F.lag(row_key).over(w))
+        marked = rows.withColumns({"_newest": F.first("_version").over(w), "_repeat": is_repeat})
+        return marked.filter((F.col("_version") == F.col("_newest")) & ~F.col("_repeat")).drop("_newest", "_repeat")
 
     return merge
 

@@ -11,6 +11,7 @@ import pytest
 from orderflow.jobs import batch
 from orderflow.plans import silver
 from orderflow.sources.tables import read_table
+from orderflow.streaming.silver_upserts import newest_versions
 from tests.conftest import data_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -66,3 +67,10 @@ def test_figures_don_t_depend_on_unread_columns(spark):
         columns = [*silver.FIGURES[name], "event_time", *(silver.ORDER_LINE if name == "orders" else ())]
         whole, slim = (clean(raw, whole=w).select(*columns) for w in (True, False))
         assert whole.exceptAll(slim).count() == 0 and slim.exceptAll(whole).count() == 0
+
+
+def test_order_upserts_sort_no_rows_before_the_shuffle(spark):
+    """A task that reads a large input file would otherwise hold all its rows, and lines would be sorted again."""
+    plan = _plan(newest_versions("orders")(read_table(spark, data_dir("sf0.001"), "order_events"), 0))
+    after, before = plan.split("Exchange ", 1)
+    assert len(re.findall(r"\bSort \[", after)) == 1 and "Sort [" not in before and "Exchange " not in before
