@@ -42,7 +42,7 @@ MAGIC = b"TOKPACK1"
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 22
 GROUP_BYTES = 1 << 20
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 ENCODED_AT_ONCE = 2_000
 MANIFEST = "part int, file int, path string, n_docs long, n_ids long"
 MANIFEST_ARROW = pa.schema([("part", pa.int32()), ("file", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())])
@@ -135,6 +135,11 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.final = None
+        if suffix and not self.tokenizer.model.unk_token:
+            self.final = np.zeros(1 << self.bits, bool)
+            self.final[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -142,19 +147,41 @@ class WordEncoder:
         self.known, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, each encoded by itself, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(ids) for ids in found], np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words of letters alone, and how many each has.
+
+        They are encoded as one text, which is much faster. Each ends with an id that ends a word; should
+        there be more or fewer of those than words, every word is encoded by itself.
+        """
+        if self.final is not None:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            lasts = np.flatnonzero(self.final[ids])
+            if len(lasts) == len(words) and lasts[-1] == len(ids) - 1:
+                return ids, np.diff(lasts, prepend=-1)
+        return self._encode_apart(words)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode new words, given with their sorted hashes, and keep their ids."""
-        flat, lengths = [self.flat], []
-        for k in range(0, len(words), ENCODED_AT_ONCE):
-            some = [w.decode("utf-8", "replace") for w in words[k : k + ENCODED_AT_ONCE]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths.extend(map(len, found))
-            flat.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        flat, lengths, slots = [self.flat], [], np.empty(len(words), np.int64)
+        order = np.argsort(~letters, kind="stable")
+        slots[order] = np.arange(len(self.ends) - 1, len(self.ends) - 1 + len(words))
+        for some in (order[: letters.sum()], order[letters.sum() :]):
+            encode = self._encode_words if len(some) and letters[some[0]] else self._encode_apart
+            for k in range(0, len(some), ENCODED_AT_ONCE):
+                ids, counts = encode([words[i] for i in some[k : k + ENCODED_AT_ONCE].tolist()])
+                flat.append(ids)
+                lengths.append(counts)
         at = np.searchsorted(self.known, hashes)
-        self.slots = np.insert(self.slots, at, np.arange(len(self.slots), len(self.slots) + len(words)))
+        self.slots = np.insert(self.slots, at, slots)
         self.known = np.insert(self.known, at, hashes)
         self.flat = np.concatenate(flat)
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
 
     def _encode_parts(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts that are short together, and how many each has."""
@@ -164,13 +191,20 @@ class WordEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(parts), np.int64)
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
         starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
-        hashes, first, inverse = np.unique(hash_spans(data, starts, ends, fold=True), return_index=True, return_inverse=True)
+        codes, hashes = pd.factorize(hash_spans(data, starts, ends, fold=True))
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
         if len(self.known) > CACHED_WORDS:
             self.forget()
-        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        new = order[self.known[np.minimum(at, len(self.known) - 1)] != hashes[order]] if len(self.known) else order
         if len(new):
-            self._learn(hashes[new], [data[a:b].tobytes().lower() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
-        slot = self.slots[np.searchsorted(self.known, hashes)][inverse]
+            text = data.tobytes().lower()
+            words = b" ".join([text[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            self._learn(hashes[new], words.decode("utf-8", "replace").split(" "))
+        slots = np.empty(len(hashes), np.int64)
+        slots[order] = self.slots[np.searchsorted(self.known, hashes[order])]
+        slot = slots[codes]
         lengths = np.diff(self.ends)[slot]
         until = np.concatenate([[0], np.cumsum(lengths)])
         ids = self.flat[np.arange(until[-1]) + np.repeat(self.ends[slot] - until[:-1], lengths)]

@@ -224,6 +224,26 @@ def test_token_files_equal_the_tokenizer(spark, rows):
     assert packed_tokens.read_tokens(packed_tokens.token_files(frame(spark, []), path, 1)).count() == 0
 
 
+def test_new_words_are_encoded_together():
+    """Made-up words: letters in few calls of the tokenizer, and the ids of each word encoded by itself."""
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdeéèßñаб한", k=rng.randint(1, 9))) for _ in range(3000)] + ["a1b", "x-y", "e\u0301a", "\u00a0", "l\u2019eau"]
+    encoder = packed_tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, given = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    ids, counts = encoder.encode([" ".join(words).encode(), b"", "abc x-y".encode()])
+    expected = [tokenizer.encode(w, add_special_tokens=False).ids for w in [*words, "abc", "x-y"]]
+    assert ids.tolist() == [k for each in expected for k in each]
+    assert counts.tolist() == [sum(map(len, expected[:-2])), 0, sum(map(len, expected[-2:]))]
+    assert len(given) < 20
+
+
 def test_archive_gives_back_every_page(spark, scratch):
     shared = "<p>" + "é" * 80
     pages = {1: "tiny", 2: "tiny", 3: shared, 4: shared, 5: None, 6: "", 7: "x" * 200, 8: shared}
