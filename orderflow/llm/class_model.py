@@ -2,9 +2,9 @@
 
 The probability of a word is that of its class after the previous word's class, times that of
 the word within its class. Exchange clustering moves each word to the class in which the words
-around it are least surprising. Contexts are the most frequent words before and after it, so a word's
-context counts are fixed, and only a small table of counts per class and context changes from sweep to
-sweep. All other work is spread over the data:
+around it are least surprising. Every word before and after it counts as context: the most frequent words each
+by itself, all others in groups by hash. A word's context counts are therefore fixed, and only a small table
+of counts per class and context changes from sweep to sweep. All other work is spread over the data:
 
 1. ``chunks``: texts become word numbers, a few million words to a row, with each row's own list of words.
 2. ``shards``: every word's counts and contexts from all chunks meet in one of many vocabulary shards.
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,24 +28,48 @@ from orderflow.llm.scratch import stored
 from orderflow.llm.words import word_hashes
 
 CLASSES = 64
+# Words that are contexts by themselves, contexts on one side of a word, and on both.
 CONTEXTS = 127
+SIDE = 256
+CELLS = 2 * SIDE
 SWEEPS = 3
 ADDED = 0.1
 CHUNK_WORDS = 1_000_000
 SHARD_WORDS = 4_000_000
-BLOCK_PAIRS = 1 << 16
+BLOCK_WORDS = 1 << 10
 END = np.uint64(0x0123456789ABCDEF)
 NO_CLASS = CLASSES
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Numbers below 2**32, byte by byte of all of them, so that compression finds the zeros."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers, byte by byte of all of them, compressed; their size comes first."""
+    data = values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def expand(data: bytes) -> np.ndarray:
     """The numbers that ``squeeze`` stored."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    flat = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(flat, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def squeeze_sorted(values: np.ndarray) -> bytes:
+    """Ascending numbers, as the steps between them."""
+    return squeeze(np.diff(values, prepend=0))
+
+
+def expand_sorted(data: bytes) -> np.ndarray:
+    """The numbers that ``squeeze_sorted`` stored."""
+    return np.cumsum(expand(data))
+
+
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of each one's counts; all are below 2**32."""
+    both = keys.astype(np.uint64) << np.uint64(32) | counts.astype(np.uint64)
+    both.sort()
+    keys = (both >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat((both & np.uint64(0xFFFFFFFF)).astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,7 +79,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def flush() -> pd.DataFrame:
         nonlocal made
-        words, numbers = np.unique(np.concatenate([w for _, _, w in held]), return_inverse=True)
+        numbers, words = pd.factorize(np.concatenate([w for _, _, w in held]))
         order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
         words, rank = words[order], np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order), dtype=np.int32)
@@ -105,7 +130,7 @@ def _frequent(chunks: DataFrame) -> np.ndarray:
 
 
 def _parts(frequent: np.ndarray, shards: int):
-    """Splits each chunk's words by shard, with counts of the frequent words beside them."""
+    """Splits each chunk's words by shard, with counts of the contexts beside them."""
     by_hash = np.argsort(frequent)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,24 +138,26 @@ def _parts(frequent: np.ndarray, shards: int):
             for row in batch.itertuples(index=False):
                 words, numbers = np.frombuffer(row.words, "<u8"), expand(row.numbers)
                 at = np.minimum(np.searchsorted(frequent[by_hash], words), max(len(frequent) - 1, 0))
-                context = np.where(frequent[by_hash][at] == words, by_hash[at], -1) if len(frequent) else np.full(len(words), -1)
+                context = CONTEXTS + (words % np.uint64(SIDE - CONTEXTS)).astype(np.int64)
+                if len(frequent):
+                    context = np.where(frequent[by_hash][at] == words, by_hash[at], context)
                 learn = np.repeat(~np.frombuffer(row.held_out, bool), np.frombuffer(row.lengths, "<i8"))
-                own, other = context[numbers], learn[1:] & learn[:-1]
-                after, before = np.flatnonzero(other & (own[:-1] >= 0)), np.flatnonzero(other & (own[1:] >= 0))
-                pairs = np.concatenate([numbers[after + 1] * 256 + own[after], numbers[before] * 256 + 128 + own[before + 1]])
+                own, both = context[numbers], np.flatnonzero(learn[1:] & learn[:-1])
+                pairs = np.concatenate([numbers[both + 1] * CELLS + own[both], numbers[both] * CELLS + SIDE + own[both + 1]])
                 pairs, seen = np.unique(pairs, return_counts=True)
                 shard, counts = (words % np.uint64(shards)).astype(np.int64), expand(row.counts)
                 order = np.argsort(shard, kind="stable")
                 found, starts = np.unique(shard[order], return_index=True)
                 place = np.empty(len(words), np.int64)
                 place[order] = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
-                pair_order = np.argsort(shard[pairs >> 8], kind="stable")
-                keys, seen = (place[pairs >> 8] * 256 + (pairs & 255))[pair_order], seen[pair_order]
-                cuts = np.searchsorted(shard[pairs >> 8][pair_order], np.append(found, shards))
+                owner = pairs // CELLS
+                pair_order = np.argsort(shard[owner], kind="stable")
+                keys, seen = (place[owner] * CELLS + pairs % CELLS)[pair_order], seen[pair_order]
+                cuts = np.searchsorted(shard[owner][pair_order], np.append(found, shards))
                 ends = np.append(starts[1:], len(words))
                 yield pd.DataFrame(
                     [
-                        (row.chunk, k, words[order[a:b]].tobytes(), squeeze(counts[order[a:b]]), squeeze(keys[c:d]), squeeze(seen[c:d]))
+                        (row.chunk, k, words[order[a:b]].tobytes(), squeeze(counts[order[a:b]]), squeeze_sorted(keys[c:d]), squeeze(seen[c:d]))
                         for k, a, b, c, d in zip(found, starts, ends, cuts[:-1], cuts[1:])
                     ],
                     columns=["chunk", "shard", "words", "counts", "pairs", "pair_counts"],
@@ -148,10 +175,9 @@ def _merge(parts: pd.DataFrame) -> pd.DataFrame:
     words, inverse = np.unique(np.concatenate(each), return_inverse=True)
     counts = np.bincount(inverse, np.concatenate([expand(c) for c in parts["counts"]]), len(words)).astype("<i8")
     starts = np.cumsum([0, *map(len, each)])
-    pairs = [inverse[(p := expand(x)) // 256 + start] * 256 + p % 256 for x, start in zip(parts["pairs"], starts)]
-    pairs, at = np.unique(np.concatenate(pairs), return_inverse=True)
-    seen = np.bincount(at, np.concatenate([expand(c) for c in parts["pair_counts"]]), len(pairs)).astype("<i8")
-    row = [int(parts["shard"].iloc[0]), int(counts.sum()), int((counts > 0).sum()), words.tobytes(), counts.tobytes(), squeeze(pairs), seen.tobytes()]
+    pairs = [inverse[(p := expand_sorted(x)) // CELLS + start] * CELLS + p % CELLS for x, start in zip(parts["pairs"], starts)]
+    pairs, seen = add_up(np.concatenate(pairs), np.concatenate([expand(c) for c in parts["pair_counts"]]))
+    row = [int(parts["shard"].iloc[0]), int(counts.sum()), int((counts > 0).sum()), words.tobytes(), squeeze(counts), squeeze_sorted(pairs), squeeze(seen)]
     return pd.DataFrame([row], columns=["shard", "n", "n_words", "words", "counts", "pairs", "pair_counts"])
 
 
@@ -163,35 +189,30 @@ def assign(shard, frequent: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
 
     A table has the count of each context in each class. A word goes to the class that makes its contexts most
     likely, after its own counts have been taken out of the class that it is in. Class 0 is for text ends alone, and
-    a word without a frequent neighbour goes to the class with the most such words' share of text.
+    a word without any neighbour to learn from goes to the class with the largest share of the text.
     """
     words = np.frombuffer(shard.words, "<u8")
-    pairs, seen = expand(shard.pairs), np.frombuffer(shard.pair_counts, "<i8").astype(np.float64)
-    owner, context = pairs >> 8, pairs & 255
-    totals = np.bincount(owner, seen, len(words))
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    classes = np.full(len(words), -1)
+    pairs, seen = expand_sorted(shard.pairs), expand(shard.pair_counts).astype(np.float64)
+    owner, context = pairs // CELLS, pairs % CELLS
+    totals, classes = np.bincount(owner, seen, len(words)), None
     for table in tables:
         smooth = table + ADDED
         sums = smooth.sum(axis=1)
-        logs = np.log(smooth / sums[:, None]).T.copy()
+        logs = np.log(smooth / sums[:, None]).T.astype(np.float32)
         best = np.full(len(words), int(table[1:].sum(axis=1).argmax()) + 1)
-        low = 0
-        while low < len(starts):
-            high = max(low + 1, int(np.searchsorted(starts, starts[low] + BLOCK_PAIRS)))
-            a, b = starts[low], starts[high] if high < len(starts) else len(pairs)
-            gain = np.add.reduceat(logs[context[a:b]] * seen[a:b, None], starts[low:high] - a, axis=0)
-            who, now = owner[starts[low:high]], classes[owner[starts[low:high]]]
-            placed = np.flatnonzero(now >= 0)
-            if len(placed):
-                at = np.repeat(now, np.diff(np.append(starts[low:high], b)))
-                rest = np.maximum(smooth[np.maximum(at, 0), context[a:b]] - seen[a:b], ADDED)
-                left = np.maximum(sums[np.maximum(at, 0)] - totals[owner[a:b]], ADDED * table.shape[1])
-                own = np.add.reduceat(np.log(rest / left) * seen[a:b], starts[low:high] - a)
-                gain[placed, now[placed]] = own[placed]
+        for low in range(0, len(words), BLOCK_WORDS):
+            high = min(low + BLOCK_WORDS, len(words))
+            a, b = np.searchsorted(owner, [low, high])
+            counts = np.zeros((high - low) * CELLS, np.float32)
+            counts[pairs[a:b] - low * CELLS] = seen[a:b]
+            gain = counts.reshape(-1, CELLS) @ logs
+            if classes is not None:
+                now = classes[owner[a:b]]
+                rest = np.maximum(smooth[now, context[a:b]] - seen[a:b], ADDED)
+                left = np.maximum(sums[now] - totals[owner[a:b]], ADDED * CELLS)
+                gain[np.arange(high - low), classes[low:high]] = np.bincount(owner[a:b] - low, np.log(rest / left) * seen[a:b], high - low)
             gain[:, 0] = -np.inf
-            best[who] = gain.argmax(axis=1)
-            low = high
+            best[low:high] = np.where(totals[low:high] > 0, gain.argmax(axis=1), best[low:high])
         best[words == END] = 0
         classes = best
     return classes
@@ -204,16 +225,16 @@ def _sweep(shards: DataFrame, frequent: np.ndarray, tables: list[np.ndarray]) ->
         for batch in batches:
             for shard in batch.itertuples(index=False):
                 classes = assign(shard, frequent, tables)
-                pairs, counts = expand(shard.pairs), np.frombuffer(shard.counts, "<i8")
-                cells = np.bincount(classes[pairs >> 8] * 256 + (pairs & 255), np.frombuffer(shard.pair_counts, "<i8"), CLASSES * 256)
+                pairs, counts = expand_sorted(shard.pairs), expand(shard.counts)
+                cells = np.bincount(classes[pairs // CELLS] * CELLS + pairs % CELLS, expand(shard.pair_counts), CLASSES * CELLS)
                 sizes = np.concatenate([np.bincount(classes, counts, CLASSES), np.bincount(classes, counts > 0, CLASSES)])
                 every = np.concatenate([cells, sizes]).astype(np.int64)
                 yield pd.DataFrame({"cell": np.flatnonzero(every), "n": every[every > 0]})
 
-    found = np.zeros(CLASSES * 256 + 2 * CLASSES)
+    found = np.zeros(CLASSES * CELLS + 2 * CLASSES)
     for row in shards.mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         found[row["cell"]] = row["n"]
-    return found[: CLASSES * 256].reshape(CLASSES, 256), found[CLASSES * 256 :].reshape(2, CLASSES)
+    return found[: CLASSES * CELLS].reshape(CLASSES, CELLS), found[CLASSES * CELLS :].reshape(2, CLASSES)
 
 
 def _seeds(shards: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -222,17 +243,17 @@ def _seeds(shards: DataFrame, frequent: np.ndarray) -> np.ndarray:
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard in batch.itertuples(index=False):
-                words, pairs = np.frombuffer(shard.words, "<u8"), expand(shard.pairs)
+                words, pairs = np.frombuffer(shard.words, "<u8"), expand_sorted(shard.pairs)
                 rank = np.full(len(words), -1)
                 for k, word in enumerate(frequent[:CLASSES]):
                     rank[words == word] = k
-                mine = rank[pairs >> 8] >= 0
-                yield pd.DataFrame({"cell": rank[pairs[mine] >> 8] * 256 + (pairs[mine] & 255), "n": np.frombuffer(shard.pair_counts, "<i8")[mine]})
+                mine = rank[pairs // CELLS] >= 0
+                yield pd.DataFrame({"cell": rank[pairs[mine] // CELLS] * CELLS + pairs[mine] % CELLS, "n": expand(shard.pair_counts)[mine]})
 
-    table = np.zeros(CLASSES * 256)
+    table = np.zeros(CLASSES * CELLS)
     for row in shards.mapInPandas(pick, "cell long, n long").collect():
         table[row["cell"]] = row["n"]
-    return table.reshape(CLASSES, 256)
+    return table.reshape(CLASSES, CELLS)
 
 
 def _answers(frequent: np.ndarray, tables: list[np.ndarray]):
@@ -241,10 +262,10 @@ def _answers(frequent: np.ndarray, tables: list[np.ndarray]):
     def answer(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         shard = next(right.itertuples(index=False))
         words, classes = np.frombuffer(shard.words, "<u8"), assign(shard, frequent, tables)
-        counts, rows = np.frombuffer(shard.counts, "<i8"), []
+        counts, rows = expand(shard.counts), []
         for chunk, own in zip(left["chunk"], left["words"]):
             at = np.searchsorted(words, np.frombuffer(own, "<u8"))
-            rows.append((chunk, int(shard.shard), classes[at].astype(np.uint8).tobytes(), counts[at].astype("<i8").tobytes()))
+            rows.append((chunk, int(shard.shard), classes[at].astype(np.uint8).tobytes(), squeeze(counts[at])))
         return pd.DataFrame(rows, columns=["chunk", "shard", "classes", "counts"])
 
     return answer
@@ -261,7 +282,7 @@ def _sequences(shards: int, n: int, n_words: int, sizes: np.ndarray):
         shard, classes, counts = (words % np.uint64(shards)).astype(np.int64), np.zeros(len(words), np.uint8), np.zeros(len(words), np.int64)
         for part in right.itertuples(index=False):
             mine = np.flatnonzero(shard == part.shard)
-            classes[mine], counts[mine] = np.frombuffer(part.classes, np.uint8), np.frombuffer(part.counts, "<i8")
+            classes[mine], counts[mine] = np.frombuffer(part.classes, np.uint8), expand(part.counts)
         known = counts > 0
         plain = np.log10((counts + ADDED) / base)
         emit = np.where(known, np.log10((counts + ADDED) / within[classes]), 0.0)

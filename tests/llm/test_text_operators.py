@@ -118,6 +118,17 @@ def test_class_model_counts_equal_brute_force(spark, rows):
     assert class_model.class_model_scores(frame(spark, []), held).count() == 0
 
 
+def test_class_model_counts_every_neighbour(spark):
+    """Made-up texts with more distinct words than are contexts by themselves."""
+    texts = [" ".join(f"w{(7 * k + j) % 400}" for j in range(50)) for k in range(40)]
+    docs = spark.createDataFrame([(k, False, t.encode()) for k, t in enumerate(texts)], "id long, held_out boolean, text binary").coalesce(1)
+    chunks = docs.mapInPandas(class_model._chunks, class_model.CHUNK_SCHEMA)
+    split = class_model._parts(class_model._frequent(chunks), 3)
+    parts = chunks.select("chunk", "held_out", "lengths", "numbers", "words", "counts").mapInPandas(split, class_model.PART_SCHEMA)
+    seen = [class_model.expand(r.pair_counts).sum() for r in parts.groupBy("shard").applyInPandas(class_model._merge, class_model.SHARD_SCHEMA).collect()]
+    assert len(seen) == 3 and sum(seen) == 2 * (40 * 51 - 1)
+
+
 def test_class_model_learns_word_order(spark):
     """Made-up sentences in which articles, nouns and verbs follow each other."""
     rng = random.Random(1)
