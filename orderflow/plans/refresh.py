@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from orderflow.plans import gold, marts, quality, silver
 from orderflow.sources.landing import ingest_topics
-from orderflow.sources.tables import TableStore, publish_view
+from orderflow.sources.schemas import CUSTOMERS, INVENTORY, ORDERS, PAYMENTS
+from orderflow.sources.tables import TableStore, publish_view, stored_bytes
+
+# Stored order events per bucket. In memory, as lines, they take about forty times as much.
+BUCKET_BYTES = 4 << 20
+# The most buckets that Spark allows by default.
+MAX_BUCKETS = 100_000
 
 
 class DataCheckError(RuntimeError):
@@ -26,6 +32,11 @@ class DataCheckError(RuntimeError):
         self.failed = failed
 
 
+def _order_buckets(store: TableStore) -> int:
+    events = stored_bytes(store.spark, store.path("bronze", ORDERS.bronze_table))
+    return min(MAX_BUCKETS, max(store.spark.sparkContext.defaultParallelism, -(-events // BUCKET_BYTES)))
+
+
 def refresh_all(
     spark: SparkSession,
     landing_root: str,
@@ -40,10 +51,10 @@ def refresh_all(
     ``mode="corrected"`` builds silver orders and customers with the corrected
     rules and the marts from them; ``compat`` keeps the established results.
 
-    Silver order lines and payments are stored bucketed by order_id into
-    ``order_buckets`` buckets (size it to the data, e.g. so a bucket file holds a few
-    hundred MB), so the line-payment join and the per-order roll-ups read co-located
-    data without a shuffle. By default they are not bucketed.
+    Order events are shuffled once, before their items become rows, and the silver order
+    lines are stored in ``order_buckets`` buckets of order_id. The per-order roll-ups and the
+    line-payment join read them without moving them again. By default the number of buckets
+    follows the size of the events, so that each task sorts a small share.
     """
     status = ingest_topics(spark, landing_root, store)
     failed_topics = [r["topic"] for r in status.filter(~F.col("succeeded")).select("topic").collect()]
@@ -51,12 +62,14 @@ def refresh_all(
         raise RuntimeError(f"bronze ingest failed for {failed_topics}")
 
     corrected = mode == "corrected"
-    bronze = {name: store.read("bronze", name) for name in ("orders", "payments", "customers", "inventory")}
-    orders_clean = silver.clean_orders_corrected if corrected else silver.clean_orders
+    # lineage differs from run to run, and must not decide between two versions of a key
+    bronze = {e.name: store.read("bronze", e.bronze_table).select(*e.schema.names) for e in (ORDERS, PAYMENTS, CUSTOMERS, INVENTORY)}
     customers_clean = silver.clean_customers_corrected if corrected else silver.clean_customers
-    by_order = (order_buckets, ["order_id"]) if order_buckets else None
-    lines = store.overwrite(orders_clean(bronze["orders"]), "silver", "orders", bucket_by=by_order)
-    payments = store.overwrite(silver.clean_payments(bronze["payments"]), "silver", "payments", bucket_by=by_order)
+    buckets = order_buckets or _order_buckets(store)
+    by_order = bronze["orders"].repartition(buckets, "order_id")
+    order_lines = silver.clean_orders_corrected(by_order) if corrected else silver.clean_orders(by_order, partitioned=True)
+    lines = store.overwrite(order_lines, "silver", "orders", bucket_by=(buckets, ["order_id"]))
+    payments = store.overwrite(silver.clean_payments(bronze["payments"]), "silver", "payments")
     customers = store.overwrite(customers_clean(bronze["customers"]), "silver", "customers")
     inventory = store.overwrite(silver.clean_inventory(bronze["inventory"]), "silver", "inventory")
 

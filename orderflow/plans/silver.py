@@ -199,12 +199,13 @@ def _typed_items(lines: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True) -> DataFrame:
+def clean_orders(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True, partitioned: bool = False) -> DataFrame:
     """Order events -> one line per (order_id, product_id), newest line wins (compat).
 
     Two lines of one product in one order collapse into one (lowest item position
     wins on equal times), and a line dropped by a newer version survives. Without ``whole``
     only the columns in ``FIGURES`` and of the items are settled, for callers that use no others.
+    ``partitioned`` says that the events are partitioned by order_id already.
     """
     headers = _order_headers(raw)
     lines = _typed_items(explode_items(headers, position="_pos"))
@@ -212,7 +213,7 @@ def clean_orders(raw: DataFrame, now: dt.datetime | None = None, whole: bool = T
     # Partition the lines by order: the newest-line choice per (order, product) needs no
     # further shuffle, and neither do the per-order joins and roll-ups downstream.
     # Orders have few versions and no order is hot, so nothing is lost map-side.
-    by_order = valid.repartition("order_id")
+    by_order = valid if partitioned else valid.repartition("order_id")
     newest = latest_per_key(
         by_order,
         ["order_id", "product_id"],

@@ -88,6 +88,23 @@ def test_second_refresh_gives_same_tables(spark, scratch):
     assert snapshot() == first
 
 
+@pytest.mark.parametrize("mode", ["compat", "corrected"])
+def test_stored_order_lines_are_not_moved_again(spark, scratch, mode):
+    root = _land(spark, scratch, "sf0.001")
+    store = TableStore(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
+    refresh_all(spark, root, store, mode=mode, raise_on_failure=False)
+    moved = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(order_id")
+    lines = spark.table("silver.orders")
+    assert moved(lines.groupBy("order_id").count()) == 0
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # payments alone are moved to the lines
+        assert moved(lines.join(store.read("silver", "payments"), "order_id", "left")) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_layers_are_created_and_listed(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, f"wh-{uuid.uuid4().hex}"))
     store.overwrite(spark.range(3), "gold", f"probe_{uuid.uuid4().hex[:8]}")
