@@ -251,32 +251,15 @@ def order_versions(raw: DataFrame, whole: bool = True) -> DataFrame:
     return _with_version(headers, F.col("event_time"), F.size("items"), figures=(*FIGURES["orders"], "items"), whole=whole)
 
 
-def order_version_lines(versions: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Explode order versions into typed lines with line_no; drop lines with line_total <= 0.
-
-    With ``keep_empty`` an order version without valid lines leaves one marker row
-    whose line_no is NULL, so a merge can tell that this version has no lines. That is
-    seen from the items themselves, so lines need not be sorted to find it.
-    """
-    if keep_empty:
-        has_lines = F.exists("items", lambda item: F.coalesce(money(item["line_total"]) > 0, F.lit(False)))
-        versions = versions.withColumn("_has_lines", F.coalesce(has_lines, F.lit(False)))
-    exploded = versions.select(
-        "*", F.posexplode_outer("items").alias("_pos", "_item")
-    ).drop("items")
+def order_version_lines(versions: DataFrame) -> DataFrame:
+    """Explode order versions into typed lines with line_no; drop lines with line_total <= 0."""
+    exploded = versions.select("*", F.posexplode("items").alias("_pos", "_item")).drop("items")
     lines = exploded.select(
         *[c for c in exploded.columns if c not in ("_item",)],
         *[F.col("_item").getField(f).alias(f) for f in ORDER_LINE],
     )
-    typed = _typed_items(lines)
-    valid_line = F.coalesce(F.col("line_total") > 0, F.lit(False))
-    with_no = typed.withColumn("line_no", F.when(valid_line, (F.col("_pos") + 1).cast("int")))
-    if keep_empty:
-        is_marker = ~F.col("_has_lines") & (F.coalesce("_pos", F.lit(0)) == 0)
-        kept = with_no.filter(F.col("line_no").isNotNull() | is_marker)
-    else:
-        kept = with_no.filter(F.col("line_no").isNotNull())
-    return kept.select(*ORDER_COLUMNS, "line_no", "_version")
+    valid = _typed_items(lines).filter(F.col("line_total") > 0)
+    return valid.withColumn("line_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 def clean_orders_corrected(raw: DataFrame, now: dt.datetime | None = None, whole: bool = True) -> DataFrame:
@@ -286,7 +269,7 @@ def clean_orders_corrected(raw: DataFrame, now: dt.datetime | None = None, whole
     separate lines, and lines that exist only in older versions are gone.
     """
     newest = latest_per_key(order_versions(raw, whole), ["order_id"], [F.desc("_version")], settle_ties=False)
-    lines = order_version_lines(newest).drop("_version")
+    lines = order_version_lines(newest)
     stamped = stamp_layer(lines.select(*ORDER_COLUMNS, "line_no"), SILVER_STAMP, now)
     return stamped.select(*ORDER_COLUMNS, SILVER_STAMP, "line_no")
 

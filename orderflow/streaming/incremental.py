@@ -13,6 +13,7 @@ profiles and the date that tenure is counted to change without new orders.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ SUMS: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
     "customer_ltv": ("orders", ["customer_id", "day"], _customer_days),
     "payment_summary": ("payments", ["payment_method", "gateway"], gold.payment_sums),
 }
+#: The silver columns that the sums are made of.
+SUMMED = {
+    "orders": ("order_id", "event_time", *silver.FIGURES["orders"], *silver.ORDER_LINE),
+    "payments": ("payment_id", *silver.FIGURES["payments"]),
+}
 #: A group without any of these is gone.
 SIZES = {"daily_revenue": "orders", "top_products": "orders", "customer_ltv": "orders", "payment_summary": "transactions"}
 
@@ -89,22 +95,17 @@ class IncrementalTables:
         stored = self.spark.read.schema(entity.schema).parquet(f"{bronze}/batch_id={batch_id}")
         table = self.silver(entity.name)
         table.write_batch(newest_versions(entity.name)(stored, batch_id), batch_id)
-        fed = [name for name, (source, *_) in SUMS.items() if source == entity.name]
-        if not fed:
+        if entity.name not in SUMMED:
             return
-        key = KEYS.get(entity.name, ["order_id"])
-        touched = self.spark.read.parquet(f"{table.path}/log/batch={batch_id}").select(*key).distinct()
-        before, after = (table.read(upto, only=touched) for upto in (batch_id - 1, batch_id))
-        versions = [(silver_rows(entity.name, rows).persist(), sign) for rows, sign in ((before, -1), (after, 1)) if rows is not None]
+        changed = silver_rows(entity.name, table.changes(batch_id, KEYS[entity.name]), "_sign").select(*SUMMED[entity.name], "_sign").persist()
         try:
-            for name in fed:
+            for name in (name for name, (source, *_) in SUMS.items() if source == entity.name):
                 _, keys, sums_of = SUMS[name]
-                changes = [_times(sums_of(rows), keys, sign) for rows, sign in versions]
+                changes = [_times(sums_of(changed.where(F.col("_sign") == sign)), keys, sign) for sign in (-1, 1)]
                 target = self.sums(name)
                 target.write_batch(target.merge(union_all(changes)), batch_id)
         finally:
-            for rows, _ in versions:
-                rows.unpersist()
+            changed.unpersist()
 
     def _upto(self, entity_name: str) -> int:
         return last_commit(self.spark, self.checkpoint(next(e for e in ENTITIES if e.name == entity_name)))
@@ -151,7 +152,8 @@ def refresh_new_files(spark: SparkSession, landing_root: str, root: str, files_p
     """Bring all tables under ``root`` up to date with ``<landing_root>/<topic>``; the check report.
 
     The topics are loaded side by side. Topics without a folder are left out. The not-null and unique
-    checks then run over the silver tables, and a failing one raises ``DataCheckError``.
+    checks then run over the silver tables. Their report is stored under ``quality_reports``, one folder
+    per run, and a failing check raises ``DataCheckError``.
     """
     tables = IncrementalTables(spark, root)
     landed = {topic: f"{landing_root.rstrip('/')}/{topic}" for topic in BY_TOPIC}
@@ -160,6 +162,9 @@ def refresh_new_files(spark: SparkSession, landing_root: str, root: str, files_p
         query.awaitTermination()
     models = {"orders": marts.stg_orders, "payments": marts.stg_payments, "customers": marts.stg_customers, "inventory": marts.stg_inventory}
     report = quality.quality_report({f"stg_{name}": model(tables.read_silver(name)) for name, model in models.items()})
+    path = f"{tables.root}/quality_reports/run={uuid.uuid4().hex}"
+    report.coalesce(1).write.parquet(path)
+    report = spark.read.parquet(path)
     failed = [tuple(row) for row in report.where("not passed").select("model", "column_name", "check").collect()] if raise_on_failure else []
     if failed:
         raise DataCheckError(failed)

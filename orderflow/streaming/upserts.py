@@ -28,25 +28,13 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 def newest_per_key(keys: Sequence[str]) -> Merge:
-    """Merge rule: keep the row with the largest ``_version`` per key."""
+    """Merge rule: keep the row with the largest ``_version`` per key.
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, list(keys), [F.desc("_version")], settle_ties=False)
-
-    return merge
-
-
-def newest_group_per_key(group: str, row_key: str) -> Merge:
-    """Merge rule: keep, per ``group``, all rows of its largest ``_version`` (e.g. an order's lines).
-
-    One sort puts the newest version first and repeats of a row next to each other.
+    A batch holds a key once, so sorting rows before the shuffle would drop next to none.
     """
 
     def merge(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(group).orderBy(F.desc("_version"), row_key)
-        is_repeat = (F.row_number().over(w) > 1) & F.col(row_key).eqNullSafe(F.lag(row_key).over(w))
-        marked = rows.withColumns({"_newest": F.first("_version").over(w), "_repeat": is_repeat})
-        return marked.filter((F.col("_version") == F.col("_newest")) & ~F.col("_repeat")).drop("_newest", "_repeat")
+        return latest_per_key(rows.repartition(*keys), list(keys), [F.desc("_version")], settle_ties=False)
 
     return merge
 
@@ -95,16 +83,25 @@ class UpsertTable:
                 paths.append(f"{self.path}/log/batch={i}")
         return paths
 
-    def read(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
-        """The current table (as of batch ``upto`` when given), with its ``_version`` column.
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The current table (as of batch ``upto`` when given), with its ``_version`` column."""
+        paths = self._paths(upto)
+        return self.merge(self.spark.read.parquet(*paths)) if paths else None
+
+    def changes(self, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """What a batch changed in a table of newest versions: its new rows, with ``_sign`` 1, and those that they replaced, with -1.
 
-        With ``only``, a DataFrame of some key columns, just the rows with those keys are merged.
+        Old and new versions meet in one shuffle, and only for keys of the batch. Rows of the batch that
+        are no newer than the stored ones changed nothing and are left out.
         """
-        paths = self._paths(upto)
-        if not paths:
-            return None
-        rows = self.spark.read.parquet(*paths)
-        return self.merge(rows if only is None else rows.join(only, only.columns, "left_semi"))
+        log = f"/log/batch={batch_id}"
+        rows = self.spark.read.parquet(*self._paths(batch_id, before=batch_id))
+        tagged = rows.withColumn("_new", F.col("_metadata.file_path").contains(f"{log}/"))
+        touched = self.spark.read.parquet(f"{self.path}{log}").select(*keys)
+        w = Window.partitionBy(*keys).orderBy(F.desc("_version"), "_new")
+        ranked = tagged.join(touched, list(keys), "left_semi").withColumns({"_rank": F.row_number().over(w), "_follows_new": F.lag("_new").over(w)})
+        sign = F.when((F.col("_rank") == 1) & F.col("_new"), 1).when((F.col("_rank") == 2) & F.col("_follows_new"), -1)
+        return ranked.withColumn("_sign", sign).where(F.col("_sign").isNotNull()).drop("_new", "_rank", "_follows_new")
 
     def compact(self, batch_id: int) -> None:
         """Fold the base and the log up to ``batch_id`` into a new base.

@@ -14,7 +14,7 @@ from orderflow.sources.schemas import BY_TABLE, ENTITIES
 from orderflow.sources.tables import read_table
 from orderflow.streaming import incremental, silver_upserts
 from orderflow.streaming.incremental import IncrementalTables, refresh_new_files, summary
-from orderflow.streaming.upserts import UpsertTable
+from orderflow.streaming.upserts import UpsertTable, newest_per_key
 from tests.compare import normalise
 from tests.conftest import data_dir
 
@@ -103,3 +103,26 @@ def test_nothing_landed_and_failing_checks(spark, scratch, monkeypatch):
     monkeypatch.setattr(incremental.quality, "quality_report", lambda models: bad)
     with pytest.raises(DataCheckError):
         refresh_new_files(spark, f"{root}/landing", f"{root}/tables")
+
+
+def test_changes_are_new_rows_and_those_they_replace(spark, scratch):
+    table = UpsertTable(spark, os.path.join(scratch, f"changes-{uuid.uuid4().hex}"), newest_per_key(["id"]), compact_every=2)
+    batches = [[(1, 1, "a"), (2, 5, "b"), (3, 1, "c")], [(1, 2, "newer"), (2, 4, "late"), (3, 1, "c"), (4, 1, "d")]]
+    for batch_id, batch in enumerate(batches):
+        table.write_batch(spark.createDataFrame(batch, "id int, _version int, value string"), batch_id)
+    changes = table.changes(1, ["id"])
+    assert sorted((r.id, r.value, r._sign) for r in changes.collect()) == [(1, "a", -1), (1, "newer", 1), (4, "d", 1)]
+
+
+def test_orders_are_stored_once_with_all_their_items(spark, scratch):
+    events = read_table(spark, data_dir("sf0.001"), "order_events")
+    stored = silver_upserts.newest_versions("orders")(events, 0)
+    assert stored.count() == silver.order_versions(events).select("order_id").distinct().count()
+
+
+def test_each_run_stores_its_check_report(spark, scratch):
+    root = os.path.join(scratch, f"incremental-{uuid.uuid4().hex}")
+    for _ in range(2):
+        refresh_new_files(spark, f"{root}/landing", f"{root}/tables", raise_on_failure=False)
+    reports = spark.read.parquet(f"{root}/tables/quality_reports")
+    assert [r["count"] for r in reports.groupBy("run").count().collect()] == [11, 11]
