@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +28,16 @@ def calendar_parts(df: DataFrame, ts: str, date_col: str, prefix: str) -> DataFr
     )
 
 
-def order_rollup(lines: DataFrame, once_per_order: bool) -> DataFrame:
+def order_rollup(lines: DataFrame, once_per_order: bool, by: Sequence[str] = ()) -> DataFrame:
     """Order lines -> one row per (order_id, order_date) with revenue, tax, shipping, subtotal.
 
     Revenue sums line totals. Header amounts are summed over lines (the established
     behaviour) or, with ``once_per_order``, taken once (they are equal on all lines).
+    Columns in ``by`` are further keys.
     """
     dated = lines.withColumn("order_date", utc_date("event_time"))
     if once_per_order:
         header = [F.max(c).cast("decimal(20,2)").alias(a) for c, a in (("tax", "tax"), ("shipping_cost", "shipping"), ("subtotal", "subtotal"))]
     else:
         header = [F.sum(c).alias(a) for c, a in (("tax", "tax"), ("shipping_cost", "shipping"), ("subtotal", "subtotal"))]
-    return dated.groupBy("order_id", "order_date").agg(F.sum("line_total").alias("revenue"), *header)
+    return dated.groupBy("order_id", "order_date", *by).agg(F.sum("line_total").alias("revenue"), *header)

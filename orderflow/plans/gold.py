@@ -11,6 +11,7 @@ revenue statuses in the product and customer tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def daily_revenue_corrected(lines: DataFrame, now: dt.datetime | None = None) ->
     return daily_revenue_of(daily_sums(lines, once_per_order=True), now)
 
 
-def daily_sums(lines: DataFrame, once_per_order: bool) -> DataFrame:
-    """Per order date, the sums and counts that its revenue row is made of."""
-    return order_rollup(lines, once_per_order).groupBy("order_date").agg(
+def daily_sums(lines: DataFrame, once_per_order: bool, by: Sequence[str] = ()) -> DataFrame:
+    """Per order date (and ``by``), the sums and counts that its revenue row is made of."""
+    return order_rollup(lines, once_per_order, by).groupBy("order_date", *by).agg(
         F.sum("revenue").alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
         *[f(c).alias(a) for c in ("tax", "shipping", "subtotal") for f, a in ((F.sum, c), (F.count, f"{c}_known"))],
@@ -75,18 +76,18 @@ def top_products(lines: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     return top_products_of(product_sums(lines), now)
 
 
-def product_sums(lines: DataFrame) -> DataFrame:
-    """Per product, the sums and counts over revenue lines that its row is made of.
+def product_sums(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per product (and ``by``), the sums and counts over revenue lines that its row is made of.
 
     Lines are first summed per (product, order), where they already sit together when
     partitioned by order, so the distinct order count becomes a plain count after a single
     shuffle.
     """
     values = {"units": "quantity", "revenue": "line_total", "prices": "unit_price", "discounts": "discount"}
-    per_order = revenue_lines(lines).groupBy(*PRODUCT, "order_id").agg(
+    per_order = revenue_lines(lines).groupBy(*PRODUCT, "order_id", *by).agg(
         *[f(c).alias(a) for name, c in values.items() for f, a in ((F.sum, name), (F.count, f"{name}_known"))]
     )
-    return per_order.groupBy(*PRODUCT).agg(
+    return per_order.groupBy(*PRODUCT, *by).agg(
         F.count(F.lit(1)).alias("orders"), *[F.sum(f"{name}{end}").alias(f"{name}{end}") for name in values for end in ("", "_known")]
     )
 
@@ -167,12 +168,12 @@ def payment_summary(payments: DataFrame, now: dt.datetime | None = None) -> Data
     return payment_summary_of(payment_sums(payments), now)
 
 
-def payment_sums(payments: DataFrame) -> DataFrame:
-    """Per (payment_method, gateway), the sums and counts that its row is made of.
+def payment_sums(payments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per (payment_method, gateway) and ``by``, the sums and counts that its row is made of.
 
     payment_id is unique in silver, so the distinct count is a plain count.
     """
-    return payments.groupBy("payment_method", "gateway").agg(
+    return payments.groupBy("payment_method", "gateway", *by).agg(
         F.count("payment_id").alias("transactions"),
         F.sum("amount").alias("amount"),
         F.sum("processing_time_ms").alias("time_ms"),

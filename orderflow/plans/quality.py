@@ -36,6 +36,11 @@ UNIQUE_CHECKS = (
 )
 
 
+def checked_columns(model: str) -> list[str]:
+    """The columns that the checks of a model read."""
+    return list(dict.fromkeys(column for name, column in NOT_NULL_CHECKS + UNIQUE_CHECKS if name == model))
+
+
 def quality_report(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check: (model, column_name, check, failures, passed).
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,24 +37,24 @@ from orderflow.streaming.upserts import UpsertTable
 SILVER = ("orders", "payments", "customers", "inventory")
 
 
-def _customer_days(lines: DataFrame) -> DataFrame:
-    """Per customer and day: orders, spend and lines that count as revenue."""
+def _customer_days(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per customer and day (and ``by``): orders, spend and lines that count as revenue."""
     dated = revenue_lines(lines).withColumn("day", utc_date("event_time"))
-    per_order = dated.groupBy("customer_id", "day", "order_id").agg(F.sum("line_total").alias("spent"), F.count(F.lit(1)).alias("lines"))
-    return per_order.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("orders"), F.sum("spent").alias("spent"), F.sum("lines").alias("lines"))
+    per_order = dated.groupBy("customer_id", "day", "order_id", *by).agg(F.sum("line_total").alias("spent"), F.count(F.lit(1)).alias("lines"))
+    return per_order.groupBy("customer_id", "day", *by).agg(F.count(F.lit(1)).alias("orders"), F.sum("spent").alias("spent"), F.sum("lines").alias("lines"))
 
 
 # Sums behind each gold table: the silver table they come from, their keys, and how they are computed.
-SUMS: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
-    "daily_revenue": ("orders", ["order_date"], lambda lines: gold.daily_sums(lines, once_per_order=True)),
+SUMS: dict[str, tuple[str, list[str], Callable[..., DataFrame]]] = {
+    "daily_revenue": ("orders", ["order_date"], lambda lines, by=(): gold.daily_sums(lines, once_per_order=True, by=by)),
     "top_products": ("orders", list(gold.PRODUCT), gold.product_sums),
     "customer_ltv": ("orders", ["customer_id", "day"], _customer_days),
     "payment_summary": ("payments", ["payment_method", "gateway"], gold.payment_sums),
 }
 #: The silver columns that the sums are made of.
 SUMMED = {
-    "orders": ("order_id", "event_time", *silver.FIGURES["orders"], *silver.ORDER_LINE),
-    "payments": ("payment_id", *silver.FIGURES["payments"]),
+    "orders": ("order_id", "event_time", "customer_id", "status", "subtotal", "tax", "shipping_cost", *silver.ORDER_LINE),
+    "payments": ("payment_id", "payment_method", "payment_status", "amount", "gateway", "processing_time_ms"),
 }
 #: A group without any of these is gone.
 SIZES = {"daily_revenue": "orders", "top_products": "orders", "customer_ltv": "orders", "payment_summary": "transactions"}
@@ -97,13 +98,15 @@ class IncrementalTables:
         table.write_batch(newest_versions(entity.name)(stored, batch_id), batch_id)
         if entity.name not in SUMMED:
             return
-        changed = silver_rows(entity.name, table.changes(batch_id, KEYS[entity.name]), "_sign").select(*SUMMED[entity.name], "_sign").persist()
+        changed = silver_rows(entity.name, table.changes(batch_id, KEYS[entity.name]), "_sign").select(*SUMMED[entity.name], "_sign")
+        names = [name for name, (source, *_) in SUMS.items() if source == entity.name]
+        if len(names) > 1:
+            changed.persist()
         try:
-            for name in (name for name, (source, *_) in SUMS.items() if source == entity.name):
+            for name in names:
                 _, keys, sums_of = SUMS[name]
-                changes = [_times(sums_of(changed.where(F.col("_sign") == sign)), keys, sign) for sign in (-1, 1)]
                 target = self.sums(name)
-                target.write_batch(target.merge(union_all(changes)), batch_id)
+                target.write_batch(target.merge(_signed(sums_of(changed, by=["_sign"]), keys)), batch_id)
         finally:
             changed.unpersist()
 
@@ -134,8 +137,10 @@ class IncrementalTables:
         return finish[name](sums)
 
 
-def _times(sums: DataFrame, keys: list[str], sign: int) -> DataFrame:
-    return sums.select(*keys, *[(F.col(c) * sign).alias(c) for c in sums.columns if c not in keys])
+def _signed(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of new rows as they are, and those of replaced rows to be taken off."""
+    values = [c for c in sums.columns if c not in (*keys, "_sign")]
+    return sums.select(*keys, *[F.when(F.col("_sign") == 1, F.col(c)).otherwise(-F.col(c)).alias(c) for c in values])
 
 
 def start_update(tables: IncrementalTables, entity: Entity, landing: str, files_per_batch: int | None = None) -> StreamingQuery:
@@ -161,9 +166,16 @@ def refresh_new_files(spark: SparkSession, landing_root: str, root: str, files_p
     for query in queries:
         query.awaitTermination()
     models = {"orders": marts.stg_orders, "payments": marts.stg_payments, "customers": marts.stg_customers, "inventory": marts.stg_inventory}
-    report = quality.quality_report({f"stg_{name}": model(tables.read_silver(name)) for name, model in models.items()})
+    checked = {f"stg_{name}": model(tables.read_silver(name)) for name, model in models.items()}
+    # two checks go over these tables: versions are compared once, and the few columns kept on disk, not in the tasks' memory
+    twice = [name for name in checked if name in dict(quality.UNIQUE_CHECKS)]
+    checked |= {name: checked[name].select(*quality.checked_columns(name)).persist(StorageLevel.DISK_ONLY) for name in twice}
     path = f"{tables.root}/quality_reports/run={uuid.uuid4().hex}"
-    report.coalesce(1).write.parquet(path)
+    try:
+        quality.quality_report(checked).coalesce(1).write.parquet(path)
+    finally:
+        for name in twice:
+            checked[name].unpersist()
     report = spark.read.parquet(path)
     failed = [tuple(row) for row in report.where("not passed").select("model", "column_name", "check").collect()] if raise_on_failure else []
     if failed:

@@ -92,10 +92,14 @@ class UpsertTable:
         """What a batch changed in a table of newest versions: its new rows, with ``_sign`` 1, and those that they replaced, with -1.
 
         Old and new versions meet in one shuffle, and only for keys of the batch. Rows of the batch that
-        are no newer than the stored ones changed nothing and are left out.
+        are no newer than the stored ones changed nothing and are left out. The first batch replaces
+        nothing, so its rows are only brought together by key.
         """
         log = f"/log/batch={batch_id}"
-        rows = self.spark.read.parquet(*self._paths(batch_id, before=batch_id))
+        paths = self._paths(batch_id, before=batch_id)
+        rows = self.spark.read.parquet(*paths)
+        if len(paths) == 1:
+            return rows.dropna(subset=list(keys)).repartition(*keys).withColumn("_sign", F.lit(1))
         tagged = rows.withColumn("_new", F.col("_metadata.file_path").contains(f"{log}/"))
         touched = self.spark.read.parquet(f"{self.path}{log}").select(*keys)
         w = Window.partitionBy(*keys).orderBy(F.desc("_version"), "_new")

@@ -126,3 +126,36 @@ def test_each_run_stores_its_check_report(spark, scratch):
         refresh_new_files(spark, f"{root}/landing", f"{root}/tables", raise_on_failure=False)
     reports = spark.read.parquet(f"{root}/tables/quality_reports")
     assert [r["count"] for r in reports.groupBy("run").count().collect()] == [11, 11]
+
+
+def test_a_first_batch_is_compared_with_nothing(spark, scratch):
+    table = UpsertTable(spark, os.path.join(scratch, f"changes-{uuid.uuid4().hex}"), newest_per_key(["id"]))
+    table.write_batch(spark.createDataFrame([(1, 1, "a"), (None, 2, "no key"), (2, 5, None)], "id int, _version int, value string"), 0)
+    changes = table.changes(0, ["id"])
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    assert sorted((r.id, r.value, r._sign) for r in changes.collect()) == [(1, "a", 1), (2, None, 1)]
+
+
+def test_sums_of_new_and_replaced_rows_in_one_pass(spark):
+    lines = silver.clean_orders_corrected(read_table(spark, data_dir("odd"), "order_events"))
+    payments = silver.clean_payments(read_table(spark, data_dir("odd"), "payment_events"))
+    for name, (source, _, sums_of) in incremental.SUMS.items():
+        key, table = ("order_id", lines) if source == "orders" else ("payment_id", payments)
+        tagged = table.withColumn("part", F.crc32(key) % 2)
+        together = sums_of(tagged, by=["part"])
+        for part in (0, 1):
+            assert rows(together.where(F.col("part") == part).drop("part")) == rows(sums_of(tagged.where(F.col("part") == part))), name
+
+
+def test_tables_with_two_checks_are_merged_once(spark, scratch, monkeypatch):
+    kept, report_of = {}, incremental.quality.quality_report
+
+    def report(models):
+        kept.update({name: rows.columns for name, rows in models.items() if rows.storageLevel.useDisk})
+        return report_of(models)
+
+    monkeypatch.setattr(incremental.quality, "quality_report", report)
+    root = os.path.join(scratch, f"incremental-{uuid.uuid4().hex}")
+    refresh_new_files(spark, f"{root}/landing", f"{root}/tables")
+    assert kept == {"stg_payments": ["payment_id", "order_id", "payment_status"], "stg_customers": ["customer_id", "email"]}
