sales_cube: repeat single cells per subset, not customers' sales

Symptom: The cube spilled to disk, because every customer's sales were repeated for 16 subsets of dimensions to count customers.
Evidence: Over 400,000 order events with little memory, 1,738 MB spilled, 1,306 MB of it in the two stages that hold the repeated rows (from the event log); on the small input 28 MB were shuffled.
Fix: Each customer's first row per subset is marked while the customer's rows are together, so counts add up, and only the small table of cells is repeated.
Effect: at 1 GB of input CPU 836 -> 377 s, shuffle 2.72 -> 1.07 GB, spill 1.43 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 40 -> 12 s, peak JVM execution memory of a task 1006 -> 545 MB; at 6 GB of input CPU 2170 -> 1178 s, shuffle 12.52 -> 6.39 GB, spill 4.75 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 51 -> 18 s, peak JVM execution memory of a task 1850 -> 743 MB; with hot keys, at 1 GB of input CPU 483 -> 351 s, shuffle 3.48 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 940 -> 545 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -18,8 +19,8 @@ def sales_cube(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Orders, customers, units and revenue for every subset of month, channel, category and segment.
 
     Takes corrected order lines and the profile history. ``dims`` names the dimensions of a row's subset; the
-    others are NULL. Sales are summed per customer before the 16 subsets are formed, so customers are counted
-    without comparing lines. An order counts once per subset row: at its first category where categories are merged.
+    others are NULL. Only the table of single cells is added up for the 16 subsets. So that distinct counts add up
+    too, a customer counts at its first row per subset, and an order at its first category where categories are merged.
     """
     month = F.trunc(utc_date("event_time"), "month")
     sales = revenue_lines(lines).withColumn("month", month)
@@ -34,20 +35,52 @@ def sales_cube(lines: DataFrame, history: DataFrame) -> DataFrame:
         .agg(*sums)
     )
     segments = history.where("is_current").select("customer_id", "segment")
-    known = per_customer.join(segments, "customer_id", "left").fillna("unknown", ["segment"])
-
-    subsets = [[*some, "customer_id"] for size in range(len(DIMENSIONS) + 1) for some in combinations(DIMENSIONS, size)]
-    dims = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in DIMENSIONS])
-    by_customer = known.groupingSets(subsets, *DIMENSIONS, "customer_id").agg(dims.alias("dims"), *sums)
-    orders = F.when(F.col("dims").contains("category"), F.col("category_orders")).otherwise(F.col("orders"))
-    return by_customer.groupBy("dims", *DIMENSIONS).agg(
-        F.sum(orders).alias("orders"),
-        F.count("customer_id").alias("customers"),
-        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
-        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+    known = _customers_once(per_customer).join(segments, "customer_id", "left").fillna("unknown", ["segment"])
+    cells = known.groupBy(*DIMENSIONS).agg(*sums, *[F.sum(c).alias(c) for c in _COUNTED])
+
+    subsets = [list(some) for size in range(len(DIMENSIONS) + 1) for some in combinations(DIMENSIONS, size)]
+    named = lambda dimensions: F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    totals = cells.groupingSets(subsets, *DIMENSIONS).agg(
+        named(DIMENSIONS).alias("dims"), named(DIMENSIONS[:3]).alias("sale_dims"), *sums, *[F.sum(c).alias(c) for c in _COUNTED]
+    )
+    customers = F.coalesce(*[F.when(F.col("sale_dims") == ",".join(some), F.col(c)) for c, some in _COUNTED.items()])
+    return totals.select(
+        "dims",
+        *DIMENSIONS,
+        F.when(F.col("dims").contains("category"), F.col("category_orders")).otherwise(F.col("orders")).alias("orders"),
+        customers.alias("customers"),
+        F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
     )
 
 
+def _count_name(dimensions: Collection[str]) -> str:
+    return "_".join(("customers", *[d for d in DIMENSIONS if d in dimensions]))
+
+
+# Columns that mark a customer's first row per subset of the dimensions of a sale. A customer has one segment.
+_COUNTED = {_count_name(some): some for size in range(4) for some in combinations(DIMENSIONS[:3], size)}
+
+
+def _customers_once(sales: DataFrame) -> DataFrame:
+    """Add the columns of ``_COUNTED`` to rows that are unique by customer, month, channel and category.
+
+    In each order of a customer's rows, a new value or pair of values starts where one differs from the row before.
+    Three orders show all subsets.
+    """
+    known = F.col("customer_id").isNotNull()
+    for ordering in (("month", "channel", "category"), ("channel", "category", "month"), ("category", "month", "channel")):
+        w = Window.partitionBy("customer_id").orderBy(*ordering)
+        first = F.row_number().over(w) == 1
+        starts = {_count_name(()): first}
+        for size in (1, 2):
+            value = ordering[size - 1]
+            first = first | ~F.col(value).eqNullSafe(F.lag(value).over(w))
+            starts[_count_name(ordering[:size])] = first
+        sales = sales.withColumns({name: (known & start).cast("int") for name, start in starts.items()})
+    return sales.withColumn(_count_name(ordering), known.cast("int"))
+
+
 def product_profit(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per product and month of sale: revenue, purchase cost at the time of sale, and profit.
 

@@ -65,6 +65,26 @@ def test_sales_cube(lines, sold, history):
     assert {tuple(r)[:5]: tuple(r)[5:] for r in found} == expected
 
 
+def test_sales_cube_of_odd_rows(spark):
+    at = dt.datetime(2026, 1, 2)
+    rows = [("1", "A", "web", "x", 2), ("1", "A", "web", "x", None), ("2", "A", None, None, 1), ("3", None, "web", "x", 1), ("4", None, "app", None, 1)]
+    lines = spark.createDataFrame([(*r, at if r[0] < "4" else None, "shipped", Decimal("1.50")) for r in rows], "order_id string, customer_id string, channel string, category string, quantity int, event_time timestamp, status string, line_total decimal(10,2)")
+    history = customers.customer_profile_history(spark.createDataFrame([], CUSTOMER_EVENT))
+    cube = sales.sales_cube(lines, history)
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in cube.collect()}
+    assert found["", None, None, None, None] == (4, 1, 5, Decimal("7.50"))
+    assert found["channel", None, None, None, None] == (1, 1, 1, Decimal("1.50"))
+    assert found["category", None, None, "x", None] == (2, 1, 3, Decimal("4.50"))
+    assert found["month,segment", None, None, None, "unknown"] == (1, 0, 1, Decimal("1.50"))
+    assert sales.sales_cube(lines.limit(0), history).count() == 0
+
+
+def test_only_cells_are_repeated_per_subset(lines, history):
+    plan = sales.sales_cube(lines, history)._jdf.queryExecution().executedPlan().toString()
+    (expand,) = [line for line in plan.splitlines() if "Expand [" in line]
+    assert "customer_id" not in expand
+
+
 def test_product_profit(spark, scale, lines, sold):
     snapshots = defaultdict(list)
     inventory = read_table(spark, scale, "inventory_events")
