op4_near_duplicates: rule out pairs cheaply, drop single buckets once

Symptom: The search's cost grows faster than its input, because documents of a crowded bucket are compared in pairs.
Evidence: From 51,282 to 256,410 documents (5 times), the pairing step went from 2.8 to 33.2 CPU seconds, and shuffles from 109 to 646 MB (event log, one run each).
Fix: A bound at half the work rules out most pairs before the full one, and buckets with a single document are left out once, not in two joins over all entries.
Effect: at 0.6 GB of input CPU 548 -> 576 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.50 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5673 -> 3522 s, shuffle 12.13 -> 12.04 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 25.03 GB, longest task 404 -> 53 s, peak JVM execution memory of a task 348 -> 336 MB; with hot keys, at 0.6 GB of input CPU 5713 -> 563 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.13 GB, longest task 747 -> 16 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -82,8 +82,15 @@ def possible_overlap(left: str, right: str) -> str:
 
 
 def may_link(left: str, right: str, percent: int) -> str:
-    """SQL that is false only for pairs whose similarity is surely below ``percent``."""
-    return f"{100 + percent} * {possible_overlap(left, right)} >= {percent} * ({left}.n_shingles + {right}.n_shingles)"
+    """SQL that is false only for pairs whose similarity is surely below ``percent``.
+
+    The smaller set's bound is at most the mean of both, which takes half the work to compute
+    and rules out most pairs, so it is checked first.
+    """
+    both = f"({left}.n_shingles + {right}.n_shingles)"
+    differing = " + ".join(f"bit_count({left}.{c} ^ {right}.{c})" for c in PRINT)
+    by_mean = f"{100 + percent} * ({both} - ({differing})) >= {2 * percent} * {both}"
+    return f"{by_mean} and {100 + percent} * {possible_overlap(left, right)} >= {percent} * {both}"
 
 
 def _sketches(width: int):
@@ -154,9 +161,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     entries = stored(firsts.select("id", F.explode("bands").alias("bucket")), "buckets")
     sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
-    entries = entries.join(sizes, "bucket")
+    # most buckets hold a single class, so later steps read only a small part of the entries
+    entries = stored(entries.join(sizes, "bucket"), "shared-buckets")
     weights = stored(entries.groupBy("id").agg(F.sum("size").alias("weight")), "weights")
-    entries = stored(entries.join(weights, "id").select("id", "bucket", "weight"), "shared-buckets")
+    entries = stored(entries.join(weights, "id").select("id", "bucket", "weight"), "weighted-buckets")
     centres = stored(entries.groupBy("bucket").agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("centre")), "centres")
 
     stars = entries.join(centres, "bucket").where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()

@@ -78,6 +78,35 @@ def test_near_duplicates_equal_brute_force(spark, rows):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_buckets_of_one_document_are_dropped_once(spark, rows, monkeypatch):
+    read, store = {}, near_duplicates.stored
+
+    def stored(df, name):
+        read[name] = df.inputFiles()
+        return store(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", stored)
+    near_duplicates.near_duplicates(frame(spark, rows), width=3, percent=85)
+    assert {name for name, files in read.items() if any("/buckets-" in f for f in files)} == {"bucket-sizes", "shared-buckets"}
+
+
+def test_pairs_are_ruled_out_by_the_smaller_bound(spark):
+    draw = np.random.default_rng(1)
+    base = draw.integers(0, 2**63, 300, dtype=np.uint64)
+    members = [np.unique(np.concatenate([base[cut:], draw.integers(0, 2**63, more, dtype=np.uint64)])) for cut in (0, 20, 45, 50, 150) for more in (0, 25, 48, 60, 200)]
+    prints = [near_duplicates.bitmap(m) for m in members]
+    table = spark.createDataFrame([(k, len(m), *map(int, p)) for k, (m, p) in enumerate(zip(members, prints))], ["id", "n_shingles", *near_duplicates.PRINT])
+    pairs = table.alias("l").crossJoin(table.alias("r")).where(near_duplicates.may_link("l", "r", 85)).selectExpr("l.id a", "r.id b")
+    found, expected = {tuple(r) for r in pairs.collect()}, set()
+    bits = [np.unpackbits(p.view(np.uint8)).astype(bool) for p in prints]
+    for a, (x, left) in enumerate(zip(members, bits)):
+        for b, (y, right) in enumerate(zip(members, bits)):
+            if 185 * min(len(x) - (left & ~right).sum(), len(y) - (right & ~left).sum()) >= 85 * (len(x) + len(y)):
+                expected.add((a, b))
+            assert (a, b) in found or 100 * len(np.intersect1d(x, y)) < 85 * len(np.union1d(x, y))
+    assert found == expected and len(members) < len(found) < len(members) ** 2
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a long, b long")).collect()))
